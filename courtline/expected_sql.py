@@ -7,7 +7,21 @@ compare every job with its statement.
 
 from __future__ import annotations
 
-from courtline.plans import curate
+from courtline import jobs
+from courtline.plans import curate, serve
+
+_G, _S, _L, _STAT = jobs.DEFAULT_GENDER, jobs.DEFAULT_SEASON, jobs.DEFAULT_LEAGUE, jobs.DEFAULT_STAT
+
+# SQL forms of the data-chosen defaults of jobs.default_team, default_roster_team and default_player.
+_DEFAULT_TEAM = "(SELECT min(team_key) FROM league_teams WHERE gender = @gender@ AND league = @league@)"
+_DEFAULT_ROSTER_TEAM = f"""(SELECT min(team_key) FROM ({curate.FACT_ROSTER_SQL})
+  WHERE gender = @gender@ AND season = @season@)"""
+_DEFAULT_PLAYER = f"""(SELECT min(person_key) FROM ({curate.PLAYER_STATS_FLAT_SQL})
+  WHERE gender = @gender@ AND stat_type = 'regular')"""
+
+
+def _serving(sql: str, **params) -> str:
+    return serve.bind_sql(sql, gender=_G, season=_S, league=_L, stat_col=_STAT, **params)
 
 
 def expected_sql() -> dict[str, str]:
@@ -23,4 +37,18 @@ def expected_sql() -> dict[str, str]:
         "team_schedule_flat": curate.TEAM_SCHEDULE_FLAT_SQL,
         "player_career_flat": curate.PLAYER_CAREER_FLAT_SQL,
         "stale_roster_entries": curate.STALE_ROSTER_ENTRIES_SQL,
+        "seasons": serve.SEASONS_SQL,
+        "teams": _serving(serve.TEAMS_SQL),
+        "standings": _serving(serve.STANDINGS_SQL),
+        "standings_by_division": _serving(serve.STANDINGS_BY_DIVISION_SQL),
+        "display_columns": _serving(serve.DISPLAY_COLUMNS_SQL),
+        "team_detail": _serving(serve.TEAM_DETAIL_SQL.replace("@team_key@", _DEFAULT_TEAM)),
+        "team_roster": _serving(serve.TEAM_ROSTER_SQL.replace("@team_key@", _DEFAULT_ROSTER_TEAM)),
+        "leaders": _serving(serve.LEADERS_SQL, n=20),
+        "leader_ranks": _serving(serve.LEADER_RANKS_SQL, n=25),
+        "leaderboard_snapshot": _serving(serve.LEADERBOARD_SNAPSHOT_SQL, n=20),
+        "recent_games": _serving(serve.RECENT_GAMES_SQL, n=200),
+        "standings_view": _serving(serve.STANDINGS_VIEW_SQL),
+        "leaders_view": serve.LEADERS_VIEW_SQL,
+        "player_regular_seasons": _serving(serve.PLAYER_REGULAR_SEASONS_SQL.replace("@person_key@", _DEFAULT_PLAYER)),
     }

@@ -8,8 +8,9 @@ in ``courtline.plans`` and ``courtline.streaming``. Nothing is collected to the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtline.plans import curate
+from courtline.plans import curate, serve
 from courtline.sources.tables import read_table
 
 
@@ -63,3 +64,111 @@ def player_career_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_roster_entries(spark: SparkSession, folder: str) -> DataFrame:
     return curate.stale_roster_entries(_t(spark, folder, "team_season_msgs"))
+
+
+# --- serving --------------------------------------------------------------------------
+
+# Parameters the registered serving queries run with.
+DEFAULT_GENDER = "MBB"
+DEFAULT_SEASON = "2025-26"
+DEFAULT_LEAGUE = "MCC"
+DEFAULT_STAT = "points_pg"
+
+
+def _smallest(df: DataFrame, col: str):
+    """The smallest non-NULL value of ``col`` (one scalar computed by an aggregate)."""
+    return df.agg(F.min(col)).first()[0]
+
+
+def default_team(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, league: str = DEFAULT_LEAGUE):
+    """First seeded team (by key) of a league and gender: the team shown when none is chosen."""
+    t = _t(spark, folder, "league_teams")
+    return _smallest(t.where((F.col("gender") == gender) & (F.col("league") == league)), "team_key")
+
+
+def default_roster_team(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                        season: str = DEFAULT_SEASON):
+    """First team (by key) with a listed player that season: the roster shown when none is chosen."""
+    t = _t(spark, folder, "team_season_msgs").where((F.col("gender") == gender) & (F.col("season") == season))
+    return _smallest(curate.fact_roster(t), "team_key")
+
+
+def default_player(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER):
+    """First player (by key) with a regular-season line: the player shown when none is chosen."""
+    s = curate.player_stats_flat(_t(spark, folder, "player_profile_msgs").where(F.col("gender") == gender))
+    return _smallest(s.where(F.col("stat_type") == "regular"), "person_key")
+
+
+def seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return serve.seasons(_t(spark, folder, "season_calendar"))
+
+
+def teams(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return serve.teams(_t(spark, folder, "league_teams"), gender, league)
+
+
+def standings(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
+              league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return serve.standings(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "league_teams"),
+                           gender, season, league)
+
+
+def standings_by_division(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                          season: str = DEFAULT_SEASON, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return serve.standings_by_division(standings(spark, folder, gender, season, league))
+
+
+def display_columns(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                    season: str = DEFAULT_SEASON, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return serve.display_columns(standings(spark, folder, gender, season, league))
+
+
+def team_detail(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, team_key: str | None = None,
+                season: str = DEFAULT_SEASON) -> DataFrame:
+    team_key = team_key if team_key is not None else default_team(spark, folder, gender)
+    return serve.team_detail(_t(spark, folder, "league_teams"), _t(spark, folder, "team_season_msgs"),
+                             gender, team_key, season)
+
+
+def team_roster(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, team_key: str | None = None,
+                season: str = DEFAULT_SEASON) -> DataFrame:
+    team_key = team_key if team_key is not None else default_roster_team(spark, folder, gender, season)
+    return serve.team_roster(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
+                             gender, team_key, season)
+
+
+def leaders(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
+            stat: str = DEFAULT_STAT, league: str = DEFAULT_LEAGUE, n: int = 20) -> DataFrame:
+    return serve.leaders(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"),
+                         _t(spark, folder, "league_teams"), gender, season, stat, league, n)
+
+
+def leader_ranks(spark: SparkSession, folder: str, stat: str = DEFAULT_STAT, league: str = DEFAULT_LEAGUE,
+                 n: int = 25) -> DataFrame:
+    return serve.leader_ranks(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"),
+                              _t(spark, folder, "league_teams"), stat, league, n)
+
+
+def leaderboard_snapshot(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return serve.leaderboard_snapshot(_t(spark, folder, "player_profile_msgs"),
+                                      _t(spark, folder, "team_season_msgs"), _t(spark, folder, "league_teams"), n)
+
+
+def recent_games(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
+                 n: int = 200) -> DataFrame:
+    return serve.recent_games(_t(spark, folder, "game_msgs"), gender, season, n)
+
+
+def standings_view(spark: SparkSession, folder: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return serve.standings_view(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "league_teams"), league)
+
+
+def leaders_view(spark: SparkSession, folder: str) -> DataFrame:
+    return serve.leaders_view(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"))
+
+
+def player_regular_seasons(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                           person_key: str | None = None) -> DataFrame:
+    person_key = person_key if person_key is not None else default_player(spark, folder, gender)
+    return serve.player_regular_seasons(_t(spark, folder, "player_profile_msgs"),
+                                        _t(spark, folder, "team_season_msgs"), gender, person_key)
