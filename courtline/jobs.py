@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.plans import curate, serve
+from courtline.functions.cleaning import clean_float, clean_int, game_date, height_display, split_pair, url_param
+from courtline.plans import curate, extract, serve
 from courtline.sources.tables import read_table
 
 
@@ -172,3 +173,133 @@ def player_regular_seasons(spark: SparkSession, folder: str, gender: str = DEFAU
     person_key = person_key if person_key is not None else default_player(spark, folder, gender)
     return serve.player_regular_seasons(_t(spark, folder, "player_profile_msgs"),
                                         _t(spark, folder, "team_season_msgs"), gender, person_key)
+
+
+# --- page extraction ------------------------------------------------------------------
+
+ROSTER_LABELS = extract.ROSTER_HEADER
+
+
+def _pages(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
+    pages = _t(spark, folder, "web_pages")
+    return extract.pages_of_kind(pages, kind) if kind else pages
+
+
+def _structure(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
+    """Page structure of the stored pages (of one kind); only html and the needed columns reach Python."""
+    return extract.read_structure(_pages(spark, folder, kind).select("page_id", "html"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    return _structure(spark, folder).select("page_id", "text", "lines", "bold")
+
+
+def page_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.table_rows(_structure(spark, folder))
+
+
+def table_by_header(spark: SparkSession, folder: str, labels=ROSTER_LABELS) -> DataFrame:
+    return extract.table_by_header(_structure(spark, folder), labels)
+
+
+def league_codes(spark: SparkSession, folder: str) -> list[str]:
+    """League codes of the team directory (a fixed, small dimension)."""
+    rows = _t(spark, folder, "league_teams").select("league").distinct().limit(10_000).collect()
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def team_header(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.team_header(_structure(spark, folder, "team_season"), league_codes(spark, folder))
+
+
+def team_record(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.team_record(_structure(spark, folder, "team_season"))
+
+
+def team_roster_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.team_roster_rows(_structure(spark, folder, "team_season"))
+
+
+def team_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.team_schedule(_structure(spark, folder, "team_season"))
+
+
+def section_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.section_fill(_structure(spark, folder, "team_season"))
+
+
+def team_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.team_player_stats(_structure(spark, folder, "team_season"))
+
+
+def player_name(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.player_name(_structure(spark, folder, "player_profile"))
+
+
+def player_bio(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.player_bio(_structure(spark, folder, "player_profile"))
+
+
+def player_career(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.player_career(_structure(spark, folder, "player_profile"))
+
+
+def player_stat_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.player_stat_lines(_structure(spark, folder, "player_profile"))
+
+
+def table_ordinal_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.table_ordinal_labels(_structure(spark, folder, "player_profile"))
+
+
+def league_games(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _pages(spark, folder, "game").select("page_id", "source_url", "gender", "season", "html")
+    return extract.league_games(extract.read_structure(pages))
+
+
+def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.page_status(_t(spark, folder, "web_pages"))
+
+
+# --- cell and column cleaning -----------------------------------------------------------
+
+def _cells(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.table_cells(_structure(spark, folder))
+
+
+def clean_int_columns(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cells(spark, folder)
+    return c.select("page_id", "table_pos", "row_pos", "cell_pos", "raw", clean_int("raw").alias("value"))
+
+
+def clean_float_columns(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cells(spark, folder)
+    return c.select("page_id", "table_pos", "row_pos", "cell_pos", "raw", clean_float("raw").alias("value"))
+
+
+def split_pair_columns(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cells(spark, folder)
+    a, b = split_pair("raw")
+    return c.select("page_id", "table_pos", "row_pos", "cell_pos", "raw", a.alias("first"), b.alias("second"))
+
+
+def link_key_columns(spark: SparkSession, folder: str) -> DataFrame:
+    rows = extract.table_rows(_structure(spark, folder))
+    hrefs = rows.select(F.explode("links").alias("href")).distinct()
+    return hrefs.select("href", url_param("href", "Person", fallback="person").alias("person"),
+                        url_param("href", "Team").alias("team"), url_param("href", "Gender").alias("gender"),
+                        url_param("href", "Gameid").alias("gameid"))
+
+
+def height_columns(spark: SparkSession, folder: str) -> DataFrame:
+    roster = _t(spark, folder, "team_season_msgs").select(F.explode("roster.height_raw").alias("height_raw"))
+    bio = _t(spark, folder, "player_profile_msgs").select(F.col("bio.height_raw").alias("height_raw"))
+    h = roster.unionByName(bio).where(F.col("height_raw").isNotNull()).distinct()
+    ft, inch = split_pair("height_raw")
+    inches = (ft.cast("long") * 12 + inch).try_cast("int")
+    return h.select("height_raw", inches.alias("inches")).withColumn("display", height_display("inches"))
+
+
+def game_date_column(spark: SparkSession, folder: str) -> DataFrame:
+    d = _t(spark, folder, "game_msgs").select("date_raw").where(F.col("date_raw").isNotNull()).distinct()
+    return d.select("date_raw", game_date("date_raw").alias("game_date"))
