@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.cleaning import clean_float, clean_int, game_date, height_display, split_pair, url_param
 from courtline.plans import curate, extract, serve
+from courtline.sources import messages
 from courtline.sources.tables import read_table
 
 
@@ -303,3 +304,28 @@ def height_columns(spark: SparkSession, folder: str) -> DataFrame:
 def game_date_column(spark: SparkSession, folder: str) -> DataFrame:
     d = _t(spark, folder, "game_msgs").select("date_raw").where(F.col("date_raw").isNotNull()).distinct()
     return d.select("date_raw", game_date("date_raw").alias("game_date"))
+
+
+# --- messages and topics --------------------------------------------------------------
+
+# Run timestamp stamped on messages without scraped_at, when the caller gives none.
+DEFAULT_RUN_TS = "2026-03-01 06:00:00"
+
+
+def message_envelope(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    return messages.envelope(_t(spark, folder, "game_msgs"), "game", run_ts).select(
+        "topic", "msg_key", "value")
+
+
+def topic_publish(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:
+    return messages.topic_records(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
+                                  _t(spark, folder, "game_msgs"), run_ts)
+
+
+def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.raw_scan(_t(spark, folder, "topic_records"), "game")
+
+
+def message_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.validate(_t(spark, folder, "topic_records")).select(
+        "topic", "topic_partition", "record_offset", "status", "reason")
