@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.cleaning import clean_float, clean_int, game_date, height_display, split_pair, url_param
-from courtline.plans import curate, extract, serve
-from courtline.sources import messages
+from courtline.operators import merge, quality
+from courtline.plans import curate, extract, ingest, load, monitor, refresh, serve
+from courtline.session import scratch_path
+from courtline.sources import messages, storage
+from courtline.sources.tables import table_path
+from courtline.streaming import topics
 from courtline.sources.tables import read_table
 
 
@@ -329,3 +333,189 @@ def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
 def message_validation(spark: SparkSession, folder: str) -> DataFrame:
     return messages.validate(_t(spark, folder, "topic_records")).select(
         "topic", "topic_partition", "record_offset", "status", "reason")
+
+
+# --- merges, loads and gates ------------------------------------------------------------
+
+def keyed_upsert(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Serving team seasons after upserting the curated league, division and coach."""
+    source = curate.fact_team_season(_t(spark, folder, "team_season_msgs")).select(
+        "team_key", "gender", "season", "league", "division", "head_coach")
+    return merge.keyed_upsert(_t(spark, folder, "loaded_team_seasons"), source, load.TEAM_SEASON_KEYS,
+                              insert_defaults={"scraped_at": F.lit(run_ts).cast("timestamp")})
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """The season list plus well-formed seasons seen in messages that it lacks."""
+    seen = load.seasons_seen(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "game_msgs"))
+    return merge.insert_if_absent(_t(spark, folder, "season_calendar"), seen, ("season",))
+
+
+def seed_dimensions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "serving-dims")
+    return load.seed_dimensions(spark, _t(spark, folder, "league_teams"), _t(spark, folder, "season_calendar"), root)
+
+
+def snapshot_write(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "fact-game-snapshot")
+    return load.snapshot_write(curate.fact_game(_t(spark, folder, "game_msgs")), root)
+
+
+def serving_stage_write(spark: SparkSession, folder: str, staging_root: str | None = None,
+                        run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    staging_root = staging_root or scratch_path(spark, "team-seasons-stage")
+    return load.stage_team_seasons(curate.fact_team_season(_t(spark, folder, "team_season_msgs")), staging_root,
+                                   run_ts)
+
+
+def serving_upsert(spark: SparkSession, folder: str, serving_root: str | None = None,
+                   run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    serving_root = serving_root or scratch_path(spark, "team-seasons")
+    return load.serving_upsert(spark, _t(spark, folder, "loaded_team_seasons"),
+                               curate.fact_team_season(_t(spark, folder, "team_season_msgs")), serving_root, run_ts)
+
+
+def serving_scan(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                 season: str = DEFAULT_SEASON) -> DataFrame:
+    return load.serving_scan(spark, _t(spark, folder, "loaded_team_seasons"), gender, season)
+
+
+def season_quality_gate(spark: SparkSession, folder: str, season: str = DEFAULT_SEASON) -> DataFrame:
+    """The gate row; raises QualityGateError after reporting when the season has no team rows."""
+    return quality.enforce(quality.season_gate(_t(spark, folder, "loaded_team_seasons"), season),
+                           f"season quality gate for {season}")
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    offenders = monitor.audit_offenders(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
+                                        _t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"),
+                                        _t(spark, folder, "season_calendar"))
+    return monitor.constraint_audit(offenders, spark)
+
+
+def incremental_refresh(spark: SparkSession, folder: str, cutoff: str | None = None,
+                        state_root: str | None = None) -> DataFrame:
+    """Two runs: landing days before the cutoff, then only days on or after it, folded into stored state."""
+    msgs = _t(spark, folder, "team_season_msgs")
+    if cutoff is None:
+        bounds = msgs.agg(F.min("dt"), F.max("dt")).first()
+        cutoff = str(bounds[0] + (bounds[1] - bounds[0]) / 2) if bounds[0] is not None else "1970-01-01"
+    state_root = state_root or scratch_path(spark, "team-season-state")
+    load.incremental_team_seasons(msgs, state_root, until=cutoff)
+    return load.incremental_team_seasons(_t(spark, folder, "team_season_msgs"), state_root, since=cutoff)
+
+
+# --- monitoring ---------------------------------------------------------------------------
+
+def _msg_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"team_season": _t(spark, folder, "team_season_msgs"),
+            "player_profile": _t(spark, folder, "player_profile_msgs"), "game": _t(spark, folder, "game_msgs")}
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.ingest_counts(_msg_tables(spark, folder))
+
+
+def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.late_arrivals_report(_msg_tables(spark, folder))
+
+
+def ingest_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.ingest_key_cardinality(_t(spark, folder, "topic_records"))
+
+
+# --- collection targets and page messages -------------------------------------------------
+
+DEFAULT_BASE_URL = "https://hoops.stats.example"
+
+
+def page_targets(spark: SparkSession, folder: str, base: str = DEFAULT_BASE_URL, season: str = DEFAULT_SEASON,
+                 league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return ingest.page_targets(_t(spark, folder, "league_teams"), base, season, league)
+
+
+def profile_targets(spark: SparkSession, folder: str, base: str = DEFAULT_BASE_URL) -> DataFrame:
+    return ingest.profile_targets(_t(spark, folder, "team_season_msgs"), base)
+
+
+def _parsed_structure(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    pages = _pages(spark, folder, kind)
+    good = pages.join(extract.page_status(pages).where(F.col("status") == "parsed").select("page_id"), ["page_id"],
+                      "left_semi")
+    return extract.read_structure(good)
+
+
+def team_season_docs(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.team_season_docs(_parsed_structure(spark, folder, "team_season"), league_codes(spark, folder))
+
+
+def player_profile_docs(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.player_profile_docs(_parsed_structure(spark, folder, "player_profile"))
+
+
+def page_ingest(spark: SparkSession, folder: str, quarantine_root: str | None = None) -> DataFrame:
+    quarantine_root = quarantine_root or scratch_path(spark, "page-quarantine")
+    return ingest.page_ingest(_t(spark, folder, "web_pages"), league_codes(spark, folder), quarantine_root)
+
+
+def standings_from_pages(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                         season: str = DEFAULT_SEASON, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    return ingest.standings_from_pages(_t(spark, folder, "web_pages"), _t(spark, folder, "league_teams"),
+                                       league_codes(spark, folder), gender, season, league)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _records_source(folder: str) -> str:
+    return table_path(folder, "topic_records")
+
+
+def raw_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Drain the topic stream into the raw log and read the landed records back."""
+    root = root or scratch_path(spark, "raw-landing")
+    stream = topics.file_record_stream(spark, _records_source(folder))
+    topics.await_all(topics.land_raw(stream, root + "/raw", root + "/quarantine", root + "/checkpoints"))
+    return topics.read_landed(spark, root + "/raw")
+
+
+def topic_subscribe(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "topic-subscribe")
+    stream = topics.file_record_stream(spark, _records_source(folder))
+    topics.await_all(topics.subscribe(stream, root + "/out", root + "/checkpoint"))
+    return topics.read_subscribed(spark, root + "/out")
+
+
+def streaming_latest_games(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "latest-games")
+    stream = topics.file_record_stream(spark, _records_source(folder))
+    topics.await_all(topics.latest_games(stream, root + "/table", root + "/checkpoint"))
+    return topics.read_latest_games(spark, root + "/table")
+
+
+def streaming_ingest_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_path(spark, "ingest-counts")
+    stream = topics.file_record_stream(spark, _records_source(folder))
+    topics.await_all(topics.ingest_counts(stream, root + "/table", root + "/checkpoint"))
+    return topics.read_ingest_counts(spark, root + "/table")
+
+
+# --- refresh runs -----------------------------------------------------------------------------
+
+def curate_refresh(spark: SparkSession, folder: str, out_root: str | None = None,
+                   run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    out_root = out_root or scratch_path(spark, "curate-refresh")
+    report = refresh.curate_refresh(spark, _t(spark, folder, "team_season_msgs"),
+                                    _t(spark, folder, "player_profile_msgs"), _t(spark, folder, "game_msgs"),
+                                    _t(spark, folder, "league_teams"), _t(spark, folder, "season_calendar"),
+                                    _t(spark, folder, "loaded_team_seasons"), out_root, run_ts)
+    return report.frame(spark)
+
+
+def daily_refresh(spark: SparkSession, folder: str, out_root: str | None = None, run_ts: str = DEFAULT_RUN_TS,
+                  season: str = DEFAULT_SEASON) -> DataFrame:
+    out_root = out_root or scratch_path(spark, "daily-refresh")
+    return refresh.daily_refresh(spark, _t(spark, folder, "web_pages"), _records_source(folder),
+                                 _t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
+                                 _t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"),
+                                 _t(spark, folder, "season_calendar"), _t(spark, folder, "loaded_team_seasons"),
+                                 league_codes(spark, folder), out_root, run_ts, season)
