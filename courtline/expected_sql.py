@@ -8,7 +8,10 @@ compare every job with its statement.
 from __future__ import annotations
 
 from courtline import jobs
-from courtline.plans import curate, serve
+from courtline.operators import quality
+from courtline.plans import columns, curate, extract, ingest, load, monitor, serve
+from courtline.sources import messages
+from courtline.streaming import topics
 
 _G, _S, _L, _STAT = jobs.DEFAULT_GENDER, jobs.DEFAULT_SEASON, jobs.DEFAULT_LEAGUE, jobs.DEFAULT_STAT
 
@@ -51,4 +54,28 @@ def expected_sql() -> dict[str, str]:
         "standings_view": _serving(serve.STANDINGS_VIEW_SQL),
         "leaders_view": serve.LEADERS_VIEW_SQL,
         "player_regular_seasons": _serving(serve.PLAYER_REGULAR_SEASONS_SQL.replace("@person_key@", _DEFAULT_PLAYER)),
+        "height_columns": columns.HEIGHT_COLUMNS_SQL,
+        "game_date_column": columns.GAME_DATE_COLUMN_SQL,
+        "page_quarantine": extract.PAGE_QUARANTINE_SQL,
+        "page_targets": serve.bind_sql(ingest.PAGE_TARGETS_SQL, base=jobs.DEFAULT_BASE_URL, season=_S, league=_L),
+        "profile_targets": serve.bind_sql(ingest.PROFILE_TARGETS_SQL, base=jobs.DEFAULT_BASE_URL),
+        "ingest_counts": monitor.INGEST_COUNTS_SQL,
+        "late_arrivals_report": monitor.LATE_ARRIVALS_REPORT_SQL,
+        "ingest_key_cardinality": monitor.INGEST_KEY_CARDINALITY_SQL,
+        "constraint_audit": monitor.CONSTRAINT_AUDIT_SQL,
+        "keyed_upsert": load.KEYED_UPSERT_SQL,
+        "serving_upsert": load.SERVING_UPSERT_SQL,
+        "serving_stage_write": load.SERVING_STAGE_WRITE_SQL,
+        "snapshot_write": load.SNAPSHOT_WRITE_SQL,
+        "incremental_refresh": load.INCREMENTAL_REFRESH_SQL,
+        "seed_dimensions": load.SEED_DIMENSIONS_SQL,
+        "serving_scan": _serving(load.SERVING_SCAN_SQL),
+        "insert_if_absent": load.INSERT_IF_ABSENT_SQL,
+        "season_quality_gate": _serving(quality.SEASON_QUALITY_GATE_SQL),
+        "raw_scan": messages.RAW_SCAN_SQL,
+        "message_validation": messages.MESSAGE_VALIDATION_SQL,
+        "raw_landing": topics.RAW_LANDING_SQL,
+        "topic_subscribe": topics.TOPIC_SUBSCRIBE_SQL,
+        "streaming_latest_games": topics.STREAMING_LATEST_GAMES_SQL,
+        "streaming_ingest_counts": topics.STREAMING_INGEST_COUNTS_SQL,
     }

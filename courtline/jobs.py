@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.cleaning import clean_float, clean_int, game_date, height_display, split_pair, url_param
 from courtline.operators import merge, quality
-from courtline.plans import curate, extract, ingest, load, monitor, refresh, serve
+from courtline.plans import columns, curate, extract, ingest, load, monitor, refresh, serve
 from courtline.session import scratch_path
 from courtline.sources import messages, storage
 from courtline.sources.tables import table_path
@@ -273,41 +272,27 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_int_columns(spark: SparkSession, folder: str) -> DataFrame:
-    c = _cells(spark, folder)
-    return c.select("page_id", "table_pos", "row_pos", "cell_pos", "raw", clean_int("raw").alias("value"))
+    return columns.clean_int_columns(_cells(spark, folder))
 
 
 def clean_float_columns(spark: SparkSession, folder: str) -> DataFrame:
-    c = _cells(spark, folder)
-    return c.select("page_id", "table_pos", "row_pos", "cell_pos", "raw", clean_float("raw").alias("value"))
+    return columns.clean_float_columns(_cells(spark, folder))
 
 
 def split_pair_columns(spark: SparkSession, folder: str) -> DataFrame:
-    c = _cells(spark, folder)
-    a, b = split_pair("raw")
-    return c.select("page_id", "table_pos", "row_pos", "cell_pos", "raw", a.alias("first"), b.alias("second"))
+    return columns.split_pair_columns(_cells(spark, folder))
 
 
 def link_key_columns(spark: SparkSession, folder: str) -> DataFrame:
-    rows = extract.table_rows(_structure(spark, folder))
-    hrefs = rows.select(F.explode("links").alias("href")).distinct()
-    return hrefs.select("href", url_param("href", "Person", fallback="person").alias("person"),
-                        url_param("href", "Team").alias("team"), url_param("href", "Gender").alias("gender"),
-                        url_param("href", "Gameid").alias("gameid"))
+    return columns.link_key_columns(_structure(spark, folder))
 
 
 def height_columns(spark: SparkSession, folder: str) -> DataFrame:
-    roster = _t(spark, folder, "team_season_msgs").select(F.explode("roster.height_raw").alias("height_raw"))
-    bio = _t(spark, folder, "player_profile_msgs").select(F.col("bio.height_raw").alias("height_raw"))
-    h = roster.unionByName(bio).where(F.col("height_raw").isNotNull()).distinct()
-    ft, inch = split_pair("height_raw")
-    inches = (ft.cast("long") * 12 + inch).try_cast("int")
-    return h.select("height_raw", inches.alias("inches")).withColumn("display", height_display("inches"))
+    return columns.height_columns(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"))
 
 
 def game_date_column(spark: SparkSession, folder: str) -> DataFrame:
-    d = _t(spark, folder, "game_msgs").select("date_raw").where(F.col("date_raw").isNotNull()).distinct()
-    return d.select("date_raw", game_date("date_raw").alias("game_date"))
+    return columns.game_date_column(_t(spark, folder, "game_msgs"))
 
 
 # --- messages and topics --------------------------------------------------------------

@@ -26,3 +26,8 @@ def enforce(findings: DataFrame, what: str) -> DataFrame:
     if failed:
         raise QualityGateError(f"{what} failed: {[r.asDict() for r in failed]}")
     return findings
+
+
+SEASON_QUALITY_GATE_SQL = """
+SELECT count(*) AS n, count(*) > 0 AS passed FROM loaded_team_seasons WHERE season = @season@
+"""

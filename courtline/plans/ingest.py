@@ -146,3 +146,20 @@ def standings_from_pages(pages: DataFrame, league_teams: DataFrame, league_codes
     rec = s.select("page_id", F.col("entity_key").alias("team_key"), "gender",
                    *extract.team_header_columns(league_codes), extract.record_struct().alias("record"))
     return serve.standings_rows(rec.withColumn("season", F.lit(season)), league_teams, gender, season, league)
+
+
+PAGE_TARGETS_SQL = """
+SELECT 'game' AS kind, g AS gender, @league@ AS entity_key,
+  @base@ || '/seasongames.php?Gender=' || g || '&Season=' || @season@ || '&League=' || @league@ AS url
+FROM (VALUES ('MBB'), ('WBB')) v(g)
+UNION ALL
+SELECT 'team_season', gender, team_key,
+  @base@ || '/teamseason.php?Gender=' || gender || '&Season=' || @season@ || '&Team=' || team_key
+FROM league_teams WHERE league = @league@ AND gender IN ('MBB', 'WBB')
+"""
+
+PROFILE_TARGETS_SQL = """
+SELECT DISTINCT u.k AS person_key, gender, @base@ || '/person.php?Gender=' || gender || '&Person=' || u.k AS url
+FROM team_season_msgs, (SELECT unnest(team_season_msgs.roster).person_key AS k) u
+WHERE u.k IS NOT NULL AND u.k <> ''
+"""

@@ -125,3 +125,46 @@ def incremental_team_seasons(team_msgs: DataFrame, state_root: str, since=None,
     storage.write_version(latest_per_key(combined, curate.TEAM_KEYS), state_root)
     return curate.flatten_team_seasons(storage.read_current(spark, state_root))
 
+
+
+# --- DuckDB statements of what the load jobs return -------------------------------------------
+
+# The run timestamp the registered load jobs stamp, as a DuckDB literal.
+RUN_TS_SQL = "TIMESTAMPTZ '2026-03-01 06:00:00+00'"
+
+_FACT_COLUMNS = ("league", "division", "head_coach", "conf_wins", "conf_losses", "conf_pct", "conf_points_for",
+                 "conf_points_against", "overall_wins", "overall_losses", "overall_pct", "overall_points_for",
+                 "overall_points_against")
+
+
+def _upsert_sql(supplied: tuple[str, ...]) -> str:
+    cols = []
+    for c in _FACT_COLUMNS:
+        if c in supplied:
+            cols.append(f"CASE WHEN s.team_key IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}")
+        else:
+            cols.append(f"t.{c}")
+    return (f"WITH s AS ({curate.FACT_TEAM_SEASON_SQL})\n"
+            "SELECT coalesce(t.team_key, s.team_key) AS team_key, coalesce(t.gender, s.gender) AS gender, "
+            "coalesce(t.season, s.season) AS season, " + ", ".join(cols) + ", "
+            f"CASE WHEN t.team_key IS NOT NULL THEN t.scraped_at ELSE {RUN_TS_SQL} END AS scraped_at "
+            "FROM loaded_team_seasons t FULL OUTER JOIN s "
+            "ON t.team_key = s.team_key AND t.gender = s.gender AND t.season = s.season")
+
+
+KEYED_UPSERT_SQL = _upsert_sql(("league", "division", "head_coach"))
+SERVING_UPSERT_SQL = _upsert_sql(_FACT_COLUMNS)
+SERVING_STAGE_WRITE_SQL = f"SELECT *, {RUN_TS_SQL} AS scraped_at FROM ({curate.FACT_TEAM_SEASON_SQL})"
+SNAPSHOT_WRITE_SQL = curate.FACT_GAME_SQL
+INCREMENTAL_REFRESH_SQL = curate.FACT_TEAM_SEASON_SQL
+SEED_DIMENSIONS_SQL = "SELECT DISTINCT team_key, gender, league, division, display_name FROM league_teams"
+SERVING_SCAN_SQL = "SELECT * FROM loaded_team_seasons WHERE gender = @gender@ AND season = @season@"
+
+INSERT_IF_ABSENT_SQL = """
+WITH s AS (SELECT DISTINCT season FROM (SELECT season FROM team_season_msgs UNION ALL SELECT season FROM game_msgs)
+  WHERE regexp_full_match(season, '[0-9]{4}-[0-9]{2}'))
+SELECT * FROM season_calendar
+UNION ALL
+SELECT season, CAST(substr(season, 1, 4) AS INTEGER), CAST(substr(season, 1, 4) AS INTEGER) + 1 FROM s
+WHERE season NOT IN (SELECT season FROM season_calendar)
+"""

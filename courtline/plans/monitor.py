@@ -158,3 +158,67 @@ def constraint_audit(offenders: DataFrame, spark) -> DataFrame:
     out = rules.join(counts, ["rule"], "left")
     v = F.coalesce(F.col("violations"), F.lit(0)).cast("long")
     return out.select("rule", v.alias("violations"), (v == 0).alias("passed"))
+
+
+# --- DuckDB statements of what the monitoring jobs return -------------------------------------
+
+INGEST_COUNTS_SQL = """
+SELECT 'team_season' AS topic, count(*) AS messages, count(DISTINCT (team_key, gender, season)) AS keys,
+  sum(len(roster)) AS roster_entries FROM team_season_msgs
+UNION ALL
+SELECT 'player_profile', count(*), count(DISTINCT (person_key, gender)) FILTER (WHERE person_key IS NOT NULL
+  AND gender IS NOT NULL), NULL FROM player_profile_msgs
+UNION ALL
+SELECT 'game', count(*), count(DISTINCT game_id), NULL FROM game_msgs
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+WITH t AS (
+  SELECT 'team_season' AS topic, CASE WHEN team_key IS NOT NULL AND gender IS NOT NULL AND season IS NOT NULL
+    THEN team_key || chr(1) || gender || chr(1) || season END AS k, scraped_at, dt FROM team_season_msgs
+  UNION ALL SELECT 'player_profile', CASE WHEN person_key IS NOT NULL AND gender IS NOT NULL
+    THEN person_key || chr(1) || gender END, scraped_at, dt FROM player_profile_msgs
+  UNION ALL SELECT 'game', game_id, scraped_at, dt FROM game_msgs),
+r AS (SELECT t.topic, t.dt, t.scraped_at, t.k IS NOT NULL AND EXISTS (
+  SELECT 1 FROM t s WHERE s.topic = t.topic AND s.k = t.k AND s.scraped_at > t.scraped_at AND s.dt < t.dt) AS sup
+  FROM t)
+SELECT topic, dt, count(*) AS messages, count(*) FILTER (WHERE dt > CAST(scraped_at AS DATE)) AS late,
+  count(*) FILTER (WHERE sup) AS superseded FROM r GROUP BY ALL
+"""
+
+# Exact distinct keys: the sketch is exact for the small per-day groups of the test folders.
+INGEST_KEY_CARDINALITY_SQL = """
+SELECT topic, CAST(record_ts AS DATE) AS dt, CAST(count(DISTINCT msg_key) AS DOUBLE) AS approx_keys,
+  count(*) AS records FROM topic_records GROUP BY ALL
+"""
+
+_STAT_FLAT = curate.PLAYER_STATS_FLAT_SQL
+_GENDER_BAD = "NOT coalesce({c} IN ('MBB', 'WBB'), false)"
+_OVER = "coalesce(NOT isnan({c}) AND abs({c}) >= 1000, false)"
+
+CONSTRAINT_AUDIT_SQL = f"""
+WITH dup AS (SELECT count(*) AS n FROM league_teams l JOIN (SELECT team_key, gender FROM league_teams
+    GROUP BY ALL HAVING count(*) > 1) d USING (team_key, gender)),
+p AS ({curate.DIM_PLAYER_SQL}),
+g AS ({curate.FACT_GAME_SQL}),
+t AS ({curate.LATEST_TEAM_SEASONS_SQL}),
+s AS ({_STAT_FLAT}),
+counts AS (
+  SELECT 'dim_team_key' AS rule, (SELECT n FROM dup) AS violations
+  UNION ALL SELECT 'dim_player_name', (SELECT count(*) FROM p WHERE full_name IS NULL)
+  UNION ALL SELECT 'dim_player_gender', (SELECT count(*) FROM p WHERE {_GENDER_BAD.format(c="gender")})
+  UNION ALL SELECT 'fact_game_gender', (SELECT count(*) FROM g WHERE {_GENDER_BAD.format(c="gender")})
+  UNION ALL SELECT 'fact_team_season_season', (SELECT count(*) FROM t WHERE season NOT IN
+    (SELECT season FROM season_calendar WHERE season IS NOT NULL))
+  UNION ALL SELECT 'fact_team_season_team', (SELECT count(*) FROM t ANTI JOIN league_teams l
+    ON t.team_key = l.team_key AND t.gender = l.gender)
+  UNION ALL SELECT 'fact_team_season_pct', (SELECT count(*) FROM t WHERE
+    {_OVER.format(c="record.conference.pct")} OR {_OVER.format(c="record.overall.pct")})
+  UNION ALL SELECT 'fact_stats_type', (SELECT count(*) FROM s WHERE
+    NOT coalesce(stat_type IN ('regular', 'playoff', 'national', 'overall'), false))
+  UNION ALL SELECT 'fact_stats_range', (SELECT count(*) FROM s WHERE {_OVER.format(c="fg_pct")}
+    OR {_OVER.format(c="three_pct")} OR {_OVER.format(c="ft_pct")} OR {_OVER.format(c="minutes_per_game")}
+    OR {_OVER.format(c="rebounds_pg")} OR {_OVER.format(c="assists_pg")} OR {_OVER.format(c="points_pg")})
+  UNION ALL SELECT 'fact_game_required', (SELECT count(*) FROM g WHERE gender IS NULL OR season IS NULL))
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM counts
+"""

@@ -223,3 +223,102 @@ def validate(records: DataFrame) -> DataFrame:
 
 def key_columns(topic: str) -> tuple[str, ...]:
     return TOPIC_KEYS[topic]
+
+
+# --- DuckDB statements of what the decoding jobs return ---------------------------------------
+
+def top_level_fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) of the top-level fields of a DDL column list, without a Spark session."""
+    out, depth, cur = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "," and depth == 0:
+            name, typ = cur.strip().split(" ", 1)
+            out.append((name, typ.strip()))
+            cur = ""
+            continue
+        depth += ch == "<"
+        depth -= ch == ">"
+        cur += ch
+    return out
+
+
+_DUCK_ISO = ISO_OFFSET_PATTERN[1:-1]
+
+
+def json_field_sql(v: str, name: str, typ: str) -> str:
+    """DuckDB: field ``name`` of JSON text ``v`` when its JSON type fits ``typ``, else NULL."""
+    jt = f"json_type({v}, '$.\"{name}\"')"
+    raw = f"json_extract({v}, '$.\"{name}\"')"
+    text = f"json_extract_string({v}, '$.\"{name}\"')"
+    if typ == "string":
+        return f"CASE WHEN {jt} = 'VARCHAR' THEN {text} END"
+    if typ == "int":
+        return f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({raw} AS INTEGER) END"
+    if typ == "double":
+        return f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({raw} AS DOUBLE) END"
+    if typ == "timestamp":
+        return (f"CASE WHEN {jt} = 'VARCHAR' AND regexp_full_match({text}, '{_DUCK_ISO}') "
+                f"THEN TRY_CAST({text} AS TIMESTAMPTZ) END")
+    raise ValueError(typ)
+
+
+def json_type_ok_sql(v: str, name: str, typ: str) -> str:
+    """DuckDB: true when field ``name`` is absent, null, or of a JSON type that fits ``typ``."""
+    jt = f"json_type({v}, '$.\"{name}\"')"
+    absent = f"({jt} IS NULL OR {jt} = 'NULL')"
+    if typ.startswith("struct"):
+        return f"({absent} OR {jt} = 'OBJECT')"
+    if typ.startswith("array"):
+        return f"({absent} OR {jt} = 'ARRAY')"
+    if typ == "timestamp":
+        return f"({absent} OR {jt} = 'VARCHAR')"
+    return f"({absent} OR ({json_field_sql(v, name, typ)}) IS NOT NULL)"
+
+
+def _object_check(v: str) -> str:
+    return ("coalesce(regexp_matches(" + v + ", '^\\s*[{]') AND json_valid(" + v + "), false)")
+
+
+RAW_SCAN_SQL = (
+    "WITH r AS (SELECT DISTINCT topic_partition, record_offset, record_ts, msg_value FROM topic_records "
+    "WHERE topic = 'game'), o AS (SELECT *, " + _object_check("msg_value") + " AS obj FROM r)\n"
+    "SELECT topic_partition, record_offset, CAST(record_ts AS DATE) AS dt, "
+    + ", ".join(f"CASE WHEN obj THEN {json_field_sql('msg_value', n, t)} END AS {n}"
+                for n, t in top_level_fields(TOPIC_DDL["game"]))
+    + ", CASE WHEN NOT obj THEN msg_value END AS corrupt_record FROM o"
+)
+
+
+def _bad_type_sql(v: str) -> str:
+    cases = []
+    for topic, ddl in TOPIC_DDL.items():
+        ok = " AND ".join(json_type_ok_sql(v, n, t) for n, t in top_level_fields(ddl))
+        cases.append(f"WHEN topic = '{topic}' THEN NOT ({ok})")
+    return "CASE " + " ".join(cases) + " END"
+
+
+MESSAGE_VALIDATION_SQL = (
+    "WITH r AS (SELECT DISTINCT topic, topic_partition, record_offset, msg_value AS v FROM topic_records), "
+    "o AS (SELECT *, " + _object_check("v") + " AS obj FROM r), "
+    "f AS (SELECT topic, topic_partition, record_offset, obj, "
+    "CASE WHEN obj THEN " + json_field_sql("v", "schema", "string") + " END AS schema_s, "
+    "CASE WHEN obj THEN json_type(v, '$.schema_version') IN ('BIGINT', 'UBIGINT') "
+    "AND TRY_CAST(json_extract(v, '$.schema_version') AS BIGINT) = 1 END AS ver_ok, "
+    "CASE WHEN obj THEN " + json_field_sql("v", "scraped_at", "timestamp") + " END AS ts, "
+    "CASE WHEN obj THEN " + json_field_sql("v", "gender", "string") + " END AS gender, "
+    "CASE WHEN obj THEN " + json_field_sql("v", "season", "string") + " END AS season, "
+    "CASE WHEN obj THEN " + json_field_sql("v", "team_key", "string") + " END AS team_key, "
+    "CASE WHEN obj THEN " + json_field_sql("v", "person_key", "string") + " END AS person_key, "
+    "CASE WHEN obj THEN " + _bad_type_sql("v") + " END AS bad_type FROM o), "
+    "x AS (SELECT *, CASE WHEN NOT obj THEN 'not_json' "
+    "WHEN coalesce(schema_s <> topic, true) THEN 'schema_mismatch' "
+    "WHEN NOT coalesce(ver_ok, false) THEN 'bad_version' "
+    "WHEN ts IS NULL THEN 'no_scraped_at' "
+    "WHEN NOT coalesce(gender IN ('MBB', 'WBB'), false) THEN 'bad_gender' "
+    "WHEN topic IN ('team_season', 'game') AND NOT coalesce(regexp_full_match(season, '[0-9]{4}-[0-9]{2}'), false) "
+    "THEN 'bad_season' "
+    "WHEN (topic = 'team_season' AND team_key IS NULL) OR (topic = 'player_profile' AND person_key IS NULL) "
+    "THEN 'no_key' WHEN bad_type THEN 'bad_type' END AS reason FROM f)\n"
+    "SELECT topic, topic_partition, record_offset, CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END "
+    "AS status, reason FROM x"
+)

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtline.functions.cleaning import game_date
 from courtline.operators.merge import keyed_upsert
+from courtline.plans.curate import GAME_DATE_SQL_EXPR
 from courtline.schemas import TOPIC_DDL, struct_type
 from courtline.sources import messages, storage
 
@@ -230,3 +231,43 @@ def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for queries started with an availableNow trigger to drain the stream."""
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
+
+
+# --- DuckDB statements of what the drained streams hold ---------------------------------------
+
+_DISTINCT_RECORDS = "(SELECT DISTINCT * FROM topic_records)"
+_OBJ = messages._object_check("msg_value")
+
+RAW_LANDING_SQL = f"""
+SELECT topic, topic_partition, record_offset, CAST(record_ts AS DATE) AS dt, msg_value AS value
+FROM {_DISTINCT_RECORDS} WHERE {_OBJ}
+"""
+
+TOPIC_SUBSCRIBE_SQL = (
+    f"WITH o AS (SELECT *, {_OBJ} AS obj FROM {_DISTINCT_RECORDS})\n"
+    "SELECT topic, topic_partition, record_offset, "
+    f"CASE WHEN obj THEN {messages.json_field_sql('msg_value', 'schema', 'string')} END AS schema, "
+    f"CASE WHEN obj THEN {messages.json_field_sql('msg_value', 'scraped_at', 'timestamp')} END AS scraped_at, "
+    f"CASE WHEN obj THEN {messages.json_field_sql('msg_value', 'gender', 'string')} END AS gender, "
+    f"CASE WHEN obj AND topic <> 'player_profile' THEN {messages.json_field_sql('msg_value', 'season', 'string')} "
+    "END AS season, NOT obj AS corrupt FROM o"
+)
+
+_GAME_FIELDS = dict(messages.top_level_fields(TOPIC_DDL["game"]))
+
+STREAMING_LATEST_GAMES_SQL = (
+    f"WITH o AS (SELECT * FROM {_DISTINCT_RECORDS} WHERE topic = 'game' AND {_OBJ}), d AS (SELECT "
+    + ", ".join(f"{messages.json_field_sql('msg_value', n, t)} AS {n}" for n, t in _GAME_FIELDS.items())
+    + " FROM o), v AS (SELECT * FROM d WHERE game_id IS NOT NULL AND scraped_at IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in GAME_VERSION_FIELDS) + ") = 1)\n"
+    "SELECT game_id, gender, season, scraped_at, "
+    + GAME_DATE_SQL_EXPR.format(x="date_raw")
+    + " AS game_date, winner_display, winner_score, loser_display, loser_score, comment FROM v"
+)
+
+STREAMING_INGEST_COUNTS_SQL = f"""
+SELECT topic, CAST(record_ts AS DATE) AS dt, count(*) AS messages,
+  count(*) FILTER (WHERE NOT {_OBJ}) AS corrupt, count(DISTINCT msg_key) AS keys
+FROM {_DISTINCT_RECORDS} GROUP BY ALL
+"""
