@@ -101,8 +101,8 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, tea
     inputs = {}
     for topic, base in (("team_season", team_msgs), ("player_profile", profile_msgs), ("game", game_msgs)):
         from_log = topics.read_landed_topic(spark, root + "/raw", topic)
-        from_pages = page_records.where(F.col("topic") == topic).select(
-            *messages.decode_columns(F.col("value"), messages.TOPIC_DDL[topic]), run_day.alias("dt"))
+        from_pages = messages.decode_frame(page_records.where(F.col("topic") == topic).withColumn("dt", run_day),
+                                           "value", messages.TOPIC_DDL[topic], keep=("dt",))
         inputs[topic] = base.unionByName(from_log).unionByName(from_pages)
     curate_refresh(spark, inputs["team_season"], inputs["player_profile"], inputs["game"], league_teams,
                    season_calendar, serving_team_seasons, root, run_ts, blocking_rules, report)

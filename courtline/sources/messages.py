@@ -132,6 +132,25 @@ def _typed_field(v: Column, name: str, dtype) -> Column:
     return F.call_function("try_variant_get", fv, F.lit("$"), F.lit(dtype.simpleString()))
 
 
+PARSED = "_parsed_value"
+
+
+def with_parsed(df: DataFrame, value: str) -> DataFrame:
+    """Add the value parsed once as a VARIANT (NULL unless it is one JSON object).
+
+    Later field reads refer to this column, so each value is parsed once per row
+    however many fields are read from it.
+    """
+    v = F.col(value)
+    return df.withColumn(PARSED, F.when(v.rlike(r"^\s*\{"), F.call_function("try_parse_json", v)))
+
+
+def decode_parsed(ddl: str, parsed: str = PARSED) -> list[Column]:
+    """Typed top-level fields from a column made by ``with_parsed``."""
+    v = F.col(parsed)
+    return [_typed_field(v, f.name, f.dataType).alias(f.name) for f in struct_type(ddl).fields]
+
+
 def decode_columns(value: Column, ddl: str) -> list[Column]:
     """Typed top-level fields of a JSON object value; all NULL when it is not one object."""
     ok = is_json_object(value)
@@ -139,9 +158,13 @@ def decode_columns(value: Column, ddl: str) -> list[Column]:
     return [_typed_field(v, f.name, f.dataType).alias(f.name) for f in struct_type(ddl).fields]
 
 
-def wrong_type_fields(value: Column, ddl: str) -> Column:
-    """Names of fields present with a non-null value of the wrong JSON type."""
-    v = F.call_function("try_parse_json", value)
+def decode_frame(df: DataFrame, value: str, ddl: str, keep: tuple = ()) -> DataFrame:
+    """``keep`` columns plus the typed fields of ``value`` (parsed once per row)."""
+    return with_parsed(df, value).select(*keep, *decode_parsed(ddl))
+
+
+def wrong_type_fields(v: Column, ddl: str) -> Column:
+    """Names of fields of parsed value ``v`` present with a non-null value of the wrong JSON type."""
     checks = []
     for f in struct_type(ddl).fields:
         fv = _field_variant(v, f.name)
@@ -162,16 +185,17 @@ def raw_scan(records: DataFrame, topic: str = "game") -> DataFrame:
     """The landed log of one topic decoded with its schema; unreadable lines kept in corrupt_record."""
     lines = distinct_records(records.where(F.col("topic") == F.lit(topic))
                              .select("topic_partition", "record_offset", "record_ts", "msg_value"))
-    value = F.col("msg_value")
-    return lines.select("topic_partition", "record_offset", F.to_date("record_ts").alias("dt"),
-                        *decode_columns(value, TOPIC_DDL[topic]),
-                        F.when(~is_json_object(value), value).alias("corrupt_record"))
+    parsed = with_parsed(lines, "msg_value")
+    return parsed.select("topic_partition", "record_offset", F.to_date("record_ts").alias("dt"),
+                         *decode_parsed(TOPIC_DDL[topic]),
+                         F.when(F.col(PARSED).isNull(), F.col("msg_value")).alias("corrupt_record"))
 
 
 def decode_topic(records: DataFrame, topic: str) -> DataFrame:
     """Full typed messages of one topic, with dt (arrival day), for landing and curation."""
-    r = records.where(F.col("topic") == F.lit(topic))
-    return r.select(*decode_columns(F.col("msg_value"), TOPIC_DDL[topic]), F.to_date("record_ts").alias("dt"))
+    r = records.where(F.col("topic") == F.lit(topic)).withColumn("dt", F.to_date("record_ts"))
+    return decode_frame(r, "msg_value", TOPIC_DDL[topic], keep=("dt",)).select(
+        *[f.name for f in struct_type(TOPIC_DDL[topic]).fields], "dt")
 
 
 # Validation rules in the order they are tested; the first failing one is the reason.
@@ -179,15 +203,11 @@ VALIDATION_RULES = ("not_json", "schema_mismatch", "bad_version", "no_scraped_at
                     "no_key", "bad_type")
 
 
-def validation_reason(topic: Column, value: Column) -> Column:
-    """The first rule a record fails, or NULL when it passes all of them."""
-    v = F.call_function("try_parse_json", value)
-
-    def field(name: str, typ: str = "string") -> Column:
+def validation_reason(topic: Column, v: Column) -> Column:
+    """The first rule a record fails, or NULL when it passes all of them (``v`` from ``with_parsed``)."""
+    def field(name: str) -> Column:
         fv = _field_variant(v, name)
-        want = "STRING" if typ == "string" else None
-        got = F.call_function("try_variant_get", fv, F.lit("$"), F.lit(typ))
-        return F.when(_json_type(fv) == want, got) if want else got
+        return F.when(_json_type(fv) == "STRING", F.call_function("try_variant_get", fv, F.lit("$"), F.lit("string")))
 
     schema = field("schema")
     version_v = _field_variant(v, "schema_version")
@@ -198,11 +218,11 @@ def validation_reason(topic: Column, value: Column) -> Column:
     season = field("season")
     bad_type = F.lit(None).cast("array<string>")
     for t, ddl in TOPIC_DDL.items():
-        bad_type = F.when(topic == t, wrong_type_fields(value, ddl)).otherwise(bad_type)
+        bad_type = F.when(topic == t, wrong_type_fields(v, ddl)).otherwise(bad_type)
     key_ok = (F.when(topic == "team_season", field("team_key").isNotNull())
               .when(topic == "player_profile", field("person_key").isNotNull())
               .otherwise(F.lit(True)))
-    return (F.when(~is_json_object(value), F.lit("not_json"))
+    return (F.when(v.isNull(), F.lit("not_json"))
             .when(F.coalesce(schema != topic, F.lit(True)), F.lit("schema_mismatch"))
             .when(~F.coalesce(version_ok, F.lit(False)), F.lit("bad_version"))
             .when(scraped.isNull(), F.lit("no_scraped_at"))
@@ -216,8 +236,9 @@ def validation_reason(topic: Column, value: Column) -> Column:
 def validate(records: DataFrame) -> DataFrame:
     """Every distinct record with status valid or quarantined and the reason."""
     r = distinct_records(records.select("topic", "topic_partition", "record_offset", "msg_value"))
-    reason = validation_reason(F.col("topic"), F.col("msg_value"))
-    out = r.select("topic", "topic_partition", "record_offset", "msg_value", reason.alias("reason"))
+    parsed = with_parsed(r, "msg_value")
+    reason = validation_reason(F.col("topic"), F.col(PARSED))
+    out = parsed.select("topic", "topic_partition", "record_offset", "msg_value", reason.alias("reason"))
     return out.withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
 
 

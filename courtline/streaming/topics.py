@@ -101,7 +101,8 @@ def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
 def read_landed_topic(spark: SparkSession, landed_root: str, topic: str) -> DataFrame:
     """Landed messages of one topic decoded with its schema, with their arrival day."""
     lines = read_landed(spark, landed_root).where(F.col("topic") == F.lit(topic))
-    return lines.select(*messages.decode_columns(F.col("value"), TOPIC_DDL[topic]), "dt")
+    return messages.decode_frame(lines, "value", TOPIC_DDL[topic], keep=("dt",)).select(
+        *[f.name for f in struct_type(TOPIC_DDL[topic]).fields], "dt")
 
 
 SUBSCRIBED_DDL = ("topic string, topic_partition int, record_offset bigint, schema string, scraped_at timestamp, "
@@ -109,7 +110,7 @@ SUBSCRIBED_DDL = ("topic string, topic_partition int, record_offset bigint, sche
 
 
 def decoded_envelope(records: DataFrame) -> DataFrame:
-    """Envelope fields of each record, decoded with its topic's schema.
+    """Envelope fields of each record, decoded with its topic's schema (each value parsed once).
 
     A field the topic's schema lacks (season of a player_profile) is NULL.
     """
@@ -119,14 +120,15 @@ def decoded_envelope(records: DataFrame) -> DataFrame:
         fields = {f.name: f.dataType for f in struct_type(TOPIC_DDL[topic]).fields}
         present = [n for n in names if n in fields]
         ddl = ", ".join(f"{n} {fields[n].simpleString()}" for n in present)
-        typed = dict(zip(present, messages.decode_columns(F.col("msg_value"), ddl)))
+        typed = dict(zip(present, messages.decode_parsed(ddl)))
         for n in present:
             cols[n] = F.when(F.col("topic") == topic, typed[n]).otherwise(cols[n])
-    return records.select("topic", "topic_partition", "record_offset",
-                          cols["schema"].cast("string").alias("schema"),
-                          cols["scraped_at"].cast("timestamp").alias("scraped_at"),
-                          cols["gender"].cast("string").alias("gender"), cols["season"].cast("string").alias("season"),
-                          (~messages.is_json_object(F.col("msg_value"))).alias("corrupt"))
+    parsed = messages.with_parsed(records, "msg_value")
+    return parsed.select("topic", "topic_partition", "record_offset",
+                         cols["schema"].cast("string").alias("schema"),
+                         cols["scraped_at"].cast("timestamp").alias("scraped_at"),
+                         cols["gender"].cast("string").alias("gender"), cols["season"].cast("string").alias("season"),
+                         F.col(messages.PARSED).isNull().alias("corrupt"))
 
 
 def subscribe(records: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -140,8 +142,9 @@ def subscribe(records: DataFrame, out_root: str, checkpoint: str, trigger: dict
 def subscribe_typed(records: DataFrame, topic: str) -> DataFrame:
     """The stream's messages of one topic as full typed rows (for landing and curation)."""
     unique = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(list(IDENTITY))
-    return unique.select(*messages.decode_columns(F.col("msg_value"), TOPIC_DDL[topic]),
-                         F.to_date("record_ts").alias("dt"))
+    dated = unique.withColumn("dt", F.to_date("record_ts"))
+    return messages.decode_frame(dated, "msg_value", TOPIC_DDL[topic], keep=("dt",)).select(
+        *[f.name for f in struct_type(TOPIC_DDL[topic]).fields], "dt")
 
 
 def read_subscribed(spark: SparkSession, out_root: str) -> DataFrame:
@@ -159,7 +162,7 @@ LATEST_GAMES_DDL = ("game_id string, gender string, season string, scraped_at ti
 def newest_game_versions(records: DataFrame) -> DataFrame:
     """Streaming aggregation: per game_id the greatest version (scraped_at first, then the payload)."""
     games = records.where(F.col("topic") == "game")
-    decoded = games.select(*messages.decode_columns(F.col("msg_value"), TOPIC_DDL["game"]))
+    decoded = messages.decode_frame(games, "msg_value", TOPIC_DDL["game"])
     usable = decoded.where(F.col("game_id").isNotNull() & F.col("scraped_at").isNotNull())
     best = usable.groupBy("game_id").agg(F.max(F.struct(*GAME_VERSION_FIELDS)).alias("v"))
     return best.select("game_id", "v.*")
