@@ -54,6 +54,7 @@ def expected_sql() -> dict[str, str]:
         "standings_view": _serving(serve.STANDINGS_VIEW_SQL),
         "leaders_view": serve.LEADERS_VIEW_SQL,
         "player_regular_seasons": _serving(serve.PLAYER_REGULAR_SEASONS_SQL.replace("@person_key@", _DEFAULT_PLAYER)),
+        "player_detail": _serving(serve.PLAYER_DETAIL_SQL.replace("@person_key@", _DEFAULT_PLAYER)),
         "height_columns": columns.HEIGHT_COLUMNS_SQL,
         "game_date_column": columns.GAME_DATE_COLUMN_SQL,
         "page_quarantine": extract.PAGE_QUARANTINE_SQL,

@@ -179,6 +179,13 @@ def player_regular_seasons(spark: SparkSession, folder: str, gender: str = DEFAU
                                         _t(spark, folder, "team_season_msgs"), gender, person_key)
 
 
+def player_detail(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
+                  person_key: str | None = None) -> DataFrame:
+    person_key = person_key if person_key is not None else default_player(spark, folder, gender)
+    return serve.player_detail(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"),
+                               gender, person_key)
+
+
 # --- page extraction ------------------------------------------------------------------
 
 ROSTER_LABELS = extract.ROSTER_HEADER

@@ -212,6 +212,32 @@ def player_regular_seasons(profile_msgs: DataFrame, team_msgs: DataFrame, gender
         "three_pct", "ft_pct")
 
 
+def _season_desc_then_type(left: Column, right: Column) -> Column:
+    ls, rs = left.getField("season"), right.getField("season")
+    lt, rt = left.getField("stat_type"), right.getField("stat_type")
+    return (F.when(ls > rs, -1).when(ls < rs, 1).when(lt < rt, -1).when(lt > rt, 1).otherwise(0))
+
+
+DETAIL_STAT_FIELDS = ("season", "team_key", "stat_type") + curate.STAT_NAMES
+
+
+def player_detail(profile_msgs: DataFrame, team_msgs: DataFrame, gender: str, person_key: str) -> DataFrame:
+    """One player's directory row with every stat line nested, newest season first, then stat type.
+
+    An unknown player gives no row; a player without stat lines gets an empty list. The
+    list is one player's lines, so it stays small.
+    """
+    p = profile_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("person_key") == F.lit(person_key)))
+    t = team_msgs.where(F.col("gender") == F.lit(gender))
+    player = curate.dim_player(p)
+    stats = curate.fact_player_season_stats(p, t)
+    nested = stats.groupBy("person_key", "gender").agg(
+        F.array_sort(F.collect_list(F.struct(*DETAIL_STAT_FIELDS)), _season_desc_then_type).alias("stats"))
+    empty = F.array().cast(nested.schema["stats"].dataType)
+    return player.join(nested, ["person_key", "gender"], "left").withColumn(
+        "stats", F.coalesce(F.col("stats"), empty))
+
+
 def division_label(col: Column) -> Column:
     return F.when(col.isNull() | (col == ""), F.lit(EM_DASH)).otherwise(col)
 
@@ -401,3 +427,14 @@ SELECT team_key, CASE WHEN display_name IS NULL OR display_name = '' THEN team_k
   coalesce(CAST(conf_points_against AS VARCHAR), '—') AS pa_text
 FROM s
 """
+
+PLAYER_DETAIL_SQL = f"""
+WITH p AS ({curate.DIM_PLAYER_SQL}), s AS ({curate.FACT_PLAYER_SEASON_STATS_SQL}),
+n AS (SELECT person_key, gender, list(struct_pack(season, team_key, stat_type, games_played, games_started,
+    minutes, minutes_per_game, fg_made, fg_attempted, fg_pct, three_made, three_attempted, three_pct, ft_made,
+    ft_attempted, ft_pct, offensive_reb, defensive_reb, total_rebounds, rebounds_pg, personal_fouls, assists,
+    assists_pg, turnovers, blocks, steals, points, points_pg) ORDER BY season DESC, stat_type) AS stats
+  FROM s GROUP BY ALL)
+SELECT p.*, coalesce(n.stats, []) AS stats FROM p LEFT JOIN n USING (person_key, gender)
+WHERE p.gender = @gender@ AND p.person_key = @person_key@
+"""
