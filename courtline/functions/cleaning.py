@@ -58,13 +58,15 @@ def clean_float(col) -> Column:
 
 
 def split_pair(col) -> tuple[Column, Column]:
-    """'95-269' -> (95, 269); '3 - 4' -> (3, 4); anything else -> (NULL, NULL)."""
+    """'95-269' -> (95, 269); '3 - 4' -> (3, 4); anything else -> (NULL, NULL).
+
+    An unmatched pattern extracts '' for both groups, which casts to NULL.
+    """
     c = _c(col)
-    ok = c.rlike(PAIR_PATTERN)
     first = F.regexp_extract(c, PAIR_PATTERN, 1).try_cast("int")
     second = F.regexp_extract(c, PAIR_PATTERN, 2).try_cast("int")
     both = first.isNotNull() & second.isNotNull()
-    return F.when(ok & both, first), F.when(ok & both, second)
+    return F.when(both, first), F.when(both, second)
 
 
 def height_inches(col) -> Column:

@@ -48,8 +48,11 @@ def _strip_field(arr: Column, drop: str) -> Column:
     return F.transform(arr, lambda e: e.dropFields(drop))
 
 
+TEAM_STAT_TABLES = "_team_stat_tables"
+
+
 def _team_stat_list(k: int) -> Column:
-    t = F.get(extract.matching_tables(extract._team_stat_table), k)
+    t = F.get(F.col(TEAM_STAT_TABLES), k)
     rows = F.transform(extract.rows_after_header(t), lambda x: extract.padded(x.getField("row").getField("cells"), 20))
     kept = F.filter(rows, lambda c: F.get(c, 0) != "")
     built = F.transform(kept, lambda c: F.struct(F.get(c, 0).alias("player_name"),
@@ -82,8 +85,14 @@ def _player_stat_list() -> Column:
 
 
 def team_season_docs(team_pages: DataFrame, league_codes) -> DataFrame:
-    """One nested team_season message per team page structure."""
-    body = team_pages.select(
+    """One nested team_season message per team page structure.
+
+    The record row, schedule rows and the two stat tables are staged as columns first,
+    so each table search runs once per page.
+    """
+    staged = extract.with_schedule_rows(extract.with_record_cells(team_pages)).withColumn(
+        TEAM_STAT_TABLES, F.slice(extract.matching_tables(extract._team_stat_table), 1, 2))
+    body = staged.select(
         F.lit("team_season").alias("schema"), F.lit(1).alias("schema_version"), "source_url", "scraped_at",
         F.col("entity_key").alias("team_key"), "gender", "season", *extract.team_header_columns(league_codes),
         extract.record_struct().alias("record"),
@@ -143,8 +152,9 @@ def standings_from_pages(pages: DataFrame, league_teams: DataFrame, league_codes
     newest = first_per_key(team_pages, ["entity_key", "gender", "season"],
                            [F.col("scraped_at").desc(), F.col("page_id").desc()])
     s = extract.read_structure(newest.select("page_id", "entity_key", "gender", "html"))
-    rec = s.select("page_id", F.col("entity_key").alias("team_key"), "gender",
-                   *extract.team_header_columns(league_codes), extract.record_struct().alias("record"))
+    rec = extract.with_record_cells(s).select(
+        "page_id", F.col("entity_key").alias("team_key"), "gender", *extract.team_header_columns(league_codes),
+        extract.record_struct().alias("record"))
     return serve.standings_rows(rec.withColumn("season", F.lit(season)), league_teams, gender, season, league)
 
 
