@@ -1,7 +1,10 @@
 """Reading the stored tables of a data folder.
 
 Each table is one Parquet dataset ``<folder>/<name>.parquet``. Reads are lazy, so the
-column pruning and filter pushdown of later steps reach the Parquet scan.
+column pruning and filter pushdown of later steps reach the Parquet scan. Joins with the
+small directory tables are left to the planner: it broadcasts a side only when its
+measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise keeps a
+shuffle join, and adaptive execution re-checks sizes at run time.
 """
 
 from __future__ import annotations
@@ -9,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,14 +21,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a dimension for broadcast only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows (a Parquet count is answered from
-    footers), so it stays cheap even when the table turns out large. Beyond the bound
-    the frame is returned unchanged and the planner keeps a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
