@@ -4,8 +4,8 @@ The late-arrival report must compare each message with other versions of its key
 live-polled game can hold a large share of all rows, so versions are never compared
 row by row: the rows are first reduced to the newest scrape per (key, landing day),
 a small table whose size is keys x days, and each row is then tested against the
-prefix maximum of that table. The join back to the rows is on (key, landing day);
-adaptive execution splits a hot (key, day) partition.
+prefix maximum of that table. The join back to the rows is salted, so a hot
+(key, day) group is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -46,12 +46,24 @@ def ingest_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def superseded_flags(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add ``superseded``: another row of the key has a newer scrape that landed on an earlier day."""
+# Buckets a (key, landing day) group is spread over when rows meet the per-day table.
+SALT_BUCKETS = 16
+
+
+def superseded_flags(df: DataFrame, keys: tuple[str, ...], salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Add ``superseded``: another row of the key has a newer scrape that landed on an earlier day.
+
+    The per-(key, day) table is small; the rows are not, and one key can dominate them.
+    Rows therefore get a salt bucket from their own content and the per-day table is
+    replicated once per bucket, so one hot (key, day) group is joined by
+    ``salt_buckets`` tasks instead of one.
+    """
     per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"))
     w = Window.partitionBy(*keys).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_day.select(*keys, "dt", F.max("_day_newest").over(w).alias("_newest_before"))
-    joined = df.join(prior, [*keys, "dt"], "left")
+    prior = prior.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)).cast("int"))
+    joined = salted.join(prior, [*keys, "dt", "_salt"], "left").drop("_salt")
     return joined.withColumn("superseded", F.coalesce(F.col("_newest_before") > F.col("scraped_at"), F.lit(False)))
 
 
