@@ -44,7 +44,8 @@ def clean_int(col) -> Column:
     """
     s = F.regexp_replace(unicode_trim(col), ",", "")
     as_double = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    truncated = F.when(F.abs(as_double) < F.lit(2147483648.0), as_double.cast("long"))
+    truncated = F.when((as_double > F.lit(-2147483649.0)) & (as_double < F.lit(2147483648.0)),
+                       as_double.cast("long"))
     return truncated.try_cast("int")
 
 

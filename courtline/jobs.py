@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.operators import merge, quality
 from courtline.plans import columns, curate, extract, ingest, load, monitor, refresh, serve
 from courtline.session import scratch_path
-from courtline.sources import messages
+from courtline.sources import messages, storage
 from courtline.sources.tables import table_path
 from courtline.streaming import topics
 from courtline.sources.tables import read_table
@@ -268,8 +268,12 @@ def league_games(spark: SparkSession, folder: str) -> DataFrame:
     return extract.league_games(extract.read_structure(pages))
 
 
-def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.page_status(_t(spark, folder, "web_pages"))
+def page_quarantine(spark: SparkSession, folder: str, quarantine_root: str | None = None) -> DataFrame:
+    """Status of every stored page; pages set aside are written with their reason under ``quarantine_root``."""
+    status = extract.page_status(_t(spark, folder, "web_pages"))
+    quarantine_root = quarantine_root or scratch_path(spark, "page-quarantine")
+    storage.write_version(status.where(F.col("status") != "parsed"), quarantine_root)
+    return status
 
 
 # --- cell and column cleaning -----------------------------------------------------------
@@ -322,9 +326,12 @@ def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
     return messages.raw_scan(_t(spark, folder, "topic_records"), "game")
 
 
-def message_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.validate(_t(spark, folder, "topic_records")).select(
-        "topic", "topic_partition", "record_offset", "status", "reason")
+def message_validation(spark: SparkSession, folder: str, quarantine_root: str | None = None) -> DataFrame:
+    """Status of every distinct record; quarantined records are written with their reason."""
+    checked = messages.validate(_t(spark, folder, "topic_records"))
+    quarantine_root = quarantine_root or scratch_path(spark, "message-quarantine")
+    storage.write_version(checked.where(F.col("status") == "quarantined"), quarantine_root, partition_by=("topic",))
+    return checked.select("topic", "topic_partition", "record_offset", "status", "reason")
 
 
 # --- merges, loads and gates ------------------------------------------------------------
@@ -378,11 +385,14 @@ def season_quality_gate(spark: SparkSession, folder: str, season: str = DEFAULT_
                            f"season quality gate for {season}")
 
 
-def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, folder: str, findings_root: str | None = None) -> DataFrame:
+    """One row per rule; the offending rows are written, named by rule and key, under ``findings_root``."""
     offenders = monitor.audit_offenders(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
                                         _t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"),
                                         _t(spark, folder, "season_calendar"))
-    return monitor.constraint_audit(offenders, spark)
+    findings_root = findings_root or scratch_path(spark, "audit-findings")
+    path = storage.write_version(offenders, findings_root)
+    return monitor.constraint_audit(spark.read.parquet(path), spark)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, cutoff: str | None = None,

@@ -1,9 +1,9 @@
 """Loading curated data into serving tables.
 
 Serving tables are versioned table folders (``sources.storage``): every load writes a
-new version and then moves the live pointer, so a load is all or nothing, a failed
-load leaves the previous version live, and a load may read the live version of the
-table it replaces. ``sources.serving_db`` has the same operations against a JDBC
+new version that becomes live when its commit marker is written, so a load is all or
+nothing, a failed load leaves the previous version live, and a load may read the live
+version of the table it replaces. ``sources.serving_db`` has the same operations against a JDBC
 database for deployments whose serving tables live there.
 """
 
@@ -32,10 +32,14 @@ def snapshot_write(games: DataFrame, root: str) -> DataFrame:
 
 
 def stage_team_seasons(fact: DataFrame, staging_root: str, run_ts: str) -> DataFrame:
-    """Write curated team seasons with scraped_at = run_ts into a fresh staging table; read it back."""
+    """Write curated team seasons with scraped_at = run_ts into a fresh staging table; read it back.
+
+    Each call writes a new staging version, so the staging table holds exactly this
+    run's rows, never rows appended to an earlier run's.
+    """
     staged = fact.withColumn("scraped_at", F.lit(run_ts).cast("timestamp"))
-    storage.write_version(staged, staging_root)
-    return storage.read_current(fact.sparkSession, staging_root)
+    path = storage.write_version(staged, staging_root)
+    return fact.sparkSession.read.parquet(path)
 
 
 TEAM_SEASON_KEYS = ("team_key", "gender", "season")
@@ -52,17 +56,16 @@ def serving_upsert(spark: SparkSession, target: DataFrame, source: DataFrame, se
     """Merge ``source`` into the serving team seasons in one step, never deleting rows.
 
     Duplicate source keys fail the load before anything is written. The source is first
-    written to a staging table; the merged table becomes live by one pointer move, and
-    the staging table is removed after that move. Rerunning with the same source gives
-    the same table.
+    written to a staging version; the merged table becomes live when its version
+    commits, and this run's staging version is removed after that. Rerunning with the
+    same source gives the same table.
     """
     check_unique(source, TEAM_SEASON_KEYS)
-    staging = serving_root.rstrip("/") + "_stage"
-    staged = stage_team_seasons(source, staging, run_ts).drop("scraped_at")
-    merged = merge_team_seasons(target, staged, run_ts)
-    storage.write_version(merged, serving_root)
-    storage.remove_own(spark, staging)
-    return storage.read_current(spark, serving_root)
+    staged_path = storage.write_version(source, serving_root.rstrip("/") + "_stage")
+    merged = merge_team_seasons(target, spark.read.parquet(staged_path), run_ts)
+    live = storage.write_version(merged, serving_root)
+    storage.remove_own(spark, staged_path)
+    return spark.read.parquet(live)
 
 
 def serving_scan(spark: SparkSession, serving: DataFrame, gender: str, season: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Versioned table folders: replace a table atomically and never overwrite what is being read.
 
-A table lives under ``root`` as version folders ``v-<time>-<id>`` plus a small pointer
-file ``_CURRENT`` naming the live version. A write goes to a new version folder and
-only then moves the pointer, so readers see the old version until the new one is
-complete, a failed write leaves the old version readable, and a job may read the live
-version of the very table it replaces. File operations use the Hadoop FileSystem API,
-so roots may be local, HDFS or object-store paths.
+A table lives under ``root`` as version folders ``v-<millis>-<id>``. A write always goes
+to a new version folder; the job commit writes its ``_SUCCESS`` marker last, and the
+live version is the newest folder that has one. So readers see the previous version
+until the new one is completely written, a failed write leaves the previous version
+live, and a job may read the live version of the very table it replaces. Nothing is
+ever deleted here except a folder the caller wrote in the same run (``remove_own``).
+File operations use the Hadoop FileSystem API, so roots may be local, HDFS or
+object-store paths.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+VERSION_PREFIX = "v-"
+COMMIT_MARKER = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,47 +31,38 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the live version of the table at ``root``, or None when it has none."""
-    fs, p = _fs(spark, _join(root, POINTER))
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the completely written versions under ``root``, oldest first."""
+    fs, p = _fs(spark, root)
     if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return _join(root, name.strip()) if name else None
-
-
-def _set_pointer(spark: SparkSession, root: str, version_name: str) -> None:
-    fs, final = _fs(spark, _join(root, POINTER))
-    _, tmp = _fs(spark, _join(root, f"_CURRENT.{uuid.uuid4().hex}.tmp"))
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version_name.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+        return []
+    names = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            _, marker = _fs(spark, _join(_join(root, name), COMMIT_MARKER))
+            if fs.exists(marker):
+                names.append(name)
+    return sorted(names)
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the live (newest committed) version of the table at ``root``, or None."""
+    names = committed_versions(spark, root)
+    return _join(root, names[-1]) if names else None
 
 
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
                   max_records_per_file: int | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it live."""
-    spark = df.sparkSession
-    name = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    """Write ``df`` as a new version of the table at ``root``; it is live once committed."""
+    name = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     path = _join(root, name)
-    w = df.write.mode("error").format(fmt)
+    w = df.write.mode("error").format(fmt).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.save(path)
-    _set_pointer(spark, root, name)
     return path
 
 
@@ -84,7 +78,7 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (a staging table)."""
+    """Remove a version folder this run wrote itself (a staging table after its merge)."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
