@@ -5,5 +5,3 @@ newest version of every record is curated into a star schema, and the serving ta
 answer standings, leaderboard, roster, player and game queries. Every stage is a
 DataFrame or Structured Streaming job; see the README for the module map.
 """
-
-__all__ = ["schemas"]

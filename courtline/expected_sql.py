@@ -61,6 +61,7 @@ def expected_sql() -> dict[str, str]:
         "page_targets": serve.bind_sql(ingest.PAGE_TARGETS_SQL, base=jobs.DEFAULT_BASE_URL, season=_S, league=_L),
         "profile_targets": serve.bind_sql(ingest.PROFILE_TARGETS_SQL, base=jobs.DEFAULT_BASE_URL),
         "ingest_counts": monitor.INGEST_COUNTS_SQL,
+        "schedule_record_check": monitor.SCHEDULE_RECORD_CHECK_SQL,
         "late_arrivals_report": monitor.LATE_ARRIVALS_REPORT_SQL,
         "ingest_key_cardinality": monitor.INGEST_KEY_CARDINALITY_SQL,
         "constraint_audit": monitor.CONSTRAINT_AUDIT_SQL,

@@ -422,6 +422,10 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.late_arrivals_report(_msg_tables(spark, folder))
 
 
+def schedule_record_check(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.schedule_record_check(_t(spark, folder, "team_season_msgs"))
+
+
 def ingest_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.ingest_key_cardinality(_t(spark, folder, "topic_records"))
 

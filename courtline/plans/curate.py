@@ -229,16 +229,16 @@ QUALIFY row_number() OVER (PARTITION BY person_key, gender ORDER BY scraped_at D
 """
 
 # Half-away-from-zero rounding of a double at its shortest decimal representation.
-_PCT = "CAST(ROUND(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), 3) AS DECIMAL(6,3))"
+PCT_SQL = "CAST(ROUND(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), 3) AS DECIMAL(6,3))"
 
 FACT_TEAM_SEASON_SQL = f"""
 WITH t AS ({LATEST_TEAM_SEASONS_SQL})
 SELECT team_key, gender, season, league, division, head_coach,
   record.conference.wins AS conf_wins, record.conference.losses AS conf_losses,
-  {_PCT.format(x="record.conference.pct")} AS conf_pct,
+  {PCT_SQL.format(x="record.conference.pct")} AS conf_pct,
   record.conference.points_for AS conf_points_for, record.conference.points_against AS conf_points_against,
   record.overall.wins AS overall_wins, record.overall.losses AS overall_losses,
-  {_PCT.format(x="record.overall.pct")} AS overall_pct,
+  {PCT_SQL.format(x="record.overall.pct")} AS overall_pct,
   record.overall.points_for AS overall_points_for, record.overall.points_against AS overall_points_against
 FROM t
 """
@@ -276,19 +276,19 @@ QUALIFY row_number() OVER (PARTITION BY person_key, gender, e.season, e.stat_typ
 """
 
 # Rounded decimal that becomes NULL (not an error) when it does not fit; NaN and inf too.
-_DEC = ("CASE WHEN isfinite({x}) THEN TRY_CAST(ROUND(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), {s}) "
+DECIMAL_SQL = ("CASE WHEN isfinite({x}) THEN TRY_CAST(ROUND(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), {s}) "
         "AS DECIMAL({p},{s})) END")
 
 CONFORM_TYPES_SQL = f"""
 WITH f AS ({PLAYER_STATS_FLAT_SQL})
 SELECT person_key, gender, season, stat_type, games_played, games_started, minutes,
-  {_DEC.format(x="minutes_per_game", p=5, s=2)} AS minutes_per_game, fg_made, fg_attempted,
-  {_DEC.format(x="fg_pct", p=6, s=3)} AS fg_pct, three_made, three_attempted,
-  {_DEC.format(x="three_pct", p=6, s=3)} AS three_pct, ft_made, ft_attempted,
-  {_DEC.format(x="ft_pct", p=6, s=3)} AS ft_pct, offensive_reb, defensive_reb, total_rebounds,
-  {_DEC.format(x="rebounds_pg", p=5, s=2)} AS rebounds_pg, personal_fouls, assists,
+  {DECIMAL_SQL.format(x="minutes_per_game", p=5, s=2)} AS minutes_per_game, fg_made, fg_attempted,
+  {DECIMAL_SQL.format(x="fg_pct", p=6, s=3)} AS fg_pct, three_made, three_attempted,
+  {DECIMAL_SQL.format(x="three_pct", p=6, s=3)} AS three_pct, ft_made, ft_attempted,
+  {DECIMAL_SQL.format(x="ft_pct", p=6, s=3)} AS ft_pct, offensive_reb, defensive_reb, total_rebounds,
+  {DECIMAL_SQL.format(x="rebounds_pg", p=5, s=2)} AS rebounds_pg, personal_fouls, assists,
   CAST(NULL AS DECIMAL(5,2)) AS assists_pg, turnovers, blocks, steals, points,
-  {_DEC.format(x="points_pg", p=5, s=2)} AS points_pg
+  {DECIMAL_SQL.format(x="points_pg", p=5, s=2)} AS points_pg
 FROM f
 """
 

@@ -91,7 +91,7 @@ def team_season_docs(team_pages: DataFrame, league_codes) -> DataFrame:
     so each table search runs once per page.
     """
     staged = extract.with_schedule_rows(extract.with_record_cells(team_pages)).withColumn(
-        TEAM_STAT_TABLES, F.slice(extract.matching_tables(extract._team_stat_table), 1, 2))
+        TEAM_STAT_TABLES, F.slice(extract.matching_tables(extract.is_team_stat_table), 1, 2))
     body = staged.select(
         F.lit("team_season").alias("schema"), F.lit(1).alias("schema_version"), "source_url", "scraped_at",
         F.col("entity_key").alias("team_key"), "gender", "season", *extract.team_header_columns(league_codes),

@@ -108,6 +108,34 @@ def ingest_key_cardinality(records: DataFrame, lg_k: int = 14, exact_below: int
                       "records")
 
 
+def schedule_record_check(team_msgs: DataFrame) -> DataFrame:
+    """Scraped records beside the wins and losses counted from the same scrape's schedule lines.
+
+    For the newest scrape of each team season: W and L results over all schedule lines
+    and over lines in the conference section, next to the overall and conference
+    records. ``matches`` is true when both pairs agree, false when either differs, NULL
+    when a record block is missing. Counting happens inside each row (no shuffle).
+    """
+    t = curate.latest_team_seasons(team_msgs)
+
+    def count(result: str, section: str | None = None) -> Column:
+        def keep(x: Column) -> Column:
+            cond = x.getField("result") == result
+            return cond & (x.getField("section") == section) if section else cond
+        return F.size(F.filter("schedule", keep)).cast("int")
+
+    out = t.select(
+        "team_key", "gender", "season",
+        count("W").alias("schedule_wins"), count("L").alias("schedule_losses"),
+        F.col("record.overall.wins").alias("overall_wins"), F.col("record.overall.losses").alias("overall_losses"),
+        count("W", "conference").alias("conf_schedule_wins"), count("L", "conference").alias("conf_schedule_losses"),
+        F.col("record.conference.wins").alias("conf_wins"), F.col("record.conference.losses").alias("conf_losses"))
+    matches = ((F.col("schedule_wins") == F.col("overall_wins")) & (F.col("schedule_losses") == F.col("overall_losses"))
+               & (F.col("conf_schedule_wins") == F.col("conf_wins"))
+               & (F.col("conf_schedule_losses") == F.col("conf_losses")))
+    return out.withColumn("matches", matches)
+
+
 def _bad_gender(c: Column) -> Column:
     return ~F.coalesce(c.isin(*GENDERS), F.lit(False))
 
@@ -234,3 +262,16 @@ counts AS (
   UNION ALL SELECT 'fact_game_required', (SELECT count(*) FROM g WHERE gender IS NULL OR season IS NULL))
 SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM counts
 """
+
+SCHEDULE_RECORD_CHECK_SQL = f"""
+WITH t AS ({curate.LATEST_TEAM_SEASONS_SQL}),
+c AS (SELECT team_key, gender, season,
+  CAST(len(list_filter(schedule, lambda x: x.result = 'W')) AS INTEGER) AS schedule_wins,
+  CAST(len(list_filter(schedule, lambda x: x.result = 'L')) AS INTEGER) AS schedule_losses,
+  record.overall.wins AS overall_wins, record.overall.losses AS overall_losses,
+  CAST(len(list_filter(schedule, lambda x: x.result = 'W' AND x.section = 'conference')) AS INTEGER) AS conf_schedule_wins,
+  CAST(len(list_filter(schedule, lambda x: x.result = 'L' AND x.section = 'conference')) AS INTEGER) AS conf_schedule_losses,
+  record.conference.wins AS conf_wins, record.conference.losses AS conf_losses FROM t)
+SELECT *, schedule_wins = overall_wins AND schedule_losses = overall_losses AND conf_schedule_wins = conf_wins
+  AND conf_schedule_losses = conf_losses AS matches FROM c
+"""

@@ -284,7 +284,7 @@ def bind_sql(sql: str, **params) -> str:
 
 
 _LATEST_TEAM = curate.LATEST_TEAM_SEASONS_SQL
-_PCT = curate._PCT
+PCT_SQL = curate.PCT_SQL
 
 SEASONS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY start_year DESC NULLS LAST, season) AS INTEGER) AS ordinal,
@@ -302,9 +302,9 @@ WITH t AS ({_LATEST_TEAM}),
 s AS (
   SELECT l.display_name, t.team_key, l.division,
     t.record.conference.wins AS conf_wins, t.record.conference.losses AS conf_losses,
-    {_PCT.format(x="t.record.conference.pct")} AS conf_pct,
+    {PCT_SQL.format(x="t.record.conference.pct")} AS conf_pct,
     t.record.overall.wins AS overall_wins, t.record.overall.losses AS overall_losses,
-    {_PCT.format(x="t.record.overall.pct")} AS overall_pct,
+    {PCT_SQL.format(x="t.record.overall.pct")} AS overall_pct,
     t.record.conference.points_for AS conf_points_for, t.record.conference.points_against AS conf_points_against
   FROM t JOIN league_teams l ON t.team_key = l.team_key AND t.gender = l.gender
   WHERE t.gender = @gender@ AND t.season = @season@ AND t.league = @league@)
@@ -316,9 +316,9 @@ TEAM_DETAIL_SQL = f"""
 WITH t AS ({_LATEST_TEAM})
 SELECT l.team_key, l.gender, l.league, l.division, l.display_name, t.head_coach,
   t.record.conference.wins AS conf_wins, t.record.conference.losses AS conf_losses,
-  {_PCT.format(x="t.record.conference.pct")} AS conf_pct,
+  {PCT_SQL.format(x="t.record.conference.pct")} AS conf_pct,
   t.record.overall.wins AS overall_wins, t.record.overall.losses AS overall_losses,
-  {_PCT.format(x="t.record.overall.pct")} AS overall_pct
+  {PCT_SQL.format(x="t.record.overall.pct")} AS overall_pct
 FROM league_teams l LEFT JOIN t ON t.team_key = l.team_key AND t.gender = l.gender
 WHERE l.gender = @gender@ AND l.team_key = @team_key@ AND (t.season = @season@ OR t.season IS NULL)
 """
@@ -389,7 +389,7 @@ STANDINGS_VIEW_SQL = f"""
 WITH t AS ({_LATEST_TEAM})
 SELECT l.display_name, t.team_key, t.gender, t.season, t.division,
   t.record.conference.wins AS conf_wins, t.record.conference.losses AS conf_losses,
-  {_PCT.format(x="t.record.conference.pct")} AS conf_pct,
+  {PCT_SQL.format(x="t.record.conference.pct")} AS conf_pct,
   t.record.overall.wins AS overall_wins, t.record.overall.losses AS overall_losses
 FROM t JOIN league_teams l ON t.team_key = l.team_key AND t.gender = l.gender
 WHERE t.league = @league@

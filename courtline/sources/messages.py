@@ -296,13 +296,13 @@ def json_type_ok_sql(v: str, name: str, typ: str) -> str:
     return f"({absent} OR ({json_field_sql(v, name, typ)}) IS NOT NULL)"
 
 
-def _object_check(v: str) -> str:
+def json_object_sql(v: str) -> str:
     return ("coalesce(regexp_matches(" + v + ", '^\\s*[{]') AND json_valid(" + v + "), false)")
 
 
 RAW_SCAN_SQL = (
     "WITH r AS (SELECT DISTINCT topic_partition, record_offset, record_ts, msg_value FROM topic_records "
-    "WHERE topic = 'game'), o AS (SELECT *, " + _object_check("msg_value") + " AS obj FROM r)\n"
+    "WHERE topic = 'game'), o AS (SELECT *, " + json_object_sql("msg_value") + " AS obj FROM r)\n"
     "SELECT topic_partition, record_offset, CAST(record_ts AS DATE) AS dt, "
     + ", ".join(f"CASE WHEN obj THEN {json_field_sql('msg_value', n, t)} END AS {n}"
                 for n, t in top_level_fields(TOPIC_DDL["game"]))
@@ -320,7 +320,7 @@ def _bad_type_sql(v: str) -> str:
 
 MESSAGE_VALIDATION_SQL = (
     "WITH r AS (SELECT DISTINCT topic, topic_partition, record_offset, msg_value AS v FROM topic_records), "
-    "o AS (SELECT *, " + _object_check("v") + " AS obj FROM r), "
+    "o AS (SELECT *, " + json_object_sql("v") + " AS obj FROM r), "
     "f AS (SELECT topic, topic_partition, record_offset, obj, "
     "CASE WHEN obj THEN " + json_field_sql("v", "schema", "string") + " END AS schema_s, "
     "CASE WHEN obj THEN json_type(v, '$.schema_version') IN ('BIGINT', 'UBIGINT') "

@@ -239,7 +239,7 @@ def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
 # --- DuckDB statements of what the drained streams hold ---------------------------------------
 
 _DISTINCT_RECORDS = "(SELECT DISTINCT * FROM topic_records)"
-_OBJ = messages._object_check("msg_value")
+_OBJ = messages.json_object_sql("msg_value")
 
 RAW_LANDING_SQL = f"""
 SELECT topic, topic_partition, record_offset, CAST(record_ts AS DATE) AS dt, msg_value AS value
