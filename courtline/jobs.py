@@ -445,10 +445,8 @@ def profile_targets(spark: SparkSession, folder: str, base: str = DEFAULT_BASE_U
 
 
 def _parsed_structure(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    pages = _pages(spark, folder, kind)
-    good = pages.join(extract.page_status(pages).where(F.col("status") == "parsed").select("page_id"), ["page_id"],
-                      "left_semi")
-    return extract.read_structure(good)
+    pages = extract.with_page_status(_pages(spark, folder, kind))
+    return extract.read_structure(pages.where(F.col("status") == "parsed").drop("status", "error"))
 
 
 def team_season_docs(spark: SparkSession, folder: str) -> DataFrame:

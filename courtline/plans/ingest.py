@@ -127,17 +127,21 @@ def game_docs(game_pages: DataFrame) -> DataFrame:
 
 def page_ingest(pages: DataFrame, league_codes, quarantine_root: str | None = None) -> DataFrame:
     """Stored pages to keyed topic records; empty and failing pages set apart with their reason."""
-    status = extract.page_status(pages).select("page_id", "status", "error")
-    tagged = pages.join(status, ["page_id"])
+    tagged = extract.with_page_status(pages)
     if quarantine_root:
         (tagged.where(F.col("status") != "parsed").drop("html")
          .write.mode("append").partitionBy("status").parquet(quarantine_root))
     good = tagged.where(F.col("status") == "parsed").drop("status", "error")
     cols = ["page_id", "kind", "source_url", "gender", "season", "entity_key", "scraped_at", "html"]
-    structure = extract.read_structure(good.select(*cols))
-    team = team_season_docs(structure.where(F.col("kind") == "team_season"), league_codes)
-    prof = player_profile_docs(structure.where(F.col("kind") == "player_profile"))
-    games = game_docs(structure.where(F.col("kind") == "game"))
+
+    def structure(kind: str) -> DataFrame:
+        # Filter before the Python pass: it is opaque to the optimizer, so a filter after
+        # it would not stop other kinds' pages from being read.
+        return extract.read_structure(good.where(F.col("kind") == kind).select(*cols))
+
+    team = team_season_docs(structure("team_season"), league_codes)
+    prof = player_profile_docs(structure("player_profile"))
+    games = game_docs(structure("game"))
     return (messages.envelope(team, "team_season").unionByName(messages.envelope(prof, "player_profile"))
             .unionByName(messages.envelope(games, "game")))
 
