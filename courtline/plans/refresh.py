@@ -103,7 +103,11 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, tea
         from_log = topics.read_landed_topic(spark, root + "/raw", topic)
         from_pages = messages.decode_frame(page_records.where(F.col("topic") == topic).withColumn("dt", run_day),
                                            "value", messages.TOPIC_DDL[topic], keep=("dt",))
-        inputs[topic] = base.unionByName(from_log).unionByName(from_pages)
+        # Written once and read back: every curated table, the audit and the merge reuse it,
+        # and the run's lineage is cut here.
+        path = storage.write_version(base.unionByName(from_log).unionByName(from_pages), f"{root}/inputs/{topic}")
+        inputs[topic] = spark.read.parquet(path)
+        report.add("curation_input", topic, inputs[topic].count(), "written", path)
     curate_refresh(spark, inputs["team_season"], inputs["player_profile"], inputs["game"], league_teams,
                    season_calendar, serving_team_seasons, root, run_ts, blocking_rules, report)
 
