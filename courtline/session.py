@@ -25,12 +25,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "courtline",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "courtline",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``master`` and ``shuffle_partitions`` default to what the cluster configures
+    (spark-submit or spark-defaults); a plain local run falls back to ``local[*]``.
+    """
+    from pyspark import SparkConf
+    builder = SparkSession.builder.appName(app_name)
+    if master or not SparkConf().contains("spark.master"):
+        builder = builder.master(master or "local[*]")
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
