@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import merge, quality
 from courtline.plans import columns, curate, extract, ingest, load, monitor, refresh, serve
-from courtline.session import scratch_path
+from courtline.session import ensure_utc, scratch_path
 from courtline.sources import messages, storage
 from courtline.sources.tables import table_path
 from courtline.streaming import topics
@@ -20,6 +20,7 @@ from courtline.sources.tables import read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, folder, name)
 
 
@@ -327,11 +328,16 @@ def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_validation(spark: SparkSession, folder: str, quarantine_root: str | None = None) -> DataFrame:
-    """Status of every distinct record; quarantined records are written with their reason."""
+    """Status of every distinct record, validated once and written by status.
+
+    The written table keeps each quarantined record's value and reason under
+    ``status=quarantined``; valid records keep only their identity.
+    """
     checked = messages.validate(_t(spark, folder, "topic_records"))
-    quarantine_root = quarantine_root or scratch_path(spark, "message-quarantine")
-    storage.write_version(checked.where(F.col("status") == "quarantined"), quarantine_root, partition_by=("topic",))
-    return checked.select("topic", "topic_partition", "record_offset", "status", "reason")
+    quarantine_root = quarantine_root or scratch_path(spark, "message-validation")
+    kept = checked.withColumn("msg_value", F.when(F.col("status") == "quarantined", F.col("msg_value")))
+    path = storage.write_version(kept, quarantine_root, partition_by=("status",))
+    return spark.read.parquet(path).select("topic", "topic_partition", "record_offset", "status", "reason")
 
 
 # --- merges, loads and gates ------------------------------------------------------------

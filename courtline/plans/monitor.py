@@ -4,8 +4,8 @@ The late-arrival report must compare each message with other versions of its key
 live-polled game can hold a large share of all rows, so versions are never compared
 row by row: the rows are first reduced to the newest scrape per (key, landing day),
 a small table whose size is keys x days, and each row is then tested against the
-prefix maximum of that table. The join back to the rows is salted, so a hot
-(key, day) group is spread over several tasks.
+prefix maximum of that table. In the join back to the rows, hot (key, day) groups
+are salted, so one such group is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -46,23 +46,33 @@ def ingest_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Buckets a (key, landing day) group is spread over when rows meet the per-day table.
-SALT_BUCKETS = 16
+# A (key, landing day) group with at least HOT_GROUP_ROWS rows is hot; its rows are spread
+# over SALT_BUCKETS tasks when they meet the per-day table.
+HOT_GROUP_ROWS = 1_000_000
+SALT_BUCKETS = 32
 
 
-def superseded_flags(df: DataFrame, keys: tuple[str, ...], salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def superseded_flags(df: DataFrame, keys: tuple[str, ...], hot_group_rows: int = HOT_GROUP_ROWS,
+                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Add ``superseded``: another row of the key has a newer scrape that landed on an earlier day.
 
-    The per-(key, day) table is small; the rows are not, and one key can dominate them.
-    Rows therefore get a salt bucket from their own content and the per-day table is
-    replicated once per bucket, so one hot (key, day) group is joined by
-    ``salt_buckets`` tasks instead of one.
+    Rows meet a per-(key, day) table of the newest scrape landed before that day. A
+    live-polled game can put a large share of all rows into one (key, day) group, so
+    hot groups are salted: their rows get one of ``salt_buckets`` buckets from their own
+    content and only their per-day rows are replicated per bucket. The hot groups are
+    known from the per-day counts; there are at most total rows / ``hot_group_rows`` of
+    them, which bounds the broadcast that tags rows as hot.
     """
-    per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"))
+    per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_day.select(*keys, "dt", F.max("_day_newest").over(w).alias("_newest_before"))
-    prior = prior.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)).cast("int"))
+    prior = per_day.select(*keys, "dt", "_n", F.max("_day_newest").over(w).alias("_newest_before"))
+    hot = per_day.where(F.col("_n") >= hot_group_rows).select(*keys, "dt", F.lit(True).alias("_hot"))
+    buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    prior = prior.withColumn("_salt", F.explode(F.when(F.col("_n") >= hot_group_rows, buckets)
+                                                .otherwise(F.array(F.lit(0))))).drop("_n")
+    tagged = df.join(F.broadcast(hot), [*keys, "dt"], "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))).otherwise(F.lit(0))
+    salted = tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
     joined = salted.join(prior, [*keys, "dt", "_salt"], "left").drop("_salt")
     return joined.withColumn("superseded", F.coalesce(F.col("_newest_before") > F.col("scraped_at"), F.lit(False)))
 
@@ -151,39 +161,46 @@ AUDIT_RULES = ("dim_team_key", "dim_player_name", "dim_player_gender", "fact_gam
 STAT_RANGE_COLUMNS = ("fg_pct", "three_pct", "ft_pct", "minutes_per_game", "rebounds_pg", "assists_pg", "points_pg")
 
 
+def _findings(df: DataFrame, rules: dict[str, Column], key_cols) -> DataFrame:
+    """(rule, row_key) for every rule a row breaks, from one pass over ``df``."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()]), lambda r: r.isNotNull())
+    key = F.to_json(F.struct(*[F.col(k) for k in key_cols]))
+    return df.select(F.explode(broken).alias("rule"), key.alias("row_key"))
+
+
 def audit_offenders(team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: DataFrame, league_teams: DataFrame,
                     season_calendar: DataFrame) -> DataFrame:
-    """Every row that breaks a serving constraint, as (rule, row_key)."""
-    def named(df: DataFrame, rule: str, cond: Column, key_cols) -> DataFrame:
-        return df.where(cond).select(F.lit(rule).alias("rule"),
-                                     F.to_json(F.struct(*[F.col(k) for k in key_cols])).alias("row_key"))
+    """Every row that breaks a serving constraint, as (rule, row_key).
 
+    Each curated table is computed once and checked against all of its rules in the
+    same pass; the directory tables it is checked against are small dimensions.
+    """
     team_key_counts = league_teams.groupBy("team_key", "gender").agg(F.count(F.lit(1)).alias("_n"))
     dup_teams = league_teams.join(team_key_counts.where("_n > 1"), ["team_key", "gender"], "left_semi")
     players = curate.dim_player(profile_msgs)
     games = curate.fact_game(game_msgs)
     latest = curate.latest_team_seasons(team_msgs)
-    ts = latest.select("team_key", "gender", "season", F.col("record.conference.pct").alias("_cp"),
-                       F.col("record.overall.pct").alias("_op"))
-    no_season = ts.join(season_calendar.select("season"), ["season"], "left_anti")
-    no_team = ts.join(league_teams.select("team_key", "gender"), ["team_key", "gender"], "left_anti")
-    stats = curate.with_roster_team(curate.player_stats_flat(profile_msgs), team_msgs)
+    ts = (latest.select("team_key", "gender", "season", F.col("record.conference.pct").alias("_cp"),
+                        F.col("record.overall.pct").alias("_op"))
+          .join(season_calendar.select("season", F.lit(True).alias("_known_season")).distinct(), ["season"], "left")
+          .join(league_teams.select("team_key", "gender", F.lit(True).alias("_known_team")).distinct(),
+                ["team_key", "gender"], "left"))
+    stats = curate.player_stats_flat(profile_msgs)
     range_bad = F.lit(False)
     for c in STAT_RANGE_COLUMNS:
         range_bad = range_bad | _over_1000(F.col(c))
-    stat_keys = ("person_key", "gender", "season", "stat_type")
     parts = [
-        named(dup_teams, "dim_team_key", F.lit(True), ("team_key", "gender")),
-        named(players, "dim_player_name", F.col("full_name").isNull(), ("person_key", "gender")),
-        named(players, "dim_player_gender", _bad_gender(F.col("gender")), ("person_key", "gender")),
-        named(games, "fact_game_gender", _bad_gender(F.col("gender")), ("game_id",)),
-        named(no_season, "fact_team_season_season", F.lit(True), ("team_key", "gender", "season")),
-        named(no_team, "fact_team_season_team", F.lit(True), ("team_key", "gender", "season")),
-        named(ts, "fact_team_season_pct", _over_1000(F.col("_cp")) | _over_1000(F.col("_op")),
-              ("team_key", "gender", "season")),
-        named(stats, "fact_stats_type", ~F.coalesce(F.col("stat_type").isin(*STAT_TYPES), F.lit(False)), stat_keys),
-        named(stats, "fact_stats_range", range_bad, stat_keys),
-        named(games, "fact_game_required", F.col("gender").isNull() | F.col("season").isNull(), ("game_id",)),
+        _findings(dup_teams, {"dim_team_key": F.lit(True)}, ("team_key", "gender")),
+        _findings(players, {"dim_player_name": F.col("full_name").isNull(),
+                            "dim_player_gender": _bad_gender(F.col("gender"))}, ("person_key", "gender")),
+        _findings(games, {"fact_game_gender": _bad_gender(F.col("gender")),
+                          "fact_game_required": F.col("gender").isNull() | F.col("season").isNull()}, ("game_id",)),
+        _findings(ts, {"fact_team_season_season": F.col("_known_season").isNull(),
+                       "fact_team_season_team": F.col("_known_team").isNull(),
+                       "fact_team_season_pct": _over_1000(F.col("_cp")) | _over_1000(F.col("_op"))},
+                  ("team_key", "gender", "season")),
+        _findings(stats, {"fact_stats_type": ~F.coalesce(F.col("stat_type").isin(*STAT_TYPES), F.lit(False)),
+                          "fact_stats_range": range_bad}, ("person_key", "gender", "season", "stat_type")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -65,3 +65,15 @@ def test_latest_plans_a_map_side_limit(spark):
     df = spark.createDataFrame([("g", "a", 1, datetime.datetime(2026, 1, 1))], T)
     plan = latest_per_key(df, ["k"], "ts")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_superseded_flags_with_salted_hot_group(spark):
+    from courtline.plans.monitor import superseded_flags
+    d1, d2 = datetime.date(2026, 1, 1), datetime.date(2026, 1, 2)
+    rows = [("hot", datetime.datetime(2026, 1, 1, 0, i), d2) for i in range(40)]
+    rows += [("hot", datetime.datetime(2026, 1, 1, 0, 30, 30), d1), ("cold", datetime.datetime(2026, 1, 5), d1)]
+    df = spark.createDataFrame(rows, "k string, scraped_at timestamp, dt date")
+    for hot_rows in (10, 10**9):
+        got = superseded_flags(df, ("k",), hot_group_rows=hot_rows, salt_buckets=4)
+        flagged = sorted(r.scraped_at.minute for r in got.where("superseded").collect())
+        assert flagged == list(range(30)) + [30]
