@@ -23,13 +23,19 @@ _DEFAULT_PLAYER = f"""(SELECT min(person_key) FROM ({curate.PLAYER_STATS_FLAT_SQ
   WHERE gender = @gender@ AND stat_type = 'regular')"""
 
 
+def naive_utc(sql: str, *columns: str) -> str:
+    """The statement with its zone-aware timestamp columns given as naive UTC timestamps, as Spark returns them."""
+    repl = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM ({sql})"
+
+
 def _serving(sql: str, **params) -> str:
     return serve.bind_sql(sql, gender=_G, season=_S, league=_L, stat_col=_STAT, **params)
 
 
 def expected_sql() -> dict[str, str]:
     return {
-        "latest_per_key": curate.LATEST_GAMES_SQL,
+        "latest_per_key": naive_utc(curate.LATEST_GAMES_SQL, "scraped_at"),
         "fact_team_season": curate.FACT_TEAM_SEASON_SQL,
         "fact_roster": curate.FACT_ROSTER_SQL,
         "dim_player": curate.DIM_PLAYER_SQL,
@@ -39,7 +45,7 @@ def expected_sql() -> dict[str, str]:
         "fact_player_season_stats": curate.FACT_PLAYER_SEASON_STATS_SQL,
         "team_schedule_flat": curate.TEAM_SCHEDULE_FLAT_SQL,
         "player_career_flat": curate.PLAYER_CAREER_FLAT_SQL,
-        "stale_roster_entries": curate.STALE_ROSTER_ENTRIES_SQL,
+        "stale_roster_entries": naive_utc(curate.STALE_ROSTER_ENTRIES_SQL, "last_seen"),
         "seasons": serve.SEASONS_SQL,
         "teams": _serving(serve.TEAMS_SQL),
         "standings": _serving(serve.STANDINGS_SQL),
@@ -65,19 +71,19 @@ def expected_sql() -> dict[str, str]:
         "late_arrivals_report": monitor.LATE_ARRIVALS_REPORT_SQL,
         "ingest_key_cardinality": monitor.INGEST_KEY_CARDINALITY_SQL,
         "constraint_audit": monitor.CONSTRAINT_AUDIT_SQL,
-        "keyed_upsert": load.KEYED_UPSERT_SQL,
-        "serving_upsert": load.SERVING_UPSERT_SQL,
-        "serving_stage_write": load.SERVING_STAGE_WRITE_SQL,
+        "keyed_upsert": naive_utc(load.KEYED_UPSERT_SQL, "scraped_at"),
+        "serving_upsert": naive_utc(load.SERVING_UPSERT_SQL, "scraped_at"),
+        "serving_stage_write": naive_utc(load.SERVING_STAGE_WRITE_SQL, "scraped_at"),
         "snapshot_write": load.SNAPSHOT_WRITE_SQL,
         "incremental_refresh": load.INCREMENTAL_REFRESH_SQL,
         "seed_dimensions": load.SEED_DIMENSIONS_SQL,
-        "serving_scan": _serving(load.SERVING_SCAN_SQL),
+        "serving_scan": naive_utc(_serving(load.SERVING_SCAN_SQL), "scraped_at"),
         "insert_if_absent": load.INSERT_IF_ABSENT_SQL,
         "season_quality_gate": _serving(quality.SEASON_QUALITY_GATE_SQL),
-        "raw_scan": messages.RAW_SCAN_SQL,
+        "raw_scan": naive_utc(messages.RAW_SCAN_SQL, "scraped_at"),
         "message_validation": messages.MESSAGE_VALIDATION_SQL,
         "raw_landing": topics.RAW_LANDING_SQL,
-        "topic_subscribe": topics.TOPIC_SUBSCRIBE_SQL,
-        "streaming_latest_games": topics.STREAMING_LATEST_GAMES_SQL,
+        "topic_subscribe": naive_utc(topics.TOPIC_SUBSCRIBE_SQL, "scraped_at"),
+        "streaming_latest_games": naive_utc(topics.STREAMING_LATEST_GAMES_SQL, "scraped_at"),
         "streaming_ingest_counts": topics.STREAMING_INGEST_COUNTS_SQL,
     }
