@@ -18,6 +18,9 @@ FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root(
 @pytest.mark.parametrize("name", sorted(expected_sql()))
 def test_job_matches_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
-    got = spark_rows(getattr(jobs, name)(spark, path))
-    want = duck_rows(duck_for(path), expected_sql()[name])
+    df = getattr(jobs, name)(spark, path)
+    con = duck_for(path)
+    assert df.columns == [d[0] for d in con.execute(expected_sql()[name]).description]
+    got = spark_rows(df)
+    want = duck_rows(con, expected_sql()[name])
     assert got == want, diff(got, want)
