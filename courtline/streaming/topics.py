@@ -11,10 +11,12 @@ neither repeats nor loses records:
   offset) lands once (streaming dedup on that identity).
 * ``subscribe``: records decoded with their topic's schema.
 * ``latest_games``: the newest version of every game, kept as streaming aggregation
-  state (max over the version order) and merged into a versioned table per batch, so
-  late or out-of-order records can never make an older version win.
+  state (max over the version order), so late or out-of-order records can never make
+  an older version win. Each batch appends only the games whose newest version
+  changed; readers take the greatest version per game.
 * ``ingest_counts``: messages, corrupt values and distinct keys per topic and arrival
-  day, kept as aggregation state per (topic, day, key).
+  day, kept as aggregation state per (topic, day, key); each batch appends the keys
+  whose running counts changed, and readers roll up each key's latest count.
 
 Nothing here uses a watermark: lateness never drops a record. Deduplication state
 grows with the number of distinct records; deployments should use the RocksDB state
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtline.functions.cleaning import game_date
-from courtline.operators.merge import keyed_upsert
+from courtline.operators.latest import first_per_key
 from courtline.plans.curate import GAME_DATE_SQL_EXPR
 from courtline.schemas import TOPIC_DDL, struct_type
 from courtline.sources import messages, storage
@@ -155,8 +157,6 @@ def read_subscribed(spark: SparkSession, out_root: str) -> DataFrame:
 
 GAME_VERSION_FIELDS = ("scraped_at", "gender", "season", "date_raw", "location", "winner_display", "winner_score",
                        "loser_display", "loser_score", "comment", "schema", "schema_version", "source_url")
-LATEST_GAMES_DDL = ("game_id string, gender string, season string, scraped_at timestamp, game_date date, "
-                    "winner_display string, winner_score int, loser_display string, loser_score int, comment string")
 
 
 def newest_game_versions(records: DataFrame) -> DataFrame:
@@ -169,28 +169,47 @@ def newest_game_versions(records: DataFrame) -> DataFrame:
 
 
 def _games_table_row(df: DataFrame) -> DataFrame:
+    """Contract columns of a newest game version (date parsed)."""
     return df.select("game_id", "gender", "season", "scraped_at", game_date("date_raw").alias("game_date"),
                      "winner_display", "winner_score", "loser_display", "loser_score", "comment")
 
 
+def _append_changes(table_root: str):
+    """foreachBatch body: append the batch's changed rows, tagged with the batch id, as a new version.
+
+    Each batch writes only the keys whose state changed, so its cost follows the change
+    volume rather than the table size. A batch replayed after a failure writes the same
+    rows again under the same batch id, which readers treat as one.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        storage.write_version(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table_root)
+    return write
+
+
+def read_changes(spark: SparkSession, table_root: str, ddl: str) -> DataFrame:
+    """Every committed change row written under ``table_root`` (empty when none yet)."""
+    versions = storage.committed_versions(spark, table_root)
+    if not versions:
+        return spark.createDataFrame([], struct_type(ddl + ", _batch bigint"))
+    return spark.read.parquet(*[table_root.rstrip("/") + "/" + v for v in versions])
+
+
 def latest_games(records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping the newest version of every game in the versioned table at ``table_root``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = _games_table_row(batch)
-        current = storage.read_current(spark, table_root)
-        if current is None:
-            current = spark.createDataFrame([], struct_type(LATEST_GAMES_DDL))
-        storage.write_version(keyed_upsert(current, changed, ("game_id",), check=False), table_root)
-
-    w = newest_game_versions(records).writeStream.outputMode("update").foreachBatch(merge).option(
-        "checkpointLocation", checkpoint)
+    """Start keeping the newest version of every game; changes are appended under ``table_root``."""
+    w = (newest_game_versions(records).writeStream.outputMode("update").foreachBatch(_append_changes(table_root))
+         .option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
 
 
+GAME_CHANGES_DDL = "game_id string, " + ", ".join(
+    f"{n} {t}" for n, t in messages.top_level_fields(TOPIC_DDL["game"]) if n in GAME_VERSION_FIELDS)
+
+
 def read_latest_games(spark: SparkSession, table_root: str) -> DataFrame:
-    cur = storage.read_current(spark, table_root)
-    return cur if cur is not None else spark.createDataFrame([], struct_type(LATEST_GAMES_DDL))
+    """The newest version of every game: the greatest version among the appended changes."""
+    changes = read_changes(spark, table_root, GAME_CHANGES_DDL)
+    newest = first_per_key(changes, ["game_id"], [F.col(c).desc_nulls_last() for c in GAME_VERSION_FIELDS])
+    return _games_table_row(newest)
 
 
 # --- running ingest counts ----------------------------------------------------------------
@@ -208,26 +227,19 @@ def per_key_counts(records: DataFrame) -> DataFrame:
 
 
 def ingest_counts(records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining per-key counts; ``read_ingest_counts`` rolls them up per topic and day."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = storage.read_current(spark, table_root)
-        if current is None:
-            current = spark.createDataFrame([], struct_type(KEY_COUNTS_DDL))
-        storage.write_version(keyed_upsert(current, batch, ("topic", "dt", "msg_key"), check=False), table_root)
-
-    w = per_key_counts(records).writeStream.outputMode("update").foreachBatch(merge).option(
-        "checkpointLocation", checkpoint)
+    """Start maintaining per-key running counts as an appended change log under ``table_root``."""
+    w = (per_key_counts(records).writeStream.outputMode("update").foreachBatch(_append_changes(table_root))
+         .option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
 
 
 def read_ingest_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    cur = storage.read_current(spark, table_root)
-    if cur is None:
-        cur = spark.createDataFrame([], struct_type(KEY_COUNTS_DDL))
-    return cur.groupBy("topic", "dt").agg(F.sum("messages").cast("long").alias("messages"),
-                                          F.sum("corrupt").cast("long").alias("corrupt"),
-                                          F.count(F.lit(1)).alias("keys"))
+    """Counts per topic and arrival day: each key's latest running count, rolled up."""
+    changes = read_changes(spark, table_root, KEY_COUNTS_DDL)
+    current = first_per_key(changes, ["topic", "dt", "msg_key"], [F.col("_batch").desc()])
+    return current.groupBy("topic", "dt").agg(F.sum("messages").cast("long").alias("messages"),
+                                              F.sum("corrupt").cast("long").alias("corrupt"),
+                                              F.count(F.lit(1)).alias("keys"))
 
 
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
