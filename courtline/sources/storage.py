@@ -77,6 +77,29 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
     return r.load(path)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file (never replacing an existing one)."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a version folder this run wrote itself (a staging table after its merge)."""
     fs, p = _fs(spark, path)

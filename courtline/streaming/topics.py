@@ -25,6 +25,8 @@ store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -174,29 +176,66 @@ def _games_table_row(df: DataFrame) -> DataFrame:
                      "winner_display", "winner_score", "loser_display", "loser_score", "comment")
 
 
-def _append_changes(table_root: str):
+# Every this many batches the change log is compacted into a snapshot that reads start from.
+COMPACT_EVERY = 50
+COMPACTED = "compacted"
+COVERED_FILE = "_covered.json"
+
+
+def _append_changes(table_root: str, ddl: str, reduce, compact_every: int = COMPACT_EVERY):
     """foreachBatch body: append the batch's changed rows, tagged with the batch id, as a new version.
 
     Each batch writes only the keys whose state changed, so its cost follows the change
     volume rather than the table size. A batch replayed after a failure writes the same
-    rows again under the same batch id, which readers treat as one.
+    rows again under the same batch id, which readers treat as one. Every
+    ``compact_every`` batches the log is compacted (see ``compact_changes``).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.write_version(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table_root)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_changes(batch.sparkSession, table_root, ddl, reduce)
     return write
 
 
+def _snapshot(spark: SparkSession, table_root: str) -> tuple[str | None, set[str]]:
+    """Newest compacted snapshot of a change log and the change versions it covers."""
+    path = storage.current_version(spark, f"{table_root.rstrip('/')}/{COMPACTED}")
+    if path is None:
+        return None, set()
+    return path, set(json.loads(storage.read_text(spark, f"{path}/{COVERED_FILE}") or "[]"))
+
+
 def read_changes(spark: SparkSession, table_root: str, ddl: str) -> DataFrame:
-    """Every committed change row written under ``table_root`` (empty when none yet)."""
-    versions = storage.committed_versions(spark, table_root)
-    if not versions:
+    """The newest compacted snapshot plus every committed change version it does not cover."""
+    snapshot, covered = _snapshot(spark, table_root)
+    paths = [f"{table_root.rstrip('/')}/{v}" for v in storage.committed_versions(spark, table_root)
+             if v not in covered]
+    if snapshot:
+        paths.append(snapshot)
+    if not paths:
         return spark.createDataFrame([], struct_type(ddl + ", _batch bigint"))
-    return spark.read.parquet(*[table_root.rstrip("/") + "/" + v for v in versions])
+    return spark.read.schema(struct_type(ddl + ", _batch bigint")).parquet(*paths)
+
 
+def compact_changes(spark: SparkSession, table_root: str, ddl: str, reduce) -> str:
+    """Write the reduced change log as a snapshot version recording the change versions it covers.
 
-def latest_games(records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    Nothing is deleted: later reads simply start from the newest snapshot. A change
+    version committed while compacting is either covered or read on top; both
+    reductions are idempotent, so reading a change twice changes nothing.
+    """
+    covered = storage.committed_versions(spark, table_root)
+    reduced = reduce(read_changes(spark, table_root, ddl))
+    path = storage.write_version(reduced, f"{table_root.rstrip('/')}/{COMPACTED}")
+    storage.write_text(spark, f"{path}/{COVERED_FILE}", json.dumps(covered))
+    return path
+
+
+def latest_games(records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None,
+                 compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start keeping the newest version of every game; changes are appended under ``table_root``."""
-    w = (newest_game_versions(records).writeStream.outputMode("update").foreachBatch(_append_changes(table_root))
+    sink = _append_changes(table_root, GAME_CHANGES_DDL, newest_game_changes, compact_every)
+    w = (newest_game_versions(records).writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
 
@@ -205,11 +244,14 @@ GAME_CHANGES_DDL = "game_id string, " + ", ".join(
     f"{n} {t}" for n, t in messages.top_level_fields(TOPIC_DDL["game"]) if n in GAME_VERSION_FIELDS)
 
 
+def newest_game_changes(changes: DataFrame) -> DataFrame:
+    """The greatest version per game among change rows (the same order as the streaming max)."""
+    return first_per_key(changes, ["game_id"], [F.col(c).desc_nulls_last() for c in GAME_VERSION_FIELDS])
+
+
 def read_latest_games(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest version of every game: the greatest version among the appended changes."""
-    changes = read_changes(spark, table_root, GAME_CHANGES_DDL)
-    newest = first_per_key(changes, ["game_id"], [F.col(c).desc_nulls_last() for c in GAME_VERSION_FIELDS])
-    return _games_table_row(newest)
+    return _games_table_row(newest_game_changes(read_changes(spark, table_root, GAME_CHANGES_DDL)))
 
 
 # --- running ingest counts ----------------------------------------------------------------
@@ -226,17 +268,23 @@ def per_key_counts(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("_corrupt").cast("long").alias("corrupt")))
 
 
-def ingest_counts(records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def ingest_counts(records: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None,
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start maintaining per-key running counts as an appended change log under ``table_root``."""
-    w = (per_key_counts(records).writeStream.outputMode("update").foreachBatch(_append_changes(table_root))
+    sink = _append_changes(table_root, KEY_COUNTS_DDL, latest_key_counts, compact_every)
+    w = (per_key_counts(records).writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint))
     return _trigger(w, trigger).start()
 
 
+def latest_key_counts(changes: DataFrame) -> DataFrame:
+    """Each key's running counts from its latest batch."""
+    return first_per_key(changes, ["topic", "dt", "msg_key"], [F.col("_batch").desc()])
+
+
 def read_ingest_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """Counts per topic and arrival day: each key's latest running count, rolled up."""
-    changes = read_changes(spark, table_root, KEY_COUNTS_DDL)
-    current = first_per_key(changes, ["topic", "dt", "msg_key"], [F.col("_batch").desc()])
+    current = latest_key_counts(read_changes(spark, table_root, KEY_COUNTS_DDL))
     return current.groupBy("topic", "dt").agg(F.sum("messages").cast("long").alias("messages"),
                                               F.sum("corrupt").cast("long").alias("corrupt"),
                                               F.count(F.lit(1)).alias("keys"))

@@ -49,14 +49,15 @@ def test_raw_landing_exactly_once_across_restarts(spark):
 
 def test_latest_games_and_counts_match_batch_answers(spark):
     folder = os.path.join(data_root(), "sf0.01")
-    src, rec, batches = _split_source(spark, folder)
+    src, rec, batches = _split_source(spark, folder, parts=5)
     root = tempfile.mkdtemp(prefix="stream-")
     for i, part in enumerate(batches):
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(src, f"batch={i}"))
-        stream = topics.file_record_stream(spark, os.path.join(src, "*"))
-        topics.await_all(topics.latest_games(stream, root + "/games", root + "/ck1"))
-        stream = topics.file_record_stream(spark, os.path.join(src, "*"))
-        topics.await_all(topics.ingest_counts(stream, root + "/counts", root + "/ck2"))
+        stream = topics.file_record_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+        topics.await_all(topics.latest_games(stream, root + "/games", root + "/ck1", compact_every=2))
+        stream = topics.file_record_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+        topics.await_all(topics.ingest_counts(stream, root + "/counts", root + "/ck2", compact_every=2))
+    assert os.listdir(root + "/games/compacted") and os.listdir(root + "/counts/compacted")
     recs = rec.distinct()
     counts = topics.read_ingest_counts(spark, root + "/counts")
     want = recs.groupBy("topic", F.to_date("record_ts").alias("dt")).agg(
