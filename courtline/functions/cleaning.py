@@ -71,7 +71,7 @@ def split_pair(col) -> tuple[Column, Column]:
 
 
 def height_inches(col) -> Column:
-    """Feet-inches text to inches: '6-1' -> 73, '6-13' -> 85, "6'1" -> NULL."""
+    """Feet-inches text to inches: '6-1' -> 73, '6-13' -> 85, "6'1" -> NULL (and NULL beyond the int range)."""
     ft, inch = split_pair(col)
     return (ft.cast("long") * 12 + inch).try_cast("int")
 

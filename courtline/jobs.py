@@ -214,9 +214,14 @@ def table_by_header(spark: SparkSession, folder: str, labels=ROSTER_LABELS) -> D
     return extract.table_by_header(_structure(spark, folder), labels)
 
 
+MAX_LEAGUES = 10_000
+
+
 def league_codes(spark: SparkSession, folder: str) -> list[str]:
-    """League codes of the team directory (a fixed, small dimension)."""
-    rows = _t(spark, folder, "league_teams").select("league").distinct().limit(10_000).collect()
+    """League codes of the team directory (a small dimension, checked to stay small)."""
+    rows = _t(spark, folder, "league_teams").select("league").distinct().limit(MAX_LEAGUES + 1).collect()
+    if len(rows) > MAX_LEAGUES:
+        raise ValueError(f"the team directory names more than {MAX_LEAGUES} leagues")
     return [r[0] for r in rows if r[0] is not None]
 
 

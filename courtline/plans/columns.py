@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.cleaning import clean_float, clean_int, game_date, height_display, split_pair, url_param
+from courtline.functions.cleaning import (
+    clean_float, clean_int, game_date, height_display, height_inches, split_pair, url_param,
+)
 from courtline.plans import extract
 from courtline.plans.curate import GAME_DATE_SQL_EXPR
 
@@ -43,9 +45,7 @@ def height_columns(team_msgs: DataFrame, profile_msgs: DataFrame) -> DataFrame:
     roster = team_msgs.select(F.explode("roster.height_raw").alias("height_raw"))
     bio = profile_msgs.select(F.col("bio.height_raw").alias("height_raw"))
     h = roster.unionByName(bio).where(F.col("height_raw").isNotNull()).distinct()
-    ft, inch = split_pair("height_raw")
-    inches = (ft.cast("long") * 12 + inch).try_cast("int")
-    return h.select("height_raw", inches.alias("inches")).withColumn("display", height_display("inches"))
+    return h.select("height_raw", height_inches("height_raw").alias("inches")).withColumn("display", height_display("inches"))
 
 
 def game_date_column(game_msgs: DataFrame) -> DataFrame:
