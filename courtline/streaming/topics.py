@@ -171,7 +171,7 @@ def newest_game_versions(records: DataFrame) -> DataFrame:
 
 
 def _games_table_row(df: DataFrame) -> DataFrame:
-    """Contract columns of a newest game version (date parsed)."""
+    """The published columns of a newest game version (date parsed)."""
     return df.select("game_id", "gender", "season", "scraped_at", game_date("date_raw").alias("game_date"),
                      "winner_display", "winner_score", "loser_display", "loser_score", "comment")
 
