@@ -14,12 +14,12 @@ from courtline.operators import merge, quality
 from courtline.plans import columns, curate, extract, ingest, load, monitor, refresh, serve
 from courtline.session import ensure_utc, scratch_path
 from courtline.sources import messages, storage
-from courtline.sources.tables import table_path
+from courtline.sources.tables import read_table, table_path
 from courtline.streaming import topics
-from courtline.sources.tables import read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table of ``folder``; the session is pinned to UTC first (all jobs work in UTC)."""
     ensure_utc(spark)
     return read_table(spark, folder, name)
 
