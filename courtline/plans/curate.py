@@ -40,9 +40,20 @@ def latest_games(game_msgs: DataFrame) -> DataFrame:
     return latest_per_key(game_msgs, GAME_KEYS)
 
 
-def first_of_each(arr: Column, key: Callable[[Column], Column]) -> Column:
-    """Keep each element of ``arr`` only when no earlier element has the same key."""
-    return F.filter(arr, lambda e, i: ~F.exists(F.slice(arr, 1, i), lambda p: key(p).eqNullSafe(key(e))))
+def first_of_each(df: DataFrame, column: str, key: Callable[[Column], Column]) -> DataFrame:
+    """Replace array ``column`` by its elements whose key did not occur earlier in the list.
+
+    O(n log n) per list and no shuffle: the (key, position) pairs are sorted once (staged
+    as a column, so the sort runs once), an element is kept when its predecessor in that
+    order has a different key, and the kept elements are put back in list order.
+    """
+    by_key = f"_{column}_by_key"
+    staged = df.withColumn(by_key, F.array_sort(F.transform(
+        column, lambda e, i: F.struct(key(e).alias("k"), i.alias("i"), e.alias("e")))))
+    ordered = F.col(by_key)
+    firsts = F.filter(ordered, lambda x, j: (j == 0) | ~F.get(ordered, j - 1).getField("k").eqNullSafe(x.getField("k")))
+    restored = F.array_sort(F.transform(firsts, lambda x: F.struct(x.getField("i").alias("i"), x.getField("e").alias("e"))))
+    return staged.withColumn(column, F.transform(restored, lambda x: x.getField("e"))).drop(by_key)
 
 
 def pct_decimal(col: Column) -> Column:
@@ -80,8 +91,8 @@ def roster_entries(latest: DataFrame) -> DataFrame:
     """One row per distinct listed player of each reduced team season message (first listing wins)."""
     listed = latest.select("team_key", "gender", "season", "scraped_at",
                            F.filter("roster", lambda e: e.getField("person_key").isNotNull()).alias("_listed"))
-    firsts = first_of_each(F.col("_listed"), lambda e: e.getField("person_key"))
-    return listed.select("team_key", "gender", "season", "scraped_at", F.explode(firsts).alias("e"))
+    firsts = first_of_each(listed, "_listed", lambda e: e.getField("person_key"))
+    return firsts.select("team_key", "gender", "season", "scraped_at", F.explode("_listed").alias("e"))
 
 
 def fact_roster(team_msgs: DataFrame) -> DataFrame:
@@ -107,9 +118,9 @@ def stat_lines_of(latest_profiles_df: DataFrame, extra: tuple[str, ...] = ()) ->
     """One row per distinct (season, stat_type) line of reduced profiles, in message types."""
     valid = F.filter("season_stats", lambda e: e.getField("season").isNotNull() & e.getField("stat_type").isNotNull())
     lines = latest_profiles_df.select("person_key", "gender", *extra, valid.alias("_lines"))
-    firsts = first_of_each(F.col("_lines"),
+    firsts = first_of_each(lines, "_lines",
                            lambda e: F.struct(e.getField("season").alias("s"), e.getField("stat_type").alias("t")))
-    exploded = lines.select("person_key", "gender", *extra, F.explode(firsts).alias("e"))
+    exploded = firsts.select("person_key", "gender", *extra, F.explode("_lines").alias("e"))
     stat_cols = [F.lit(None).cast("double").alias(n) if n == "assists_pg" else F.col("e." + n).alias(n)
                  for n in STAT_NAMES]
     return exploded.select("person_key", "gender", *extra, F.col("e.season").alias("season"),
