@@ -17,8 +17,15 @@ from courtline.session import build_session
 
 
 def job_names() -> list[str]:
-    return sorted(n for n, f in vars(jobs).items() if inspect.isfunction(f) and f.__module__ == jobs.__name__
-                  and list(inspect.signature(f).parameters)[:2] == ["spark", "folder"])
+    """Functions of courtline.jobs that take (spark, folder) and return a DataFrame."""
+    out = []
+    for name, f in vars(jobs).items():
+        if not inspect.isfunction(f) or f.__module__ != jobs.__name__ or name.startswith("_"):
+            continue
+        sig = inspect.signature(f)
+        if list(sig.parameters)[:2] == ["spark", "folder"] and "DataFrame" in str(sig.return_annotation):
+            out.append(name)
+    return sorted(out)
 
 
 def parse_value(text: str):
