@@ -239,13 +239,13 @@ WITH t AS (
 r AS (SELECT t.topic, t.dt, t.scraped_at, t.k IS NOT NULL AND EXISTS (
   SELECT 1 FROM t s WHERE s.topic = t.topic AND s.k = t.k AND s.scraped_at > t.scraped_at AND s.dt < t.dt) AS sup
   FROM t)
-SELECT topic, dt, count(*) AS messages, count(*) FILTER (WHERE dt > CAST(scraped_at AS DATE)) AS late,
+SELECT topic, dt, count(*) AS messages, count(*) FILTER (WHERE dt > CAST(timezone('UTC', scraped_at) AS DATE)) AS late,
   count(*) FILTER (WHERE sup) AS superseded FROM r GROUP BY ALL
 """
 
 # Exact distinct keys: the sketch is exact for the small per-day groups of the test folders.
 INGEST_KEY_CARDINALITY_SQL = """
-SELECT topic, CAST(record_ts AS DATE) AS dt, CAST(count(DISTINCT msg_key) AS DOUBLE) AS approx_keys,
+SELECT topic, CAST(timezone('UTC', record_ts) AS DATE) AS dt, CAST(count(DISTINCT msg_key) AS DOUBLE) AS approx_keys,
   count(*) AS records FROM topic_records GROUP BY ALL
 """
 

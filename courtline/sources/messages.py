@@ -303,7 +303,7 @@ def json_object_sql(v: str) -> str:
 RAW_SCAN_SQL = (
     "WITH r AS (SELECT DISTINCT topic_partition, record_offset, record_ts, msg_value FROM topic_records "
     "WHERE topic = 'game'), o AS (SELECT *, " + json_object_sql("msg_value") + " AS obj FROM r)\n"
-    "SELECT topic_partition, record_offset, CAST(record_ts AS DATE) AS dt, "
+    "SELECT topic_partition, record_offset, CAST(timezone('UTC', record_ts) AS DATE) AS dt, "
     + ", ".join(f"CASE WHEN obj THEN {json_field_sql('msg_value', n, t)} END AS {n}"
                 for n, t in top_level_fields(TOPIC_DDL["game"]))
     + ", CASE WHEN NOT obj THEN msg_value END AS corrupt_record FROM o"

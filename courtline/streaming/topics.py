@@ -302,7 +302,7 @@ _DISTINCT_RECORDS = "(SELECT DISTINCT * FROM topic_records)"
 _OBJ = messages.json_object_sql("msg_value")
 
 RAW_LANDING_SQL = f"""
-SELECT topic, topic_partition, record_offset, CAST(record_ts AS DATE) AS dt, msg_value AS value
+SELECT topic, topic_partition, record_offset, CAST(timezone('UTC', record_ts) AS DATE) AS dt, msg_value AS value
 FROM {_DISTINCT_RECORDS} WHERE {_OBJ}
 """
 
@@ -330,7 +330,7 @@ STREAMING_LATEST_GAMES_SQL = (
 )
 
 STREAMING_INGEST_COUNTS_SQL = f"""
-SELECT topic, CAST(record_ts AS DATE) AS dt, count(*) AS messages,
+SELECT topic, CAST(timezone('UTC', record_ts) AS DATE) AS dt, count(*) AS messages,
   count(*) FILTER (WHERE NOT {_OBJ}) AS corrupt, count(DISTINCT msg_key) AS keys
 FROM {_DISTINCT_RECORDS} GROUP BY ALL
 """
