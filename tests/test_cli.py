@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from courtline import jobs
 from courtline.__main__ import job_names, main, parse_value
+from tests.compare import spark_rows
 from tests.conftest import data_root
 
 
@@ -19,6 +21,8 @@ def test_parse_value():
 
 
 def test_writes_result(spark):
+    folder = os.path.join(data_root(), "sf0.01")
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "standings")
-    main(["standings", os.path.join(data_root(), "sf0.01"), "gender=MBB", "league=MCC", "--out", out])
-    assert spark.read.parquet(out).count() == 10
+    main(["standings", folder, "gender=MBB", "league=MCC", "--out", out])
+    want = jobs.standings(spark, folder, gender="MBB", league="MCC")
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(want)
