@@ -14,6 +14,7 @@ from courtline.sources import storage
 from courtline.sources.tables import read_table
 from tests.compare import spark_rows
 from tests.conftest import data_root
+from tests.messages_builder import frame, profile
 
 
 def _inputs(spark, folder):
@@ -36,14 +37,19 @@ def test_curate_refresh_publishes_and_is_repeatable(spark):
 
 
 def test_curate_refresh_blocks_before_publishing(spark):
-    folder = os.path.join(data_root(), "sf0.1")
+    folder = os.path.join(data_root(), "odd")
+    team, profiles, games, teams, seasons, serving = _inputs(spark, folder)
+    # a made-up profile whose newest version has no name
+    nameless = frame(spark, "player_profile", [profile("made-up-player", "MBB", "2099-01-01T00:00:00+00:00",
+                                                       name=None)]).select(*profiles.columns)
     root = tempfile.mkdtemp(prefix="refresh-")
-    report = refresh.curate_refresh(spark, *_inputs(spark, folder), root, "2026-03-01 06:00:00").frame(spark)
+    report = refresh.curate_refresh(spark, team, profiles.unionByName(nameless), games, teams, seasons, serving,
+                                    root, "2026-03-01 06:00:00").frame(spark)
     blocked = [r for r in report.collect() if r.step == "publish"]
     assert blocked and blocked[0].status == "blocked" and "dim_player_name" in blocked[0].detail
     assert not os.path.exists(root + "/snapshots") and not os.path.exists(root + "/serving")
-    findings = storage.read_current(spark, root + "/audit_findings")
-    assert findings.where("rule = 'dim_player_name'").count() == 2
+    findings = storage.read_current(spark, root + "/audit_findings").where("rule = 'dim_player_name'")
+    assert [r.row_key for r in findings.collect()] == ['{"person_key":"made-up-player","gender":"MBB"}']
 
 
 def test_season_gate_fails_the_run(spark):
