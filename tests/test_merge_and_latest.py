@@ -77,3 +77,17 @@ def test_superseded_flags_with_salted_hot_group(spark):
         got = superseded_flags(df, ("k",), hot_group_rows=hot_rows, salt_buckets=4)
         flagged = sorted(r.scraped_at.minute for r in got.where("superseded").collect())
         assert flagged == list(range(30)) + [30]
+
+
+def test_key_cardinality_sketch_accuracy(spark):
+    from courtline.plans.monitor import ingest_key_cardinality
+    # made-up records: one large group (20,000 keys, each sent 3 times) and one small group (37 keys)
+    big = spark.range(60_000).select(F.lit("game").alias("topic"), F.lit(0).alias("topic_partition"),
+                                     F.col("id").alias("record_offset"), (F.col("id") % 20_000).cast("string")
+                                     .alias("msg_key"), F.lit("2026-02-01 12:00:00").cast("timestamp").alias("record_ts"))
+    small = spark.range(100).select(F.lit("team_season").alias("topic"), F.lit(0).alias("topic_partition"),
+                                    F.col("id").alias("record_offset"), (F.col("id") % 37).cast("string")
+                                    .alias("msg_key"), F.lit("2026-02-01 12:00:00").cast("timestamp").alias("record_ts"))
+    got = {r.topic: (r.approx_keys, r.records) for r in ingest_key_cardinality(big.unionByName(small)).collect()}
+    assert got["team_season"] == (37.0, 100)
+    assert abs(got["game"][0] - 20_000) / 20_000 < 0.05 and got["game"][1] == 60_000
