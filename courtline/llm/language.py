@@ -72,6 +72,7 @@ def transition_table(sample: bytes, classes: np.ndarray, width: int) -> np.ndarr
     for state, nexts in enumerate(steps):
         for byte, target in nexts.items():
             table[state, classes[byte]] = target * width
+    table[0] = first  # before the first byte, and after one that the sample lacks, a phrase starts
     return table.ravel()
 
 
@@ -106,7 +107,7 @@ def phrases(texts: list[bytes], samples: tuple[tuple[str, str], ...]) -> np.ndar
         active = np.searchsorted(-long, -np.arange(long[0]), side="left")
         for k, table in enumerate(tables):
             state = np.zeros(len(lot), np.int32)
-            ended = np.ones(len(lot), np.int64)
+            ended = np.zeros(len(lot), np.int64)
             for i, n in enumerate(active):
                 step = table[state[:n] + codes[begin[:n] + i]]
                 ended[:n] += step >> 30
@@ -126,7 +127,8 @@ def learn_languages(docs: DataFrame, passages: int = 32, passage_chars: int = 80
     first = Window.partitionBy("lang").orderBy(F.col("chars") < passage_chars, chance, "doc_id")
     chosen = known.withColumn("n", F.row_number().over(first)).where(F.col("n") <= passages).select("doc_id", "lang").distinct()
     middle = F.greatest(F.lit(1), (F.length("text") / 2 - passage_chars / 2).cast("int"))
-    rows = (docs.join(chosen, ["doc_id", "lang"], "left_semi").where("text is not null")
+    # The chosen ids are at most ``passages`` per language, so they may go to every task.
+    rows = (docs.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").where("text is not null")
             .select("lang", "doc_id", F.substring("text", middle, F.lit(passage_chars)).alias("passage"))
             .distinct().orderBy("lang", "doc_id", "passage").collect())
     samples: dict[str, list[str]] = {}

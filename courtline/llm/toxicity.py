@@ -114,7 +114,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out_
     fold = bucket_of(F.col("doc_id"), folds)
     known = labels.where("toxic in (0, 1)").where(fold != held_out_fold).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), "doc_id").limit(SAMPLE_DOCS)
-    sample = (docs.select("doc_id", "text").join(chosen, "doc_id")
+    # The chosen ids are at most SAMPLE_DOCS, so they may go to every task.
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("doc_id", "toxic", folded(F.col("text")).alias("words")).dropDuplicates(["words", "toxic"]))
     part = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("part")), F.lit(4))
     lexicon = learn_lexicon(sample.where(part != 0), exceptions)
