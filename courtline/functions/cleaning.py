@@ -19,7 +19,7 @@ _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Whole-text 'a-b' pair of unsigned integers, spaces allowed around the dash.
-PAIR_PATTERN = r"^\s*([0-9]+)\s*-\s*([0-9]+)\s*$"
+PAIR_PATTERN = r"(?U)^\s*([0-9]+)\s*-\s*([0-9]+)\s*$"
 
 # English month abbreviations accepted by the game date reader.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -55,7 +55,8 @@ def clean_float(col) -> Column:
     Commas are not removed, so '1,234.5' -> NULL; '', '-', 'nan' and 'inf' -> NULL.
     """
     s = F.regexp_replace(unicode_trim(col), "%", "")
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    number = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def split_pair(col) -> tuple[Column, Column]:
@@ -116,7 +117,9 @@ def url_param(url, name: str, fallback: str | None = None) -> Column:
         values = F.transform(
             F.filter(pairs, lambda p: p.startswith(param + "=")),
             lambda p: F.substring(p, len(param) + 2, 1 << 30))
-        decoded = F.transform(values, lambda v: F.coalesce(F.try_url_decode(v), v))
+        # Escapes that are no UTF-8 decode to a replacement character; that counts as failed.
+        decoded = F.transform(values, lambda v: F.coalesce(
+            F.when(~F.try_url_decode(v).contains("\ufffd") | F.upper(v).contains("%EF%BF%BD"), F.try_url_decode(v)), v))
         return F.get(F.filter(decoded, lambda v: F.length(unicode_trim(v)) > 0), 0)
 
     out = first_value(name)

@@ -23,6 +23,9 @@ import pyarrow as pa
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text.
 NON_TEXT_TAGS = frozenset(("script", "style"))
+# Elements that their end tag closes from any depth, and those it closes within one table.
+OUTER_TAGS = frozenset(("table", "body", "html"))
+TABLE_PARTS = frozenset(("td", "th", "tr", "thead", "tbody", "tfoot", "caption"))
 # Start tags that close an open paragraph.
 CLOSES_P = frozenset("p div table h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote form hr section article "
                      "header footer nav aside address fieldset".split())
@@ -85,17 +88,23 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
-        i = self._find_open((tag,))
+        # A stray end tag closes nothing outside its own cell or table.
+        stop = () if tag in OUTER_TAGS else ("table",) if tag in TABLE_PARTS else ("td", "th", "table")
+        i = self._find_open((tag,), stop=stop)
         if i > 0:
             self._close_through(i)
 
     def handle_data(self, data):
         if self.stack[-1].tag in NON_TEXT_TAGS:
             return
-        self.stack[-1].children.append(data)
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):  # the parser hands over "5<6" in three parts
+            siblings[-1] += data
+        else:
+            siblings.append(data)
 
     def handle_comment(self, data):
-        return
+        self.stack[-1].children.append(_Node("#comment", {}))  # separates the texts around it
 
 
 def _strings(node: _Node, out: list[str]) -> list[str]:

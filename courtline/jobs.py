@@ -7,7 +7,7 @@ in ``courtline.plans`` and ``courtline.streaming``. Nothing is collected to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import merge, quality
@@ -243,15 +243,9 @@ def table_by_header(spark: SparkSession, folder: str, labels=ROSTER_LABELS) -> D
     return extract.table_by_header(_structure(spark, folder), labels)
 
 
-MAX_LEAGUES = 10_000
-
-
-def league_codes(spark: SparkSession, folder: str) -> list[str]:
-    """League codes of the team directory (a small dimension, checked to stay small)."""
-    rows = _t(spark, folder, "league_teams").select("league").distinct().limit(MAX_LEAGUES + 1).collect()
-    if len(rows) > MAX_LEAGUES:
-        raise ValueError(f"the team directory names more than {MAX_LEAGUES} leagues")
-    return [r[0] for r in rows if r[0] is not None]
+def league_codes(spark: SparkSession, folder: str) -> Column:
+    """League codes of the team directory, looked up when the job runs."""
+    return extract.league_codes(_t(spark, folder, "league_teams"))
 
 
 def team_header(spark: SparkSession, folder: str) -> DataFrame:

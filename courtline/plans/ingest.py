@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtline.operators.latest import first_per_key
 from courtline.plans import extract, serve
 from courtline.schemas import GENDERS, STAT_TYPES, TOPIC_DDL, struct_type
-from courtline.sources import messages
+from courtline.sources import messages, storage
 
 
 def page_targets(league_teams: DataFrame, base: str, season: str, league: str) -> DataFrame:
@@ -129,8 +129,7 @@ def page_ingest(pages: DataFrame, league_codes, quarantine_root: str | None = No
     """Stored pages to keyed topic records; empty and failing pages set apart with their reason."""
     tagged = extract.with_page_status(pages)
     if quarantine_root:
-        (tagged.where(F.col("status") != "parsed").drop("html")
-         .write.mode("append").partitionBy("status").parquet(quarantine_root))
+        storage.write_version(tagged.where(F.col("status") != "parsed"), quarantine_root, partition_by=("status",))
     good = tagged.where(F.col("status") == "parsed").drop("status", "error")
     cols = ["page_id", "kind", "source_url", "gender", "season", "entity_key", "scraped_at", "html"]
 

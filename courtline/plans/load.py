@@ -3,8 +3,7 @@
 Serving tables are versioned table folders (``sources.storage``): every load writes a
 new version that becomes live when its commit marker is written, so a load is all or
 nothing, a failed load leaves the previous version live, and a load may read the live
-version of the table it replaces. ``sources.serving_db`` has the same operations against a JDBC
-database for deployments whose serving tables live there.
+version of the table it replaces.
 """
 
 from __future__ import annotations
@@ -45,27 +44,30 @@ def stage_team_seasons(fact: DataFrame, staging_root: str, run_ts: str) -> DataF
 TEAM_SEASON_KEYS = ("team_key", "gender", "season")
 
 
-def merge_team_seasons(target: DataFrame, source: DataFrame, run_ts: str) -> DataFrame:
-    """Target after merging curated team seasons on their key; scraped_at keeps the first-load time."""
-    return keyed_upsert(target, source, TEAM_SEASON_KEYS,
-                        insert_defaults={"scraped_at": F.lit(run_ts).cast("timestamp")}, check=False)
+def serving_upsert(spark: SparkSession, target: DataFrame | None, source: DataFrame, serving_root: str,
+                   run_ts: str, keys: tuple[str, ...] = TEAM_SEASON_KEYS) -> DataFrame:
+    """Merge ``source`` into a serving table on its keys in one step, never deleting rows.
 
-
-def serving_upsert(spark: SparkSession, target: DataFrame, source: DataFrame, serving_root: str,
-                   run_ts: str) -> DataFrame:
-    """Merge ``source`` into the serving team seasons in one step, never deleting rows.
-
-    Duplicate source keys fail the load before anything is written. The source is first
-    written to a staging version; the merged table becomes live when its version
-    commits, and this run's staging version is removed after that. Rerunning with the
-    same source gives the same table.
+    The rows are merged into the live version under ``serving_root``; ``target`` is what
+    serving held before its first load there (None: nothing). Duplicate source keys fail
+    the load before anything is written. The source is first written to a staging
+    version, which is removed again whether or not the load succeeds; the merged table
+    becomes live when its version commits. Rerunning with the same source gives the same
+    table, scraped_at included.
     """
-    check_unique(source, TEAM_SEASON_KEYS)
+    check_unique(source, keys)
     staged_path = storage.write_version(source, serving_root.rstrip("/") + "_stage")
-    merged = merge_team_seasons(target, spark.read.parquet(staged_path), run_ts)
-    live = storage.write_version(merged, serving_root)
-    storage.remove_own(spark, staged_path)
-    return spark.read.parquet(live)
+    try:
+        staged = spark.read.parquet(staged_path)
+        live = storage.read_current(spark, serving_root)
+        if live is None:
+            first = staged.withColumn("scraped_at", F.lit(run_ts).cast("timestamp")).limit(0)
+            live = first if target is None else target
+        merged = keyed_upsert(live, staged, keys, insert_defaults={"scraped_at": F.lit(run_ts).cast("timestamp")},
+                              check=False)
+        return spark.read.parquet(storage.write_version(merged, serving_root))
+    finally:
+        storage.remove_own(spark, staged_path)
 
 
 def serving_scan(spark: SparkSession, serving: DataFrame, gender: str, season: str) -> DataFrame:
@@ -96,7 +98,7 @@ def seasons_seen(*message_tables: DataFrame) -> DataFrame:
     for t in message_tables:
         part = t.select("season")
         s = part if s is None else s.unionByName(part)
-    s = s.where(F.col("season").rlike(r"^[0-9]{4}-[0-9]{2}$")).distinct()
+    s = s.where(F.col("season").rlike(r"^[0-9]{4}-[0-9]{2}\z")).distinct()
     start = F.substring("season", 1, 4).cast("int")
     return s.select("season", start.alias("start_year"), (start + 1).alias("end_year"))
 

@@ -35,7 +35,7 @@ def ingest_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for topic in TOPICS:
         df = tables[topic]
-        roster = (F.sum(F.size("roster")).cast("long") if topic == "team_season"
+        roster = (F.coalesce(F.sum(F.size("roster")), F.lit(0)).cast("long") if topic == "team_season"
                   else F.lit(None).cast("long"))
         keys = F.count_distinct(F.when(_key_present(topic), _key_struct(topic)))
         parts.append(df.agg(F.count(F.lit(1)).alias("messages"), keys.alias("keys"), roster.alias("roster_entries"))
@@ -46,33 +46,23 @@ def ingest_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# A (key, landing day) group with at least HOT_GROUP_ROWS rows is hot; its rows are spread
-# over SALT_BUCKETS tasks when they meet the per-day table.
-HOT_GROUP_ROWS = 1_000_000
-SALT_BUCKETS = 32
+# Tasks over which the rows of one key and landing day are spread when they meet the per-day table.
+SALT_BUCKETS = 8
 
 
-def superseded_flags(df: DataFrame, keys: tuple[str, ...], hot_group_rows: int = HOT_GROUP_ROWS,
-                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def superseded_flags(df: DataFrame, keys: tuple[str, ...], salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Add ``superseded``: another row of the key has a newer scrape that landed on an earlier day.
 
     Rows meet a per-(key, day) table of the newest scrape landed before that day. A
-    live-polled game can put a large share of all rows into one (key, day) group, so
-    hot groups are salted: their rows get one of ``salt_buckets`` buckets from their own
-    content and only their per-day rows are replicated per bucket. The hot groups are
-    known from the per-day counts; there are at most total rows / ``hot_group_rows`` of
-    them, which bounds the broadcast that tags rows as hot.
+    live-polled game can put a large share of all rows into one (key, day) group, so every
+    row gets one of ``salt_buckets`` buckets from its own content, and the small per-day
+    table is repeated per bucket.
     """
-    per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"), F.count(F.lit(1)).alias("_n"))
+    per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"))
     w = Window.partitionBy(*keys).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_day.select(*keys, "dt", "_n", F.max("_day_newest").over(w).alias("_newest_before"))
-    hot = per_day.where(F.col("_n") >= hot_group_rows).select(*keys, "dt", F.lit(True).alias("_hot"))
-    buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    prior = prior.withColumn("_salt", F.explode(F.when(F.col("_n") >= hot_group_rows, buckets)
-                                                .otherwise(F.array(F.lit(0))))).drop("_n")
-    tagged = df.join(F.broadcast(hot), [*keys, "dt"], "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))).otherwise(F.lit(0))
-    salted = tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+    prior = per_day.select(*keys, "dt", F.max("_day_newest").over(w).alias("_newest_before"),
+                           F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)).cast("int"))
     joined = salted.join(prior, [*keys, "dt", "_salt"], "left").drop("_salt")
     return joined.withColumn("superseded", F.coalesce(F.col("_newest_before") > F.col("scraped_at"), F.lit(False)))
 
@@ -110,7 +100,7 @@ def ingest_key_cardinality(records: DataFrame, lg_k: int = 14, exact_below: int
         F.hll_sketch_estimate(F.hll_sketch_agg("msg_key", lg_k)).alias("_est"),
         F.count(F.lit(1)).alias("records"))
     small = est.where(F.col("_est") < exact_below).select("topic", "dt")
-    exact = (r.join(F.broadcast(small), ["topic", "dt"], "left_semi")
+    exact = (r.join(small, ["topic", "dt"], "left_semi")
              .select("topic", "dt", "msg_key").distinct()
              .groupBy("topic", "dt").agg(F.count(F.lit(1)).alias("_exact")))
     out = est.join(exact, ["topic", "dt"], "left")

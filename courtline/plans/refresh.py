@@ -34,7 +34,14 @@ class Report:
         return spark.createDataFrame(self.rows, REPORT_DDL)
 
 
-CURATED = ("fact_team_season", "fact_roster", "dim_player", "fact_player_season_stats", "fact_game")
+# Curated tables with their serving table and its key, in loading order.
+CURATED = {
+    "fact_team_season": ("team_seasons", ("team_key", "gender", "season")),
+    "fact_roster": ("rosters", ("person_key", "gender", "team_key", "season")),
+    "dim_player": ("players", ("person_key", "gender")),
+    "fact_player_season_stats": ("player_season_stats", ("person_key", "gender", "season", "stat_type")),
+    "fact_game": ("games", ("game_id",)),
+}
 
 
 def curated_tables(team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: DataFrame) -> dict[str, DataFrame]:
@@ -51,7 +58,11 @@ def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: Data
                    league_teams: DataFrame, season_calendar: DataFrame, serving_team_seasons: DataFrame,
                    out_root: str, run_ts: str, blocking_rules=monitor.AUDIT_RULES,
                    report: Report | None = None) -> Report:
-    """Rebuild, audit, then publish snapshots and merge team seasons into serving."""
+    """Rebuild and audit the curated tables, then publish their snapshots and merge all into serving.
+
+    A failed rule raises ``QualityGateError`` before anything is published; the offending
+    rows stay under ``audit_findings``.
+    """
     report = report or Report()
     offenders = monitor.audit_offenders(team_msgs, profile_msgs, game_msgs, league_teams, season_calendar)
     findings_root = out_root.rstrip("/") + "/audit_findings"
@@ -63,18 +74,19 @@ def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: Data
         report.add("audit", r["rule"], r["violations"], "passed" if r["passed"] else "failed",
                    None if r["passed"] else f"offending rows under {findings_root}")
     if blocking:
-        report.add("publish", "all", None, "blocked", ", ".join(r["rule"] for r in blocking))
-        return report
+        failed = ", ".join(f"{r['rule']} ({r['violations']})" for r in blocking)
+        raise QualityGateError(f"nothing was published, failed rules: {failed}; offending rows under {findings_root}")
     tables = curated_tables(team_msgs, profile_msgs, game_msgs)
     for name in CURATED:
         part = ("season", "gender") if name != "dim_player" else ()
         path = storage.write_version(tables[name], out_root.rstrip("/") + "/snapshots/" + name, partition_by=part)
         report.add("snapshot", name, spark.read.parquet(path).count(), "written", path)
-    serving_root = out_root.rstrip("/") + "/serving/team_seasons"
-    source = storage.read_current(spark, out_root.rstrip("/") + "/snapshots/fact_team_season")
-    merged = load.serving_upsert(spark, serving_team_seasons, source.select(*tables["fact_team_season"].columns),
-                                 serving_root, run_ts)
-    report.add("serving_upsert", "team_seasons", merged.count(), "merged", serving_root)
+    for name, (target, keys) in CURATED.items():
+        serving_root = out_root.rstrip("/") + "/serving/" + target
+        source = storage.read_current(spark, out_root.rstrip("/") + "/snapshots/" + name)
+        loaded = serving_team_seasons if name == "fact_team_season" else None
+        merged = load.serving_upsert(spark, loaded, source.select(*tables[name].columns), serving_root, run_ts, keys)
+        report.add("serving_upsert", target, merged.count(), "merged", serving_root)
     return report
 
 

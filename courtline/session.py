@@ -49,20 +49,25 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Jobs render and compare timestamps as UTC instants."""
+    """Jobs render and compare timestamps as UTC instants, and read JSON objects that repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it. Only when the
-    session has none (a local run or a test) is a fresh scratch folder created and
-    registered.
+    session has none and runs on this machine alone (a local run or a test) is a fresh
+    scratch folder created and registered; on a cluster each executor would write to its
+    own disk, so a missing setting is an error there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="courtline-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

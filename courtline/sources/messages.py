@@ -18,10 +18,10 @@ from pyspark.sql.types import (
 from courtline.schemas import GENDERS, TOPIC_DDL, TOPIC_KEYS, struct_type
 
 # ISO-8601 timestamp with a zone offset (or Z), as producers stamp scraped_at.
-ISO_OFFSET_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_OFFSET_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Season text such as 2025-26.
-SEASON_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+SEASON_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 
 _INT_JSON = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -102,7 +102,28 @@ def publish(records: DataFrame, bootstrap_servers: str | None = None, path: str
 
 def is_json_object(value: Column) -> Column:
     """True when the text is exactly one JSON object."""
-    return F.coalesce(value.rlike(r"^\s*\{") & F.call_function("try_parse_json", value).isNotNull(), F.lit(False))
+    return json_object(value).isNotNull()
+
+
+# Put after the value to see where it ends.
+_END = "end of value"
+
+
+def json_object(value: Column) -> Column:
+    """The value as a VARIANT when it is exactly one JSON object, else NULL.
+
+    The JSON parser ignores what follows the first value. So the text is parsed as the
+    first of two array elements: anything after the object breaks the array or moves the
+    second element.
+    """
+    def first_of_two(pair: Column) -> Column:
+        second = F.call_function("try_variant_get", pair, F.lit("$[1]"), F.lit("string"))
+        third = F.call_function("try_variant_get", pair, F.lit("$[2]"), F.lit("string"))
+        return F.when((second == _END) & third.isNull(),
+                      F.call_function("try_variant_get", pair, F.lit("$[0]"), F.lit("variant")))
+
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return F.when(value.rlike(r"^\s*\{"), F.get(F.transform(F.array(pair), first_of_two), 0))
 
 
 def _field_variant(v: Column, name: str) -> Column:
@@ -141,8 +162,7 @@ def with_parsed(df: DataFrame, value: str) -> DataFrame:
     Later field reads refer to this column, so each value is parsed once per row
     however many fields are read from it.
     """
-    v = F.col(value)
-    return df.withColumn(PARSED, F.when(v.rlike(r"^\s*\{"), F.call_function("try_parse_json", v)))
+    return df.withColumn(PARSED, json_object(F.col(value)))
 
 
 def decode_parsed(ddl: str, parsed: str = PARSED) -> list[Column]:
@@ -153,8 +173,7 @@ def decode_parsed(ddl: str, parsed: str = PARSED) -> list[Column]:
 
 def decode_columns(value: Column, ddl: str) -> list[Column]:
     """Typed top-level fields of a JSON object value; all NULL when it is not one object."""
-    ok = is_json_object(value)
-    v = F.when(ok, F.call_function("try_parse_json", value))
+    v = json_object(value)
     return [_typed_field(v, f.name, f.dataType).alias(f.name) for f in struct_type(ddl).fields]
 
 
@@ -163,6 +182,25 @@ def decode_frame(df: DataFrame, value: str, ddl: str, keep: tuple = ()) -> DataF
     return with_parsed(df, value).select(*keep, *decode_parsed(ddl))
 
 
+def _wrong_inside(v: Column, dtype) -> Column:
+    """Whether a non-null JSON value, or any value within it, has another JSON type than ``dtype``."""
+    kind = _json_type(v)
+    if isinstance(dtype, StructType):
+        inside = F.lit(False)
+        for f in dtype.fields:
+            inside = inside | F.coalesce(_wrong_inside(_field_variant(v, f.name), f.dataType), F.lit(False))
+        return ~kind.startswith("OBJECT") | inside
+    if isinstance(dtype, ArrayType):
+        items = F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>"))
+        return ~kind.startswith("ARRAY") | F.coalesce(
+            F.exists(items, lambda e: F.coalesce(_wrong_inside(e, dtype.elementType), F.lit(False))), F.lit(False))
+    if isinstance(dtype, DoubleType):
+        right = kind.isin(*_INT_JSON, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    else:
+        right = kind.isin(*_INT_JSON) if isinstance(dtype, (IntegerType, LongType)) else kind == "STRING"
+    return ~right & (kind != "VOID")
+
+
 def wrong_type_fields(v: Column, ddl: str) -> Column:
     """Names of fields of parsed value ``v`` present with a non-null value of the wrong JSON type."""
     checks = []
@@ -172,7 +210,10 @@ def wrong_type_fields(v: Column, ddl: str) -> Column:
         typed = _typed_field(v, f.name, f.dataType)
         if isinstance(f.dataType, TimestampType):
             typed = F.when(_json_type(fv) == "STRING", F.lit(True))
-        checks.append(F.when(present & typed.isNull(), F.lit(f.name)))
+        wrong = typed.isNull()
+        if isinstance(f.dataType, (StructType, ArrayType)):
+            wrong = _wrong_inside(fv, f.dataType)
+        checks.append(F.when(present & wrong, F.lit(f.name)))
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
@@ -242,10 +283,6 @@ def validate(records: DataFrame) -> DataFrame:
     return out.withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
 
 
-def key_columns(topic: str) -> tuple[str, ...]:
-    return TOPIC_KEYS[topic]
-
-
 # --- DuckDB statements of what the decoding jobs return ---------------------------------------
 
 def top_level_fields(ddl: str) -> list[tuple[str, str]]:

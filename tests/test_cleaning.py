@@ -70,3 +70,10 @@ def test_cleaners_never_raise(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     a, b = split_pair("v")
     df.select(clean_int("v"), clean_float("v"), a, b, game_date("v"), url_param("v", "Team")).collect()
+
+
+def test_infinite_numbers_broken_escapes_and_no_break_spaces(spark):
+    from courtline.functions.cleaning import clean_float, split_pair, url_param
+    row = spark.range(1).select(clean_float(F.lit("1e400")), url_param(F.lit("/p?Team=caf%E9"), "Team"), url_param(F.lit("/p?Team=caf%C3%A9"), "Team"),
+                                split_pair(F.lit("6\u00a0- 1"))[0]).first()
+    assert tuple(row) == (None, "caf%E9", "caf\u00e9", 6)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from courtline.functions.html import read_page
 from courtline.plans import extract
 
@@ -84,7 +86,7 @@ def test_unclosed_bold_closes_at_next_paragraph():
 
 def test_team_extraction(spark):
     s = structure(spark, [(1, "team_season", TEAM_PAGE), (2, "team_season", "")])
-    head = {r["page_id"]: r for r in extract.team_header(s, ["MCC", "LSA"]).collect()}
+    head = {r["page_id"]: r for r in extract.team_header(s, F.lit("MCC|LSA")).collect()}
     assert head[1]["head_coach"] == "Ann Smith" and head[1]["league"] == "MCC" and head[1]["division"] == "East"
     assert head[2]["head_coach"] is None and head[2]["league"] is None
     rec = {r["page_id"]: r for r in extract.team_record(s).collect()}
@@ -135,3 +137,22 @@ def test_no_python_outside_the_page_pass(spark):
     s = structure(spark, [(1, "team_season", TEAM_PAGE)])
     plan = extract.team_schedule(s)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_text_with_a_less_than_sign_stays_whole():
+    assert read_page("<table><tr><td>5<6</td></tr></table>")["tables"][0][0]["cells"] == ["5<6"]
+    assert read_page("<p>a<!-- x -->b</p>")["text"] == "a b"
+
+
+def test_stray_end_tags_stay_within_their_cell_or_table():
+    page = "<b>x<table><tr><td>1</b></td><td>2</td></tr><tr><td><table><tr><td>in</td></td></tr></table></td><td>3</td></tr></table>"
+    outer = read_page(page)["tables"][0]
+    assert [r["cells"] for r in outer] == [["1", "2"], ["in", "3"], ["in"]]
+
+
+def test_league_codes_that_begin_alike_and_a_coach_over_two_lines(spark):
+    texts = [(1, "Head Coach: Ann\nSmith, Other staff League: MCC-A East"), (2, "League: XYZ League: MCC West"), (3, "Head Coach: Bo League: MCCX")]
+    pages = spark.createDataFrame(texts, "page_id int, text string")
+    codes = extract.league_codes(spark.createDataFrame([("MCC",), ("MCC-A",), (None,)], "league string"))
+    assert [tuple(r) for r in extract.team_header(pages, codes).orderBy("page_id").collect()] == [
+        (1, "Ann\nSmith", "MCC-A", "East"), (2, None, "MCC", "West"), (3, "Bo", None, None)]

@@ -56,3 +56,20 @@ def test_validation_rules_in_order(spark):
                                "topic string, topic_partition int, record_offset bigint, msg_key string, msg_value string")
     got = {r.record_offset: r.reason for r in messages.validate(df).collect()}
     assert [got[i] for i in range(len(vals))] == [x[2] for x in vals]
+
+
+def test_only_a_single_json_object_is_accepted(spark):
+    whole = ['{"a":1}', ' {"a":1} ', '{"a":1,"a":2}', "{}"]
+    broken = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"end of value"', "[1]", "", None, '{"a":', "7"]
+    from courtline.session import ensure_utc
+    ensure_utc(spark)
+    rows = spark.createDataFrame([(v,) for v in whole + broken], "v string").select(messages.is_json_object(F.col("v"))).collect()
+    assert [r[0] for r in rows] == [True] * len(whole) + [False] * len(broken)
+
+
+def test_wrong_types_inside_nested_fields_are_found(spark):
+    ddl = "record struct<wins int, pct double>, roster array<struct<name string, height int>>"
+    values = ['{"record":{"wins":5,"pct":1},"roster":[{"name":"a","height":null}]}', '{"record":{"wins":"5"}}', '{"roster":[{"height":"tall"}]}', '{"record":null,"roster":[]}', '{"roster":{}}']
+    parsed = messages.with_parsed(spark.createDataFrame([(v,) for v in values], "v string"), "v")
+    rows = parsed.select(messages.wrong_type_fields(F.col(messages.PARSED), ddl)).collect()
+    assert [r[0] for r in rows] == [[], ["record"], ["roster"], [], ["roster"]]

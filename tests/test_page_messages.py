@@ -6,6 +6,8 @@ import datetime
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from courtline.plans import extract, ingest
 from courtline.schemas import TOPIC_DDL
 from courtline.sources import messages
@@ -30,7 +32,7 @@ def test_team_and_player_docs(spark):
     p = pages(spark, [(1, "team_season", "u1", "MBB", "2025-26", "Northfield", TEAM_PAGE, TS),
                       (2, "player_profile", "u2", "MBB", None, "ann-a1", PLAYER_PAGE, TS)])
     s = extract.read_structure(p)
-    team = ingest.team_season_docs(s.where("kind = 'team_season'"), ["MCC"]).first()
+    team = ingest.team_season_docs(s.where("kind = 'team_season'"), F.lit("MCC")).first()
     assert (team.team_key, team.league, team.division, team.head_coach) == ("Northfield", "MCC", "East", "Ann Smith")
     assert [e.person_key for e in team.roster] == ["ann-a1", None]
     assert [e.section for e in team.schedule] == ["regular", "non_conference", "playoff"]
@@ -45,7 +47,7 @@ def test_team_and_player_docs(spark):
 
 def test_docs_round_trip_through_json(spark):
     p = pages(spark, [(1, "team_season", "u1", "MBB", "2025-26", "Northfield", TEAM_PAGE, TS)])
-    docs = ingest.team_season_docs(extract.read_structure(p), ["MCC"])
+    docs = ingest.team_season_docs(extract.read_structure(p), F.lit("MCC"))
     back = messages.decode_frame(messages.envelope(docs, "team_season"), "value", TOPIC_DDL["team_season"])
     assert spark_rows(back) == spark_rows(docs)
 
@@ -58,7 +60,7 @@ def test_standings_from_newest_pages(spark):
         (2, "team_season", "u", "MBB", "2025-26", "Northfield", RECORD_ONLY.format(w=7, l=1, pct=".875"),
          TS + datetime.timedelta(days=1)),
         (3, "team_season", "u", "MBB", "2025-26", "Northfield", "", TS + datetime.timedelta(days=2))])
-    rows = ingest.standings_from_pages(p, dims, ["MCC"], "MBB", "2025-26", "MCC").collect()
+    rows = ingest.standings_from_pages(p, dims, F.lit("MCC"), "MBB", "2025-26", "MCC").collect()
     assert [(r.ordinal, r.conf_wins, float(r.conf_pct), r.division) for r in rows] == [(1, 7, 0.875, "West")]
 
 
@@ -70,7 +72,7 @@ def test_page_ingest_sets_bad_pages_apart(spark):
                        "<td>opponent</tr><tr><td>TBA<td>Gym<td><a href='b.php?Gameid=7'>b</a><td>A<td>1<td>B<td>0"
                        "</table>", TS)])
     root = tempfile.mkdtemp(prefix="quarantine-")
-    recs = ingest.page_ingest(p, ["MCC"], quarantine_root=os.path.join(root, "q"))
+    recs = ingest.page_ingest(p, F.lit("MCC"), quarantine_root=os.path.join(root, "q"))
     assert sorted((r.topic, r.msg_key) for r in recs.collect()) == [("game", "7"), ("team_season", "MBB:Northfield:2025-26")]
     q = spark.read.parquet(os.path.join(root, "q"))
     assert sorted((r.page_id, r.status, r.error) for r in q.collect()) == [(2, "failed", "season"), (3, "empty", None)]

@@ -31,8 +31,10 @@ def test_curate_refresh_publishes_and_is_repeatable(spark):
     assert statuses[("snapshot", "fact_game")] == "written" and statuses[("serving_upsert", "team_seasons")] == "merged"
     serving = storage.read_current(spark, root + "/serving/team_seasons")
     assert spark_rows(serving) == spark_rows(jobs.serving_upsert(spark, folder))
-    again = refresh.curate_refresh(spark, *_inputs(spark, folder)[:5], serving, root, "2026-03-02 06:00:00")
-    assert spark_rows(storage.read_current(spark, root + "/serving/team_seasons")) == spark_rows(serving)
+    before = {t: spark_rows(storage.read_current(spark, f"{root}/serving/{t}")) for t, _ in refresh.CURATED.values()}
+    assert all(before.values())
+    again = refresh.curate_refresh(spark, *_inputs(spark, folder), root, "2026-03-02 06:00:00")
+    assert {t: spark_rows(storage.read_current(spark, f"{root}/serving/{t}")) for t in before} == before
     assert again.rows
 
 
@@ -43,10 +45,9 @@ def test_curate_refresh_blocks_before_publishing(spark):
     nameless = frame(spark, "player_profile", [profile("made-up-player", "MBB", "2099-01-01T00:00:00+00:00",
                                                        name=None)]).select(*profiles.columns)
     root = tempfile.mkdtemp(prefix="refresh-")
-    report = refresh.curate_refresh(spark, team, profiles.unionByName(nameless), games, teams, seasons, serving,
-                                    root, "2026-03-01 06:00:00").frame(spark)
-    blocked = [r for r in report.collect() if r.step == "publish"]
-    assert blocked and blocked[0].status == "blocked" and "dim_player_name" in blocked[0].detail
+    with pytest.raises(QualityGateError, match="dim_player_name"):
+        refresh.curate_refresh(spark, team, profiles.unionByName(nameless), games, teams, seasons, serving,
+                               root, "2026-03-01 06:00:00")
     assert not os.path.exists(root + "/snapshots") and not os.path.exists(root + "/serving")
     findings = storage.read_current(spark, root + "/audit_findings").where("rule = 'dim_player_name'")
     assert [r.row_key for r in findings.collect()] == ['{"person_key":"made-up-player","gender":"MBB"}']
