@@ -60,8 +60,8 @@ def superseded_flags(df: DataFrame, keys: tuple[str, ...], salt_buckets: int = S
     """
     per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"))
     w = Window.partitionBy(*keys).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_day.select(*keys, "dt", F.max("_day_newest").over(w).alias("_newest_before"),
-                           F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
+    prior = (per_day.select(*keys, "dt", F.max("_day_newest").over(w).alias("_newest_before"))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)).cast("int"))
     joined = salted.join(prior, [*keys, "dt", "_salt"], "left").drop("_salt")
     return joined.withColumn("superseded", F.coalesce(F.col("_newest_before") > F.col("scraped_at"), F.lit(False)))

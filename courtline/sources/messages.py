@@ -300,7 +300,7 @@ def top_level_fields(ddl: str) -> list[tuple[str, str]]:
     return out
 
 
-_DUCK_ISO = ISO_OFFSET_PATTERN[1:-1]
+_DUCK_ISO = ISO_OFFSET_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def json_field_sql(v: str, name: str, typ: str) -> str:

@@ -73,8 +73,8 @@ def test_superseded_flags_with_salted_hot_group(spark):
     rows = [("hot", datetime.datetime(2026, 1, 1, 0, i), d2) for i in range(40)]
     rows += [("hot", datetime.datetime(2026, 1, 1, 0, 30, 30), d1), ("cold", datetime.datetime(2026, 1, 5), d1)]
     df = spark.createDataFrame(rows, "k string, scraped_at timestamp, dt date")
-    for hot_rows in (10, 10**9):
-        got = superseded_flags(df, ("k",), hot_group_rows=hot_rows, salt_buckets=4)
+    for buckets in (1, 4):
+        got = superseded_flags(df, ("k",), salt_buckets=buckets)
         flagged = sorted(r.scraped_at.minute for r in got.where("superseded").collect())
         assert flagged == list(range(30)) + [30]
 
