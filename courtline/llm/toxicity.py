@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.shared import bucket_of
+from courtline.llm.shared import bucket_of, store
 
 # Digits and signs written for letters, then Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = "013457@$" + "аеорсухіјѕ" + "αερικντοχ"
@@ -115,8 +115,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out_
     known = labels.where("toxic in (0, 1)").where(fold != held_out_fold).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), "doc_id").limit(SAMPLE_DOCS)
     # The chosen ids are at most SAMPLE_DOCS, so they may go to every task.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "toxic", folded(F.col("text")).alias("words")).dropDuplicates(["words", "toxic"]))
+    sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .select("doc_id", "toxic", folded(F.col("text")).alias("words")).dropDuplicates(["words", "toxic"]), "sample")
     part = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("part")), F.lit(4))
     lexicon = learn_lexicon(sample.where(part != 0), exceptions)
     rows = sample.where(part == 0).select(evidence(F.col("words"), lexicon).alias("value"), "toxic").orderBy("value", "toxic").collect()
