@@ -557,10 +557,11 @@ def raw_landing(spark: SparkSession, folder: str, root: str | None = None) -> Da
 
 
 def topic_subscribe(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Drain the topic stream into decoded envelopes and read them back."""
+    """Drain the topic stream into typed rows per topic and decoded envelopes; the envelopes read back."""
     root = root or scratch_path(spark, "topic-subscribe")
     stream = topics.file_record_stream(spark, _records_source(folder))
-    topics.await_all(topics.subscribe(stream, root + "/out", root + "/checkpoint"))
+    topics.await_all([*topics.land_typed(stream, root + "/typed", root + "/typed_checkpoints"),
+                      topics.subscribe(stream, root + "/out", root + "/checkpoint")])
     return topics.read_subscribed(spark, root + "/out")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, MapType, StringType, StructType, TimestampType,
 )
 
-from courtline.schemas import GENDERS, TOPIC_DDL, TOPIC_KEYS, struct_type
+from courtline.schemas import GENDERS, TOPIC_DDL, struct_type
 
 # ISO-8601 timestamp with a zone offset (or Z), as producers stamp scraped_at.
 ISO_OFFSET_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
@@ -232,13 +232,6 @@ def raw_scan(records: DataFrame, topic: str = "game") -> DataFrame:
                          F.when(F.col(PARSED).isNull(), F.col("msg_value")).alias("corrupt_record"))
 
 
-def decode_topic(records: DataFrame, topic: str) -> DataFrame:
-    """Full typed messages of one topic, with dt (arrival day), for landing and curation."""
-    r = records.where(F.col("topic") == F.lit(topic)).withColumn("dt", F.to_date("record_ts"))
-    return decode_frame(r, "msg_value", TOPIC_DDL[topic], keep=("dt",)).select(
-        *[f.name for f in struct_type(TOPIC_DDL[topic]).fields], "dt")
-
-
 # Validation rules in the order they are tested; the first failing one is the reason.
 VALIDATION_RULES = ("not_json", "schema_mismatch", "bad_version", "no_scraped_at", "bad_gender", "bad_season",
                     "no_key", "bad_type")

@@ -151,6 +151,16 @@ def subscribe_typed(records: DataFrame, topic: str) -> DataFrame:
         *[f.name for f in struct_type(TOPIC_DDL[topic]).fields], "dt")
 
 
+def land_typed(records: DataFrame, out_root: str, checkpoints: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start landing each topic's messages as typed rows under ``out_root/<topic>``, in folders by arrival day."""
+    started = []
+    for topic in TOPICS:
+        w = (subscribe_typed(records, topic).writeStream.format("parquet").outputMode("append").partitionBy("dt")
+             .option("checkpointLocation", f"{checkpoints}/{topic}"))
+        started.append(_trigger(w, trigger).start(f"{out_root}/{topic}"))
+    return started
+
+
 def read_subscribed(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(SUBSCRIBED_DDL).parquet(out_root)
 

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from courtline import jobs
 from courtline.sources import messages
 from courtline.sources.tables import read_table
 from courtline.streaming import topics
@@ -70,3 +71,11 @@ def test_latest_games_and_counts_match_batch_answers(spark):
     newest = decoded.where("game_id IS NOT NULL AND scraped_at IS NOT NULL").groupBy("game_id").agg(
         F.max("scraped_at").alias("scraped_at"))
     assert spark_rows(games.select("game_id", "scraped_at")) == spark_rows(newest)
+
+
+def test_subscription_lands_typed_rows_per_topic(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="subscribe-")
+    envelopes = jobs.topic_subscribe(spark, sf0001, root=root)
+    for row in envelopes.groupBy("topic").count().collect():
+        typed = spark.read.parquet(f"{root}/typed/{row.topic}")
+        assert typed.count() == row["count"] and {"scraped_at", "gender", "dt"} <= set(typed.columns)
