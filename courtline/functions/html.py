@@ -103,6 +103,13 @@ class _TreeBuilder(HTMLParser):
         else:
             siblings.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Read a malformed ``<![...`` as a comment, as browsers do, where the parser would give up."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_comment(self, data):
         self.stack[-1].children.append(_Node("#comment", {}))  # separates the texts around it
 
@@ -144,11 +151,8 @@ def read_page(html: str | None) -> dict:
     if not html:
         return {"text": "", "lines": "", "bold": [], "tables": []}
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     root = builder.root
     strings = _strings(root, [])
     bold = [" ".join(_strings(b, [])) for b in _elements(root, "b")]

@@ -83,6 +83,8 @@ def stale_roster_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- serving --------------------------------------------------------------------------
+# With ``published``, the output root of a refresh, a query reads the tables published there
+# instead of building them from the folder's messages.
 
 # Parameters the registered serving queries run with.
 DEFAULT_GENDER = "MBB"
@@ -125,91 +127,102 @@ def teams(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, league
     return serve.teams(_t(spark, folder, "league_teams"), gender, league)
 
 
+def _curated(job, spark: SparkSession, folder: str, published: str | None) -> DataFrame:
+    """The curated table that ``job`` builds from messages, or as a refresh under ``published`` left it."""
+    ensure_utc(spark)
+    return refresh.published_table(spark, published, job.__name__) if published else job(spark, folder)
+
+
+def _named_stat_lines(spark: SparkSession, folder: str, published: str | None) -> DataFrame:
+    """Curated stat lines with player names, for the leaderboards."""
+    if published:
+        return serve.with_names(_curated(fact_player_season_stats, spark, folder, published),
+                                _curated(dim_player, spark, folder, published))
+    return curate.named_stat_lines(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"))
+
+
 def standings(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
-              league: str = DEFAULT_LEAGUE) -> DataFrame:
+              league: str = DEFAULT_LEAGUE, published: str | None = None) -> DataFrame:
     """League table for one gender and season, by division and conference win percentage."""
-    return serve.standings(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "league_teams"),
+    return serve.standings(_curated(fact_team_season, spark, folder, published), _t(spark, folder, "league_teams"),
                            gender, season, league)
 
 
-def standings_by_division(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
-                          season: str = DEFAULT_SEASON, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def standings_by_division(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
+                          league: str = DEFAULT_LEAGUE, published: str | None = None) -> DataFrame:
     """The league table grouped by division in standings order."""
-    return serve.standings_by_division(standings(spark, folder, gender, season, league))
+    return serve.standings_by_division(standings(spark, folder, gender, season, league, published))
 
 
-def display_columns(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
-                    season: str = DEFAULT_SEASON, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def display_columns(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
+                    league: str = DEFAULT_LEAGUE, published: str | None = None) -> DataFrame:
     """The league table as display text (fixed decimals, em dashes, W-L strings)."""
-    return serve.display_columns(standings(spark, folder, gender, season, league))
+    return serve.display_columns(standings(spark, folder, gender, season, league, published))
 
 
 def team_detail(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, team_key: str | None = None,
-                season: str = DEFAULT_SEASON) -> DataFrame:
+                season: str = DEFAULT_SEASON, published: str | None = None) -> DataFrame:
     """One team's directory entry with coach and record for a season."""
     team_key = team_key if team_key is not None else default_team(spark, folder, gender)
-    return serve.team_detail(_t(spark, folder, "league_teams"), _t(spark, folder, "team_season_msgs"),
+    return serve.team_detail(_t(spark, folder, "league_teams"), _curated(fact_team_season, spark, folder, published),
                              gender, team_key, season)
 
 
 def team_roster(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, team_key: str | None = None,
-                season: str = DEFAULT_SEASON) -> DataFrame:
+                season: str = DEFAULT_SEASON, published: str | None = None) -> DataFrame:
     """A team's roster for one season with player names, by jersey number as text."""
     team_key = team_key if team_key is not None else default_roster_team(spark, folder, gender, season)
-    return serve.team_roster(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
+    return serve.team_roster(_curated(fact_roster, spark, folder, published), _curated(dim_player, spark, folder, published),
                              gender, team_key, season)
 
 
 def leaders(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
-            stat: str = DEFAULT_STAT, league: str = DEFAULT_LEAGUE, n: int = 20) -> DataFrame:
+            stat: str = DEFAULT_STAT, league: str = DEFAULT_LEAGUE, n: int = 20, published: str | None = None) -> DataFrame:
     """Top players of one gender, season and league by a regular-season statistic."""
-    return serve.leaders(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"),
-                         _t(spark, folder, "league_teams"), gender, season, stat, league, n)
+    return serve.leaders(_named_stat_lines(spark, folder, published), _t(spark, folder, "league_teams"),
+                         gender, season, stat, league, n)
 
 
 def leader_ranks(spark: SparkSession, folder: str, stat: str = DEFAULT_STAT, league: str = DEFAULT_LEAGUE,
-                 n: int = 25) -> DataFrame:
+                 n: int = 25, published: str | None = None) -> DataFrame:
     """The n best of every gender and season for one statistic, numbered without shared ranks."""
-    return serve.leader_ranks(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"),
-                              _t(spark, folder, "league_teams"), stat, league, n)
+    return serve.leader_ranks(_named_stat_lines(spark, folder, published), _t(spark, folder, "league_teams"), stat, league, n)
 
 
-def leaderboard_snapshot(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+def leaderboard_snapshot(spark: SparkSession, folder: str, n: int = 20, published: str | None = None) -> DataFrame:
     """Top 20 of every league, gender, season and allowed statistic in one pass."""
-    return serve.leaderboard_snapshot(_t(spark, folder, "player_profile_msgs"),
-                                      _t(spark, folder, "team_season_msgs"), _t(spark, folder, "league_teams"), n)
+    return serve.leaderboard_snapshot(_named_stat_lines(spark, folder, published), _t(spark, folder, "league_teams"), n)
 
 
 def recent_games(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
-                 n: int = 200) -> DataFrame:
+                 n: int = 200, published: str | None = None) -> DataFrame:
     """The most recent games of one gender and season, undated games last."""
-    return serve.recent_games(_t(spark, folder, "game_msgs"), gender, season, n)
+    return serve.recent_games(_curated(fact_game, spark, folder, published), gender, season, n)
 
 
-def standings_view(spark: SparkSession, folder: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def standings_view(spark: SparkSession, folder: str, league: str = DEFAULT_LEAGUE, published: str | None = None) -> DataFrame:
     """Every team season of one league with display name and scraped division."""
-    return serve.standings_view(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "league_teams"), league)
+    return serve.standings_view(_curated(fact_team_season, spark, folder, published), _t(spark, folder, "league_teams"), league)
 
 
-def leaders_view(spark: SparkSession, folder: str) -> DataFrame:
+def leaders_view(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
     """Every regular-season stat line with the player's name."""
-    return serve.leaders_view(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"))
+    return serve.leaders_view(_named_stat_lines(spark, folder, published))
 
 
 def player_regular_seasons(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
-                           person_key: str | None = None) -> DataFrame:
+                           person_key: str | None = None, published: str | None = None) -> DataFrame:
     """One player's regular-season lines, newest season first."""
     person_key = person_key if person_key is not None else default_player(spark, folder, gender)
-    return serve.player_regular_seasons(_t(spark, folder, "player_profile_msgs"),
-                                        _t(spark, folder, "team_season_msgs"), gender, person_key)
+    return serve.player_regular_seasons(_curated(fact_player_season_stats, spark, folder, published), gender, person_key)
 
 
 def player_detail(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER,
-                  person_key: str | None = None) -> DataFrame:
+                  person_key: str | None = None, published: str | None = None) -> DataFrame:
     """One player's directory row with every stat line nested, newest season first."""
     person_key = person_key if person_key is not None else default_player(spark, folder, gender)
-    return serve.player_detail(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "team_season_msgs"),
-                               gender, person_key)
+    return serve.player_detail(_curated(dim_player, spark, folder, published),
+                               _curated(fact_player_season_stats, spark, folder, published), gender, person_key)
 
 
 # --- page extraction ------------------------------------------------------------------

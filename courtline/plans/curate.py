@@ -168,6 +168,12 @@ def fact_player_season_stats(profile_msgs: DataFrame, team_msgs: DataFrame) -> D
     return with_roster_team(conform_types(player_stats_flat(profile_msgs)), team_msgs)
 
 
+def named_stat_lines(profile_msgs: DataFrame, team_msgs: DataFrame) -> DataFrame:
+    """``fact_player_season_stats`` with each player's full_name, carried along from the same newest profile."""
+    lines = stat_lines_of(latest_profiles(profile_msgs), extra=("full_name",))
+    return with_roster_team(conform_types(lines), team_msgs)
+
+
 def fact_game(game_msgs: DataFrame) -> DataFrame:
     """Curated games: the newest version of each identified game, date parsed.
 

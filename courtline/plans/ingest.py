@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators.latest import first_per_key
-from courtline.plans import extract, serve
+from courtline.plans import curate, extract, serve
 from courtline.schemas import GENDERS, STAT_TYPES, TOPIC_DDL, struct_type
 from courtline.sources import messages, storage
 
@@ -152,13 +152,16 @@ def standings_from_pages(pages: DataFrame, league_teams: DataFrame, league_codes
     """League table from the newest stored page of each team season, records read from the page."""
     team_pages = pages.where((F.col("kind") == "team_season") & (F.col("html") != "")
                              & (F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season)))
-    newest = first_per_key(team_pages, ["entity_key", "gender", "season"],
-                           [F.col("scraped_at").desc(), F.col("page_id").desc()])
-    s = extract.read_structure(newest.select("page_id", "entity_key", "gender", "html"))
+    # Only ids and times are shuffled to find the newest pages; the markup stays where it was read.
+    order = [F.col("scraped_at").desc(), F.col("page_id").desc()]
+    keys = ["entity_key", "gender", "season"]
+    newest = first_per_key(team_pages.select(*keys, "scraped_at", "page_id"), keys, order).select("page_id")
+    s = extract.read_structure(team_pages.join(newest, "page_id", "left_semi").select("page_id", "scraped_at", *keys, "html"))
     rec = extract.with_record_cells(s).select(
-        "page_id", F.col("entity_key").alias("team_key"), "gender", *extract.team_header_columns(league_codes),
-        extract.record_struct().alias("record"))
-    return serve.standings_rows(rec.withColumn("season", F.lit(season)), league_teams, gender, season, league)
+        "page_id", "scraped_at", "entity_key", F.col("entity_key").alias("team_key"), "gender", "season",
+        *extract.team_header_columns(league_codes), extract.record_struct().alias("record"))
+    # A page stored twice still gives one row.
+    return serve.standings(curate.flatten_team_seasons(first_per_key(rec, keys, order)), league_teams, gender, season, league)
 
 
 PAGE_TARGETS_SQL = """

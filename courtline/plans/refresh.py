@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.quality import QualityGateError, season_gate
 from courtline.plans import curate, ingest, load, monitor
+from courtline.schemas import TOPIC_DDL
 from courtline.sources import messages, storage
 from courtline.streaming import topics
 
@@ -54,6 +55,16 @@ def curated_tables(team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: Dat
     }
 
 
+def published_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The curated table ``name`` as the last refresh under ``out_root`` published it."""
+    nothing = [spark.createDataFrame([], TOPIC_DDL[topic]) for topic in topics.TOPICS]
+    schema = curated_tables(*nothing)[name].schema
+    table = storage.read_current(spark, f"{out_root.rstrip('/')}/snapshots/{name}", schema=schema)
+    if table is None:
+        raise FileNotFoundError(f"no {name} was published under {out_root}")
+    return table.select(*schema.names)
+
+
 def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: DataFrame,
                    league_teams: DataFrame, season_calendar: DataFrame, serving_team_seasons: DataFrame,
                    out_root: str, run_ts: str, blocking_rules=monitor.AUDIT_RULES,
@@ -83,9 +94,8 @@ def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: Data
         report.add("snapshot", name, spark.read.parquet(path).count(), "written", path)
     for name, (target, keys) in CURATED.items():
         serving_root = out_root.rstrip("/") + "/serving/" + target
-        source = storage.read_current(spark, out_root.rstrip("/") + "/snapshots/" + name)
         loaded = serving_team_seasons if name == "fact_team_season" else None
-        merged = load.serving_upsert(spark, loaded, source.select(*tables[name].columns), serving_root, run_ts, keys)
+        merged = load.serving_upsert(spark, loaded, published_table(spark, out_root, name), serving_root, run_ts, keys)
         report.add("serving_upsert", target, merged.count(), "merged", serving_root)
     return report
 

@@ -1,10 +1,11 @@
 """Serving queries: standings, team pages, rosters, leaderboards, games and the two views.
 
-These answer the questions the dashboard asks, over curated data. Parameter values are
-validated and always bound as column literals, never spliced into SQL text. Filters on
-key columns (gender, season) sit before the newest-version reduction, where Catalyst
-pushes them to the Parquet scan; filters on other columns (the scraped league, a game's
-gender) must sit after it, or a stale version could come back.
+These answer the questions the dashboard asks, over the curated tables: those a refresh
+published, or the same tables still to be built from messages. Parameter values are
+validated and always bound as column literals, never spliced into SQL text. All filters
+stand after curation, so a stale version never comes back; Catalyst moves those on key
+columns (gender, season) down to the Parquet scan, where a published table keeps them as
+folders.
 """
 
 from __future__ import annotations
@@ -53,29 +54,17 @@ STANDINGS_COLUMNS = ("ordinal", "display_name", "team_key", "division", "conf_wi
                      "overall_wins", "overall_losses", "overall_pct", "conf_points_for", "conf_points_against")
 
 
-def standings_rows(team_seasons: DataFrame, league_teams: DataFrame, gender: str, season: str,
-                   league: str) -> DataFrame:
-    """League table from team seasons that carry ``record`` and the scraped ``league``.
-
-    ``team_seasons`` must already be one row per (team_key, gender, season).
-    """
+def standings(team_seasons: DataFrame, league_teams: DataFrame, gender: str, season: str, league: str) -> DataFrame:
+    """League table for one gender, season and scraped league, by division then conference win percentage."""
     ts = team_seasons.where((F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season))
-                            & (F.col("league") == F.lit(league)))
-    flat = ts.select("team_key", "gender", *curate.record_columns())
-    dims = league_teams.select("team_key", "gender", "display_name", "division")
-    joined = flat.join(dims, ["team_key", "gender"], "inner")
+                            & (F.col("league") == F.lit(league))).drop("division")
+    joined = ts.join(league_teams.select("team_key", "gender", "display_name", "division"), ["team_key", "gender"], "inner")
     order = [F.col("division").asc_nulls_last(), F.coalesce(F.col("conf_pct"), F.lit(0)).desc(),
              F.col("team_key").asc()]
     return number_rows(joined, order).select(*STANDINGS_COLUMNS)
 
 
-def standings(team_msgs: DataFrame, league_teams: DataFrame, gender: str, season: str, league: str) -> DataFrame:
-    """League table for one gender and season, by division then conference win percentage."""
-    keyed = team_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season)))
-    return standings_rows(curate.latest_team_seasons(keyed), league_teams, gender, season, league)
-
-
-def team_detail(league_teams: DataFrame, team_msgs: DataFrame, gender: str, team_key: str,
+def team_detail(league_teams: DataFrame, team_seasons: DataFrame, gender: str, team_key: str,
                 season: str = "2025-26") -> DataFrame:
     """One team's directory entry with coach and record for a season.
 
@@ -84,50 +73,38 @@ def team_detail(league_teams: DataFrame, team_msgs: DataFrame, gender: str, team
     has only other seasons gives no row, as does an unknown team.
     """
     team = league_teams.where((F.col("gender") == F.lit(gender)) & (F.col("team_key") == F.lit(team_key)))
-    mine = team_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("team_key") == F.lit(team_key)))
-    facts = curate.latest_team_seasons(mine).select(
-        "team_key", "gender", "season", "head_coach", *curate.record_columns(with_points=False))
+    facts = team_seasons.where((F.col("gender") == F.lit(gender)) & (F.col("team_key") == F.lit(team_key))).select(
+        "team_key", "gender", "season", "head_coach", "conf_wins", "conf_losses", "conf_pct", "overall_wins",
+        "overall_losses", "overall_pct")
     joined = team.join(facts, ["team_key", "gender"], "left")
     kept = joined.where((F.col("season") == F.lit(season)) | F.col("season").isNull())
     return kept.select("team_key", "gender", "league", "division", "display_name", "head_coach", "conf_wins",
                        "conf_losses", "conf_pct", "overall_wins", "overall_losses", "overall_pct")
 
 
-def team_roster(team_msgs: DataFrame, profile_msgs: DataFrame, gender: str, team_key: str,
-                season: str) -> DataFrame:
+def team_roster(rosters: DataFrame, players: DataFrame, gender: str, team_key: str, season: str) -> DataFrame:
     """A team's roster for one season with player names, by jersey number as text."""
-    mine = team_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("team_key") == F.lit(team_key))
-                           & (F.col("season") == F.lit(season)))
-    e = curate.roster_entries(curate.latest_team_seasons(mine))
-    entries = e.select(F.col("e.person_key").alias("person_key"), "gender",
-                       *[F.col("e." + c).alias(c) for c in curate.ROSTER_COLUMNS])
-    names = curate.latest_profiles(profile_msgs.where(F.col("gender") == F.lit(gender))).select(
-        "person_key", "gender", "full_name")
-    joined = entries.join(names, ["person_key", "gender"], "left")
+    entries = rosters.where((F.col("gender") == F.lit(gender)) & (F.col("team_key") == F.lit(team_key))
+                            & (F.col("season") == F.lit(season)))
+    joined = entries.join(players.select("person_key", "gender", "full_name"), ["person_key", "gender"], "left")
     order = [F.col("jersey_number").asc_nulls_last(), F.col("person_key").asc()]
     return number_rows(joined, order).select("ordinal", "person_key", "full_name", *curate.ROSTER_COLUMNS)
 
 
-def stat_lines_with_names(profile_msgs: DataFrame, team_msgs: DataFrame) -> DataFrame:
-    """Regular-season stat lines in serving types with roster team and the profile's full_name.
+def with_names(stat_lines: DataFrame, players: DataFrame) -> DataFrame:
+    """Curated stat lines with each player's full_name, as the leaderboards take them."""
+    return stat_lines.join(players.select("person_key", "gender", "full_name"), ["person_key", "gender"], "left")
 
-    Every stat line comes from a profile, so the name is carried from the same newest
-    profile rather than joined back.
-    """
-    lines = curate.stat_lines_of(curate.latest_profiles(profile_msgs), extra=("full_name",))
-    regular = curate.conform_types(lines.where(F.col("stat_type") == F.lit("regular")))
-    return curate.with_roster_team(regular, team_msgs)
+
+def regular(named_lines: DataFrame) -> DataFrame:
+    return named_lines.where(F.col("stat_type") == F.lit("regular"))
 
 
-def leader_candidates(profile_msgs: DataFrame, team_msgs: DataFrame, league_teams: DataFrame, stat: str,
-                      league: str | None) -> DataFrame:
+def leader_candidates(named_lines: DataFrame, league_teams: DataFrame, stat: str, league: str) -> DataFrame:
     """Regular-season lines ranked by ``stat``: rostered, stat present, team in the league."""
     check_stat(stat)
-    lines = stat_lines_with_names(profile_msgs, team_msgs)
-    lines = lines.where(F.col("team_key").isNotNull() & F.col(stat).isNotNull())
-    dims = league_teams.select("team_key", "gender", "league")
-    if league is not None:
-        dims = dims.where(F.col("league") == F.lit(league))
+    lines = regular(named_lines).where(F.col("team_key").isNotNull() & F.col(stat).isNotNull())
+    dims = league_teams.where(F.col("league") == F.lit(league)).select("team_key", "gender")
     return lines.join(dims, ["team_key", "gender"], "inner").withColumn("value", F.col(stat).cast("double"))
 
 
@@ -136,33 +113,31 @@ def leader_order() -> list[Column]:
     return [F.col("value").desc(), F.col("person_key").asc()]
 
 
-def leaders(profile_msgs: DataFrame, team_msgs: DataFrame, league_teams: DataFrame, gender: str, season: str,
-            stat: str = "points_pg", league: str = "MCC", n: int = 20) -> DataFrame:
+def leaders(named_lines: DataFrame, league_teams: DataFrame, gender: str, season: str, stat: str = "points_pg",
+            league: str = "MCC", n: int = 20) -> DataFrame:
     """Top n players of one gender, season and league by a regular-season statistic."""
     check_gender(gender)
-    p = profile_msgs.where(F.col("gender") == F.lit(gender))
-    t = team_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season)))
-    cand = leader_candidates(p, t, league_teams, stat, league).where(F.col("season") == F.lit(season))
+    mine = named_lines.where((F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season)))
+    cand = leader_candidates(mine, league_teams, stat, league)
     return top_n(cand, leader_order(), n).select("ordinal", "full_name", "person_key", "team_key", "value",
                                                "games_played", "points_pg", "rebounds_pg")
 
 
-def leader_ranks(profile_msgs: DataFrame, team_msgs: DataFrame, league_teams: DataFrame, stat: str = "points_pg",
-                 league: str = "MCC", n: int = 25) -> DataFrame:
+def leader_ranks(named_lines: DataFrame, league_teams: DataFrame, stat: str = "points_pg", league: str = "MCC",
+                 n: int = 25) -> DataFrame:
     """The n best of every (gender, season) for one statistic, numbered without shared ranks."""
-    cand = leader_candidates(profile_msgs, team_msgs, league_teams, stat, league)
+    cand = leader_candidates(named_lines, league_teams, stat, league)
     ranked = top_n_per_group(cand, ["gender", "season"], leader_order(), n)
     return ranked.select("gender", "season", "rank", "person_key", "team_key", "value")
 
 
-def leaderboard_snapshot(profile_msgs: DataFrame, team_msgs: DataFrame, league_teams: DataFrame,
-                         n: int = 20) -> DataFrame:
+def leaderboard_snapshot(named_lines: DataFrame, league_teams: DataFrame, n: int = 20) -> DataFrame:
     """Top n of every league, gender, season and allowed statistic, in one pass.
 
     Each candidate line is unpivoted into one row per statistic, and a single ranked
     window over (league, gender, season, stat) keeps the n best of each.
     """
-    lines = stat_lines_with_names(profile_msgs, team_msgs).where(F.col("team_key").isNotNull())
+    lines = regular(named_lines).where(F.col("team_key").isNotNull())
     lines = lines.join(league_teams.select("team_key", "gender", "league"), ["team_key", "gender"], "inner")
     pairs = ", ".join(f"'{s}', CAST({s} AS DOUBLE)" for s in LEADER_STATS)
     long = lines.select("league", "gender", "season", "person_key", "full_name", "team_key",
@@ -173,40 +148,31 @@ def leaderboard_snapshot(profile_msgs: DataFrame, team_msgs: DataFrame, league_t
                          "value")
 
 
-def recent_games(game_msgs: DataFrame, gender: str, season: str, n: int = 200) -> DataFrame:
-    """The n latest-dated games of one gender and season, undated games last.
-
-    A game's gender and season are not part of its key, so they filter the newest
-    versions, not the raw messages.
-    """
-    g = curate.fact_game(game_msgs).where((F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season)))
+def recent_games(games: DataFrame, gender: str, season: str, n: int = 200) -> DataFrame:
+    """The n latest-dated games of one gender and season, undated games last."""
+    g = games.where((F.col("gender") == F.lit(gender)) & (F.col("season") == F.lit(season)))
     order = [F.col("game_date").desc_nulls_last(), F.col("game_id").asc()]
     return top_n(g, order, n).select("ordinal", "game_id", "game_date", "location", "winner_team_key",
                                      "winner_score", "loser_team_key", "loser_score", "comment")
 
 
-def standings_view(team_msgs: DataFrame, league_teams: DataFrame, league: str) -> DataFrame:
+def standings_view(team_seasons: DataFrame, league_teams: DataFrame, league: str) -> DataFrame:
     """Every team season of one league with display name and the scraped division."""
-    ts = curate.latest_team_seasons(team_msgs).where(F.col("league") == F.lit(league))
-    flat = ts.select("team_key", "gender", "season", "division", *curate.record_columns(with_points=False))
-    joined = flat.join(league_teams.select("team_key", "gender", "display_name"), ["team_key", "gender"], "inner")
+    ts = team_seasons.where(F.col("league") == F.lit(league))
+    joined = ts.join(league_teams.select("team_key", "gender", "display_name"), ["team_key", "gender"], "inner")
     return joined.select("display_name", "team_key", "gender", "season", "division", "conf_wins", "conf_losses",
                          "conf_pct", "overall_wins", "overall_losses")
 
 
-def leaders_view(profile_msgs: DataFrame, team_msgs: DataFrame) -> DataFrame:
+def leaders_view(named_lines: DataFrame) -> DataFrame:
     """Every regular-season stat line with the player's name; no roster, league or games filter."""
-    s = stat_lines_with_names(profile_msgs, team_msgs)
-    return s.select("full_name", "person_key", "gender", "season", "team_key", "points_pg", "rebounds_pg",
+    return regular(named_lines).select("full_name", "person_key", "gender", "season", "team_key", "points_pg", "rebounds_pg",
                     "assists_pg", "games_played")
 
 
-def player_regular_seasons(profile_msgs: DataFrame, team_msgs: DataFrame, gender: str,
-                           person_key: str) -> DataFrame:
+def player_regular_seasons(stat_lines: DataFrame, gender: str, person_key: str) -> DataFrame:
     """One player's regular-season lines, newest season first."""
-    p = profile_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("person_key") == F.lit(person_key)))
-    t = team_msgs.where(F.col("gender") == F.lit(gender))
-    s = stat_lines_with_names(p, t)
+    s = regular(stat_lines).where((F.col("gender") == F.lit(gender)) & (F.col("person_key") == F.lit(person_key)))
     return number_rows(s, [F.col("season").desc()]).select(
         "ordinal", "season", "team_key", "games_played", "minutes_per_game", "points_pg", "rebounds_pg", "fg_pct",
         "three_pct", "ft_pct")
@@ -221,16 +187,14 @@ def _season_desc_then_type(left: Column, right: Column) -> Column:
 DETAIL_STAT_FIELDS = ("season", "team_key", "stat_type") + curate.STAT_NAMES
 
 
-def player_detail(profile_msgs: DataFrame, team_msgs: DataFrame, gender: str, person_key: str) -> DataFrame:
+def player_detail(players: DataFrame, stat_lines: DataFrame, gender: str, person_key: str) -> DataFrame:
     """One player's directory row with every stat line nested, newest season first, then stat type.
 
     An unknown player gives no row; a player without stat lines gets an empty list. The
     list is one player's lines, so it stays small.
     """
-    p = profile_msgs.where((F.col("gender") == F.lit(gender)) & (F.col("person_key") == F.lit(person_key)))
-    t = team_msgs.where(F.col("gender") == F.lit(gender))
-    player = curate.dim_player(p)
-    stats = curate.fact_player_season_stats(p, t)
+    chosen = (F.col("gender") == F.lit(gender)) & (F.col("person_key") == F.lit(person_key))
+    player, stats = players.where(chosen), stat_lines.where(chosen)
     nested = stats.groupBy("person_key", "gender").agg(
         F.array_sort(F.collect_list(F.struct(*DETAIL_STAT_FIELDS)), _season_desc_then_type).alias("stats"))
     empty = F.array().cast(nested.schema["stats"].dataType)

@@ -156,3 +156,8 @@ def test_league_codes_that_begin_alike_and_a_coach_over_two_lines(spark):
     codes = extract.league_codes(spark.createDataFrame([("MCC",), ("MCC-A",), (None,)], "league string"))
     assert [tuple(r) for r in extract.team_header(pages, codes).orderBy("page_id").collect()] == [
         (1, "Ann\nSmith", "MCC-A", "East"), (2, None, "MCC", "West"), (3, "Bo", None, None)]
+
+
+def test_malformed_declaration_is_a_comment_and_the_rest_is_read():
+    page = "<p>a</p><![foo x]><table><tr><td>1</td></tr></table>"
+    assert read_page(page)["text"] == "a 1" and read_page("a<![")["text"] == "a<!["

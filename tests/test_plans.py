@@ -9,16 +9,26 @@ from tests.conftest import data_root
 
 
 def plan_of(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")  # print whole lists of filters and columns
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_key_filters_reach_the_scan(spark):
     folder = os.path.join(data_root(), "sf0.01")
     plan = plan_of(jobs.standings(spark, folder))
-    assert "PushedFilters: [IsNotNull(gender), IsNotNull(season), EqualTo(gender,MBB), EqualTo(season,2025-26)" in plan
+    scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "record" in ln][0]
+    pushed = scan[scan.index("PushedFilters"):]
+    assert "EqualTo(gender,MBB)" in pushed and "EqualTo(season,2025-26)" in pushed
     assert "WindowGroupLimit" in plan
 
 
+def test_leader_filters_reach_both_scans(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    scans = [ln for ln in plan_of(jobs.leaders(spark, folder)).splitlines() if "FileScan parquet" in ln]
+    assert any("EqualTo(gender,MBB)" in ln and "season_stats" in ln for ln in scans)
+    assert any("EqualTo(gender,MBB)" in ln and "EqualTo(season,2025-26)" in ln and "roster" in ln for ln in scans)
+
+
 def test_non_key_filters_stay_after_newest_version(spark):
     folder = os.path.join(data_root(), "sf0.01")
     plan = plan_of(jobs.recent_games(spark, folder))

@@ -15,6 +15,7 @@ from courtline.sources.tables import read_table
 from tests.compare import spark_rows
 from tests.conftest import data_root
 from tests.messages_builder import frame, profile
+from tests.test_plans import plan_of
 
 
 def _inputs(spark, folder):
@@ -38,6 +39,19 @@ def test_curate_refresh_publishes_and_is_repeatable(spark):
     assert again.rows
 
 
+def test_serving_queries_answer_alike_from_published_tables_and_messages(spark):
+    folder = os.path.join(data_root(), "odd")
+    root = tempfile.mkdtemp(prefix="refresh-")
+    refresh.curate_refresh(spark, *_inputs(spark, folder), root, "2026-03-01 06:00:00")
+    for query in (jobs.standings, jobs.team_detail, jobs.team_roster, jobs.leaders, jobs.leaderboard_snapshot,
+                  jobs.recent_games, jobs.standings_view, jobs.leaders_view, jobs.player_regular_seasons, jobs.player_detail):
+        assert spark_rows(query(spark, folder, published=root)) == spark_rows(query(spark, folder)), query.__name__
+    scans = [ln for ln in plan_of(jobs.standings(spark, folder, published=root)).splitlines() if "FileScan" in ln]
+    assert any("= 2025-26)" in ln[ln.index("PartitionFilters"):ln.index("PushedFilters")] for ln in scans)
+    with pytest.raises(FileNotFoundError):
+        jobs.recent_games(spark, folder, published=root + "/nowhere")
+
+
 def test_curate_refresh_blocks_before_publishing(spark):
     folder = os.path.join(data_root(), "odd")
     team, profiles, games, teams, seasons, serving = _inputs(spark, folder)

@@ -28,17 +28,18 @@ def test_standings_order_and_league_after_newest(spark, dims):
         team("Oak", "MBB", "2025-26", T1, conf_pct=0.4), team("Elm", "MBB", "2025-26", T1, conf_pct=0.1),
         team("Fir", "MBB", "2025-26", T1, league="MCC"), team("Fir", "MBB", "2025-26", T3, league="LSA")])
     got = [(r.ordinal, r.team_key, r.conf_pct) for r in
-           serve.standings(msgs, dims, "MBB", "2025-26", "MCC").orderBy("ordinal").collect()]
+           serve.standings(curate.fact_team_season(msgs), dims, "MBB", "2025-26", "MCC").orderBy("ordinal").collect()]
     assert got == [(1, "Ash", None), (2, "Oak", decimal.Decimal("0.400")), (3, "Elm", decimal.Decimal("0.100"))]
 
 
 def test_team_detail_cases(spark, dims):
     msgs = frame(spark, "team_season", [team("Ash", "MBB", "2024-25", T1)])
-    assert serve.team_detail(dims, msgs, "MBB", "Ash", "2025-26").count() == 0
-    none = serve.team_detail(dims, msgs, "MBB", "Oak", "2025-26").collect()
+    facts = curate.fact_team_season(msgs)
+    assert serve.team_detail(dims, facts, "MBB", "Ash", "2025-26").count() == 0
+    none = serve.team_detail(dims, facts, "MBB", "Oak", "2025-26").collect()
     assert len(none) == 1 and none[0].conf_wins is None and none[0].display_name == "Oak Oxen"
-    assert serve.team_detail(dims, msgs, "MBB", "Nope", "2025-26").count() == 0
-    assert serve.team_detail(dims, msgs, "MBB", "Ash", "2024-25").first().conf_wins == 5
+    assert serve.team_detail(dims, facts, "MBB", "Nope", "2025-26").count() == 0
+    assert serve.team_detail(dims, facts, "MBB", "Ash", "2024-25").first().conf_wins == 5
 
 
 def test_roster_order_dedup_and_cuts(spark):
@@ -48,7 +49,7 @@ def test_roster_order_dedup_and_cuts(spark):
                                                   (None, "5")])])
     profiles = frame(spark, "player_profile", [profile("p2", "MBB", T1, name="Two")])
     got = [(r.person_key, r.jersey_number, r.full_name) for r in
-           serve.team_roster(msgs, profiles, "MBB", "Ash", "2025-26").orderBy("ordinal").collect()]
+           serve.team_roster(curate.fact_roster(msgs), curate.dim_player(profiles), "MBB", "Ash", "2025-26").orderBy("ordinal").collect()]
     assert got == [("p10", "10", None), ("p2", "2", "Two"), ("p0", None, None)]
     stale = {(r.person_key, r.last_seen) for r in curate.stale_roster_entries(msgs).collect()}
     assert stale == {("p9", datetime.datetime(2026, 1, 1)), ("p1", datetime.datetime(2026, 1, 1))}
@@ -65,12 +66,13 @@ def test_roster_team_and_leaders(spark, dims):
     stats = curate.fact_player_season_stats(profiles, msgs)
     got = {(r.season, r.team_key, r.points_pg) for r in stats.collect()}
     assert got == {("2025-26", "Ash", decimal.Decimal("12.35")), ("2024-25", None, decimal.Decimal("20.00"))}
-    lead = serve.leaders(profiles, msgs, dims, "MBB", "2025-26", "points_pg", "MCC").collect()
+    named = curate.named_stat_lines(profiles, msgs)
+    lead = serve.leaders(named, dims, "MBB", "2025-26", "points_pg", "MCC").collect()
     assert [(r.person_key, r.team_key, r.value) for r in lead] == [("p1", "Ash", 12.35)]
-    assert serve.leaders(profiles, msgs, dims, "MBB", "2024-25", "points_pg", "MCC").count() == 0
-    assert serve.leaders_view(profiles, msgs).where(F.col("team_key").isNull()).count() == 1
+    assert serve.leaders(named, dims, "MBB", "2024-25", "points_pg", "MCC").count() == 0
+    assert serve.leaders_view(named).where(F.col("team_key").isNull()).count() == 1
     with pytest.raises(ValueError):
-        serve.leaders(profiles, msgs, dims, "MBB", "2025-26", "assists_pg", "MCC")
+        serve.leaders(named, dims, "MBB", "2025-26", "assists_pg", "MCC")
     with pytest.raises(ValueError):
         serve.teams(dims, "mbb", "MCC")
 
@@ -98,7 +100,7 @@ def test_fact_game_and_recent_games(spark):
         game("g4", T2, date_raw="Nov 9, 2025"), game("g5", T2, date_raw="Mon Nov 10, 2025")])
     facts = {r.game_id: (r.game_date, r.winner_team_key) for r in curate.fact_game(games).collect()}
     assert facts["g1"] == (datetime.date(2025, 11, 8), "Z") and None not in facts and facts["g4"][0] is None
-    recent = [r.game_id for r in serve.recent_games(games, "MBB", "2025-26", 3).orderBy("ordinal").collect()]
+    recent = [r.game_id for r in serve.recent_games(curate.fact_game(games), "MBB", "2025-26", 3).orderBy("ordinal").collect()]
     assert recent == ["g5", "g1", "g2"]
 
 
