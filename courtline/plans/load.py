@@ -110,26 +110,35 @@ TEAM_STATE_COLUMNS = ("schema", "schema_version", "source_url", "scraped_at", "t
                       "league", "division", "head_coach", "record", "dt")
 
 
-def incremental_team_seasons(team_msgs: DataFrame, state_root: str, since=None, until=None) -> DataFrame:
-    """Fold the messages landed in [since, until) into the stored newest-version state.
+def fold_newest(new: DataFrame, keys: tuple[str, ...], state_root: str) -> DataFrame:
+    """Fold new messages into the stored newest version of every key, and read the state back.
 
-    The state holds each key's newest message (without its lists), so the fold is
-    ``latest(state + new rows)``, which equals the newest version over all rows ever
-    folded: an older late landing never replaces the stored version, a newer one does.
-    Only landing days in the window are read.
+    The result equals the newest version over all messages ever folded: an older one that
+    lands late never replaces the stored version. Folding a message twice changes nothing.
     """
-    spark = team_msgs.sparkSession
-    new = team_msgs
+    state = storage.read_current(new.sparkSession, state_root)
+    combined = new if state is None else state.select(*new.columns).unionByName(new)
+    storage.write_version(latest_per_key(combined, keys), state_root)
+    return storage.read_current(new.sparkSession, state_root)
+
+
+def landed_between(msgs: DataFrame, since=None, until=None) -> DataFrame:
+    """Messages whose landing day is in [since, until); None leaves an end open."""
     if since is not None:
-        new = new.where(F.col("dt") >= F.lit(since).cast("date"))
+        msgs = msgs.where(F.col("dt") >= F.lit(since).cast("date"))
     if until is not None:
-        new = new.where(F.col("dt") < F.lit(until).cast("date"))
-    new = new.select(*TEAM_STATE_COLUMNS)
-    state = storage.read_current(spark, state_root)
-    combined = new if state is None else state.select(*TEAM_STATE_COLUMNS).unionByName(new)
-    storage.write_version(latest_per_key(combined, curate.TEAM_KEYS), state_root)
-    return curate.flatten_team_seasons(storage.read_current(spark, state_root))
+        msgs = msgs.where(F.col("dt") < F.lit(until).cast("date"))
+    return msgs
+
 
+def incremental_team_seasons(team_msgs: DataFrame, state_root: str, since=None, until=None) -> DataFrame:
+    """Curated team seasons after folding the messages landed in [since, until) into stored state.
+
+    The state holds each key's newest message without its lists. Only landing days in the
+    window are read.
+    """
+    new = landed_between(team_msgs, since, until).select(*TEAM_STATE_COLUMNS)
+    return curate.flatten_team_seasons(fold_newest(new, curate.TEAM_KEYS, state_root))
 
 
 # --- DuckDB statements of what the load jobs return -------------------------------------------

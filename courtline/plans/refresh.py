@@ -3,9 +3,11 @@
 ``curate_refresh`` rebuilds the curated tables from the whole landed log, audits them,
 and only when every blocking rule passes writes their snapshots and merges team
 seasons into the serving table. ``daily_refresh`` first ingests stored pages and drains
-the topic stream into the landed log, then runs ``curate_refresh`` over everything
-landed, then applies the season quality gate. Each returns a small report DataFrame
-(one row per step) and raises ``QualityGateError`` when asked to fail loudly.
+the topic stream into the landed log, folds what is new into the stored newest version of
+every record, runs ``curate_refresh`` over those, then applies the season quality gate. So
+its work follows the new messages and the number of records, not the length of the history.
+Each returns a small report (one row per step) and raises ``QualityGateError`` when asked to
+fail loudly.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 
 from courtline.operators.quality import QualityGateError, season_gate
 from courtline.plans import curate, ingest, load, monitor
-from courtline.schemas import TOPIC_DDL
+from courtline.schemas import TOPIC_DDL, TOPIC_KEYS
 from courtline.sources import messages, storage
 from courtline.streaming import topics
 
+LANDING_DAYS_DDL = "topic string, newest_day date"
 REPORT_DDL = "step string, target string, rows bigint, status string, detail string"
 
 
@@ -105,7 +108,11 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, tea
                   season_calendar: DataFrame, serving_team_seasons: DataFrame, league_codes, out_root: str,
                   run_ts: str, season: str = "2025-26", blocking_rules=monitor.AUDIT_RULES,
                   fail_on_gate: bool = False) -> DataFrame:
-    """The scheduled run: pages to messages, stream to landed log, curate, publish, season gate."""
+    """The scheduled run: pages to messages, stream to landed log, curate, publish, season gate.
+
+    ``pages`` are the pages to read in this run; giving earlier ones again changes nothing. Of the
+    three message tables only landing days from the last run's newest day on are read.
+    """
     report = Report()
     root = out_root.rstrip("/")
     outbox = root + "/outbox"
@@ -116,21 +123,30 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, tea
 
     stream = topics.file_record_stream(spark, record_source)
     topics.await_all(topics.land_raw(stream, root + "/raw", root + "/raw_quarantine", root + "/checkpoints/raw"))
-    landed = topics.read_landed(spark, root + "/raw")
-    report.add("raw_landing", "raw", landed.count(), "landed", root + "/raw")
 
+    tables = {"team_season": team_msgs, "player_profile": profile_msgs, "game": game_msgs}
+    seen = storage.read_current(spark, root + "/landing_days", schema=LANDING_DAYS_DDL)
+    since = {r.topic: r.newest_day for r in seen.collect()} if seen is not None else {}
     run_day = F.to_date(F.lit(run_ts).cast("timestamp"))
-    inputs = {}
-    for topic, base in (("team_season", team_msgs), ("player_profile", profile_msgs), ("game", game_msgs)):
-        from_log = topics.read_landed_topic(spark, root + "/raw", topic)
+    for topic, table in tables.items():
         from_pages = messages.decode_frame(page_records.where(F.col("topic") == topic).withColumn("dt", run_day),
-                                           "value", messages.TOPIC_DDL[topic], keep=("dt",))
-        # Written once and read back: every curated table, the audit and the merge reuse it,
-        # and the run's lineage is cut here.
-        path = storage.write_version(base.unionByName(from_log).unionByName(from_pages), f"{root}/inputs/{topic}")
-        inputs[topic] = spark.read.parquet(path)
-        report.add("curation_input", topic, inputs[topic].count(), "written", path)
-    curate_refresh(spark, inputs["team_season"], inputs["player_profile"], inputs["game"], league_teams,
+                                           "value", TOPIC_DDL[topic], keep=("dt",))
+        new = load.landed_between(table, since.get(topic)).unionByName(from_pages)
+        load.fold_newest(new, TOPIC_KEYS[topic], f"{root}/newest/{topic}")
+
+    def fold_landed(landed: DataFrame) -> None:
+        for topic in tables:
+            load.fold_newest(topics.landed_topic(landed, topic), TOPIC_KEYS[topic], f"{root}/newest/{topic}")
+        report.add("raw_landing", "raw", landed.count(), "landed", root + "/raw")
+
+    topics.await_all(topics.each_new_landing(spark, root + "/raw", root + "/checkpoints/newest", fold_landed))
+    days = [(topic, table.agg(F.max("dt")).first()[0]) for topic, table in tables.items()]
+    storage.write_version(spark.createDataFrame(days, LANDING_DAYS_DDL), root + "/landing_days")
+
+    newest = {topic: storage.read_current(spark, f"{root}/newest/{topic}") for topic in tables}
+    for topic, state in newest.items():
+        report.add("newest_versions", topic, state.count(), "written", f"{root}/newest/{topic}")
+    curate_refresh(spark, newest["team_season"], newest["player_profile"], newest["game"], league_teams,
                    season_calendar, serving_team_seasons, root, run_ts, blocking_rules, report)
 
     serving = storage.read_current(spark, root + "/serving/team_seasons") or serving_team_seasons

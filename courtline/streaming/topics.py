@@ -102,9 +102,19 @@ def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
         "topic", "topic_partition", "record_offset", "dt", "value")
 
 
-def read_landed_topic(spark: SparkSession, landed_root: str, topic: str) -> DataFrame:
+def each_new_landing(spark: SparkSession, landed_root: str, checkpoint: str, handle) -> StreamingQuery:
+    """Start handing what the raw log gained since the last call to ``handle``, as a DataFrame.
+
+    After a failure the same records are handed over again.
+    """
+    new = spark.readStream.schema(LANDED_DDL).json(landed_root)
+    return (new.writeStream.foreachBatch(lambda batch, _: handle(batch)).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def landed_topic(landed: DataFrame, topic: str) -> DataFrame:
     """Landed messages of one topic decoded with its schema, with their arrival day."""
-    lines = read_landed(spark, landed_root).where(F.col("topic") == F.lit(topic))
+    lines = landed.where(F.col("topic") == F.lit(topic))
     return messages.decode_frame(lines, "value", TOPIC_DDL[topic], keep=("dt",)).select(
         *[f.name for f in struct_type(TOPIC_DDL[topic]).fields], "dt")
 

@@ -6,12 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline import jobs
 from courtline.operators.quality import QualityGateError
 from courtline.plans import refresh
 from courtline.sources import storage
-from courtline.sources.tables import read_table
+from courtline.sources.tables import read_table, table_path
 from tests.compare import spark_rows
 from tests.conftest import data_root
 from tests.messages_builder import frame, profile
@@ -72,3 +73,21 @@ def test_season_gate_fails_the_run(spark):
     assert jobs.season_quality_gate(spark, folder).first().passed
     with pytest.raises(QualityGateError):
         jobs.season_quality_gate(spark, folder, season="1999-00")
+
+
+def test_second_daily_run_reads_new_days_only_and_equals_a_full_rebuild(spark, sf0001):
+    team, profiles, games, teams, seasons, serving = _inputs(spark, sf0001)
+    pages, records = read_table(spark, sf0001, "web_pages"), table_path(sf0001, "topic_records")
+    cutoff = games.selectExpr("percentile_approx(unix_date(dt), 0.5) AS d").selectExpr("date_from_unix_date(d)").first()[0]
+
+    def run(root, tables):
+        refresh.daily_refresh(spark, pages, records, *tables, teams, seasons, serving, jobs.league_codes(spark, sf0001),
+                              root, "2026-03-01 06:00:00", blocking_rules=())
+        return {name: spark_rows(refresh.published_table(spark, root, name)) for name in refresh.CURATED}
+
+    grown, rebuilt = tempfile.mkdtemp(prefix="daily-"), tempfile.mkdtemp(prefix="daily-")
+    everything = (team, profiles, games)
+    early = run(grown, [t.where(F.col("dt") <= cutoff) for t in everything])
+    # what the first run has read is gone from the tables, so the second can't read it again
+    late = run(grown, [t.where(F.col("dt") > cutoff) for t in everything])
+    assert late == run(rebuilt, everything) and late != early
