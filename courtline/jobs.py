@@ -565,7 +565,7 @@ def raw_landing(spark: SparkSession, folder: str, root: str | None = None) -> Da
     """Drain the topic stream into the raw log and read the landed records back."""
     root = root or scratch_path(spark, "raw-landing")
     stream = topics.file_record_stream(spark, _records_source(folder))
-    topics.await_all(topics.land_raw(stream, root + "/raw", root + "/quarantine", root + "/checkpoints"))
+    topics.await_all(topics.land_raw(stream, root + "/raw", root + "/checkpoint"))
     return topics.read_landed(spark, root + "/raw")
 
 

@@ -122,7 +122,7 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, tea
     report.add("page_ingest", "outbox", page_records.count(), "published", outbox)
 
     stream = topics.file_record_stream(spark, record_source)
-    topics.await_all(topics.land_raw(stream, root + "/raw", root + "/raw_quarantine", root + "/checkpoints/raw"))
+    topics.await_all(topics.land_raw(stream, root + "/raw", root + "/checkpoints/raw"))
 
     tables = {"team_season": team_msgs, "player_profile": profile_msgs, "game": game_msgs}
     seen = storage.read_current(spark, root + "/landing_days", schema=LANDING_DAYS_DDL)

@@ -5,9 +5,9 @@ broker time): Kafka in production, a folder of record files offline. Every job k
 its progress in a checkpoint folder, so a stopped job resumes where it left off and
 neither repeats nor loses records:
 
-* ``land_raw``: the append-only raw log, JSON lines in folders by topic and arrival
-  day, at most 200 records per file; values that are not one JSON object go to a
-  quarantine log instead. A record redelivered with the same (topic, partition,
+* ``land_raw``: the append-only raw log, JSON lines in folders by status, topic and
+  arrival day, at most 200 records per file; values that are not one JSON object get the
+  status quarantined, all others landed. A record redelivered with the same (topic, partition,
   offset) lands once (streaming dedup on that identity).
 * ``subscribe``: records decoded with their topic's schema.
 * ``latest_games``: the newest version of every game, kept as streaming aggregation
@@ -41,7 +41,8 @@ RECORD_DDL = ("topic string, topic_partition int, record_offset bigint, msg_key
               "record_ts timestamp")
 IDENTITY = ("topic", "topic_partition", "record_offset")
 TOPICS = ("team_season", "player_profile", "game")
-LANDED_DDL = "topic_partition int, record_offset bigint, record_ts timestamp, value string, topic string, dt date"
+LANDED_DDL = ("topic_partition int, record_offset bigint, record_ts timestamp, value string, status string, topic string, "
+              "dt date")
 MAX_RECORDS_PER_FILE = 200
 
 
@@ -80,34 +81,29 @@ def _path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def land_raw(records: DataFrame, landed_root: str, quarantine_root: str, checkpoint_root: str,
-             trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start landing the stream: one query for the raw log and one for the quarantine."""
-    unique = records.dropDuplicates(list(IDENTITY))
-    ok = messages.is_json_object(F.col("msg_value"))
-    rows = unique.select("topic", "topic_partition", "record_offset", "record_ts",
-                         F.col("msg_value").alias("value"), F.to_date("record_ts").alias("dt"), ok.alias("_ok"))
-    queries = []
-    for name, cond, root in (("landed", F.col("_ok"), landed_root), ("quarantine", ~F.col("_ok"), quarantine_root)):
-        w = (rows.where(cond).drop("_ok").writeStream.format("json").outputMode("append")
-             .partitionBy("topic", "dt").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-             .option("checkpointLocation", _path(checkpoint_root, name)))
-        queries.append(_trigger(w, trigger).start(root))
-    return queries
-
-
-def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
-    """The landed raw log (only files committed by the sink), one row per record."""
-    return spark.read.schema(LANDED_DDL).json(landed_root).select(
+def land_raw(records: DataFrame, log_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start landing the stream in the raw log; what is not one JSON object is quarantined there."""
+    status = F.when(messages.is_json_object(F.col("msg_value")), "landed").otherwise("quarantined")
+    rows = records.dropDuplicates(list(IDENTITY)).select(
+        "topic", "topic_partition", "record_offset", "record_ts", F.col("msg_value").alias("value"),
+        F.to_date("record_ts").alias("dt"), status.alias("status"))
+    w = (rows.writeStream.format("json").outputMode("append").partitionBy("status", "topic", "dt")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("checkpointLocation", checkpoint))
+    return _trigger(w, trigger).start(log_root)
+
+
+def read_landed(spark: SparkSession, log_root: str, status: str = "landed") -> DataFrame:
+    """The records of one status in the raw log (only files committed by the sink), one row per record."""
+    return spark.read.schema(LANDED_DDL).json(log_root).where(F.col("status") == F.lit(status)).select(
         "topic", "topic_partition", "record_offset", "dt", "value")
 
 
-def each_new_landing(spark: SparkSession, landed_root: str, checkpoint: str, handle) -> StreamingQuery:
-    """Start handing what the raw log gained since the last call to ``handle``, as a DataFrame.
+def each_new_landing(spark: SparkSession, log_root: str, checkpoint: str, handle) -> StreamingQuery:
+    """Start handing the records landed since the last call to ``handle``, as a DataFrame.
 
     After a failure the same records are handed over again.
     """
-    new = spark.readStream.schema(LANDED_DDL).json(landed_root)
+    new = spark.readStream.schema(LANDED_DDL).json(log_root).where("status = 'landed'")
     return (new.writeStream.foreachBatch(lambda batch, _: handle(batch)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -35,13 +35,13 @@ def test_raw_landing_exactly_once_across_restarts(spark):
     for i, part in enumerate(batches):
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(src, f"batch={i}"))
         stream = topics.file_record_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
-        topics.await_all(topics.land_raw(stream, root + "/raw", root + "/q", root + "/ck"))
+        topics.await_all(topics.land_raw(stream, root + "/raw", root + "/ck"))
     landed = topics.read_landed(spark, root + "/raw")
     want = (rec.where(messages.is_json_object(F.col("msg_value"))).select(
         "topic", "topic_partition", "record_offset", F.to_date("record_ts").alias("dt"),
         F.col("msg_value").alias("value")).distinct())
     assert spark_rows(landed) == spark_rows(want)
-    quarantined = spark.read.schema(topics.LANDED_DDL).json(root + "/q").count()
+    quarantined = topics.read_landed(spark, root + "/raw", "quarantined").count()
     assert quarantined == rec.where(~messages.is_json_object(F.col("msg_value"))).select(
         *topics.IDENTITY).distinct().count()
     files = [os.path.join(d, f) for d, _, fs in os.walk(root + "/raw") for f in fs if f.endswith(".json")]
