@@ -6,6 +6,11 @@ of the walk then serve as a hash: windows as long as a benchmark item are hashed
 and those that meet an item in any of them are compared with it word by word. Before that, windows
 that hold too few of the benchmark's word triples are skipped; every edit destroys at most three
 triples, so no window within the allowed distance is lost.
+
+The longer a window, the less often its hash survives edits and a shifted start. Long items are
+therefore cut into pieces, and windows as long as a piece are searched. In a passage within the
+allowed distance at least one piece has no more than its share of the edits. Around each place that
+may hold a piece, the whole item is compared.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ WORDS = re.compile(r"[^\W_]+")
 LEAKS = "array<struct<item_id: bigint, start_word: int, edits: int, similarity: double>>"
 # Walks per window, and steps of each walk that make up its hash.
 WALKS, SAMPLED = 16, 2
+# Longer items are cut into equal pieces of at most this many words.
+PIECE_WORDS = 40
 TRIPLE_BITS = 22
 # Documents searched in one go.
 LOT_DOCS = 2000
@@ -56,6 +63,17 @@ def best_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(by_end[end]), end - int(back.argmin())
 
 
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with overlapping ones made one."""
+    out: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if out and first <= out[-1][1]:
+            out[-1] = out[-1][0], max(last, out[-1][1])
+        else:
+            out.append((first, last))
+    return out
+
+
 class Benchmark:
     """The items of a benchmark, prepared for the search of many documents."""
 
@@ -63,7 +81,15 @@ class Benchmark:
         sequences = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= min_words]
         self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for _, s in sequences for w in s), 1)}
         self.items = [(i, np.array([self.vocabulary[w] for w in s])) for i, s in sequences]
-        self.allowed = {n: int(n * (1 - similarity) + 1e-9) for n in {len(s) for _, s in self.items}}
+        self.most_edits = [int(len(s) * (1 - similarity) + 1e-9) for _, s in self.items]
+        # Per piece its item, its first word there, and its words.
+        self.pieces = []
+        for k, (_, s) in enumerate(self.items):
+            at = 0
+            for piece in np.array_split(s, -(-len(s) // PIECE_WORDS)):
+                self.pieces.append((k, at, piece))
+                at += len(piece)
+        self.allowed = {n: int(n * (1 - similarity) + 1e-9) for n in {len(piece) for _, _, piece in self.pieces}}
         self.pad = max(self.allowed.values(), default=0) + 1
         # How often a triple occurs in an item at most: 0, 1, or 2 for more.
         self.triples = np.zeros(1 << TRIPLE_BITS, np.int8)
@@ -77,8 +103,8 @@ class Benchmark:
         self.factors = rng.integers(1, 1 << 40, (WALKS, SAMPLED)) * 2 + 1
         self.tables = {}
         for n in self.allowed:
-            members = np.array([k for k, (_, s) in enumerate(self.items) if len(s) == n])
-            flat = np.concatenate([self.items[k][1] for k in members])
+            members = np.array([k for k, (_, _, piece) in enumerate(self.pieces) if len(piece) == n])
+            flat = np.concatenate([self.pieces[k][2] for k in members])
             self.tables[n] = members, self.hashes(flat, np.arange(len(members)) * n, n)
 
     @staticmethod
@@ -128,6 +154,7 @@ class Benchmark:
         least = min(max(1, n - 3 - 3 * allowed) for n, allowed in self.allowed.items())
         reach = np.minimum(np.arange(len(shared)) + max(self.allowed) + self.pad, len(shared))
         hopeful = np.flatnonzero(before[reach] - before[:-1] >= least)
+        places: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for n, allowed in self.allowed.items():
             # Windows start every few words: the walks and the comparison bear a shifted start.
             stride = max(1, allowed // 2)
@@ -141,16 +168,24 @@ class Benchmark:
             pairs = {(int(s), int(m)) for walk in range(WALKS) for s, m in self._meet(starts, windows[walk], members, table[walk])}
             for start, member in sorted(pairs):
                 doc = int(np.searchsorted(begins, start, side="right")) - 1
-                if found[doc].get(member, (0, 0, 1, 0))[2] == 0:
-                    continue  # nothing is closer than an exact passage
-                item_id, item = self.items[member]
-                first = max(int(begins[doc]), start - allowed)
-                last = min(start + stride + n + allowed, int(begins[doc] + sizes[doc]))
-                if len(set(item.tolist()).difference(flat[first:last].tolist())) > allowed:
+                begin, end = int(begins[doc]), int(begins[doc] + sizes[doc])
+                k, at, piece = self.pieces[member]
+                if len(set(piece.tolist()).difference(flat[max(begin, start - allowed):min(start + stride + n + allowed, end)].tolist())) > allowed:
                     continue  # each word that the passage lacks costs an edit
+                # Edits before the piece shift the item's start, edits anywhere its end.
+                first = start - allowed - at - (self.most_edits[k] if at else 0)
+                last = start + stride + len(self.items[k][1]) - at + self.most_edits[k]
+                places.setdefault((doc, k), []).append((max(begin, first), min(last, end)))
+        for (doc, k), spans in places.items():
+            item_id, item = self.items[k]
+            for first, last in joined(spans):
+                if len(set(item.tolist()).difference(flat[first:last].tolist())) > self.most_edits[k]:
+                    continue
                 edits, place = best_passage(item, flat[first:last])
-                if edits <= allowed and (member not in found[doc] or edits < found[doc][member][2]):
-                    found[doc][member] = (item_id, first + place - int(begins[doc]), edits, 1 - edits / n)
+                if edits <= self.most_edits[k] and (k not in found[doc] or edits < found[doc][k][2]):
+                    found[doc][k] = (item_id, first + place - int(begins[doc]), edits, 1 - edits / len(item))
+                if not edits:
+                    break  # nothing is closer than an exact passage
         return [[leak for _, leak in sorted(f.items())] for f in found]
 
     @staticmethod

@@ -49,6 +49,23 @@ def test_exact_and_edited_items_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == planted
 
 
+def test_long_items_are_found_exact_and_edited(spark):
+    chance = random.Random(8)
+    words = lambda n: [chance.choice(WORDS) + chance.choice(WORDS) for _ in range(n)]
+    items = {i: words(n) for i, n in enumerate([60, 100, 200, 200, 400, 400, 700, 1000])}
+    docs, planted = [], {}
+    for i, item in items.items():
+        for share in (0, 0.1, 0.2):
+            text, edits = list(item), int(len(item) * share)
+            for at in chance.sample(range(1, len(item)), edits):  # the first word marks the start
+                text[at] = "other"
+            planted[len(docs), i] = (90, edits)
+            docs.append((len(docs), " ".join(words(90) + text + words(50))))
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.start_word, r.edits) for r in leaks.collect()} == planted
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f g h i")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs, items).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
