@@ -24,8 +24,14 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Any other string that may identify someone: at least five letters, digits and joining signs, one of them a digit.
-CANDIDATE = r"(?<![\p{L}\p{N}_])(?=[\p{L}._#/-]{0,20}[0-9])[\p{L}\p{N}][\p{L}\p{N}._#/-]{3,}+(?<=[\p{L}\p{N}])"
+# Any other string that may identify someone. Signs join its parts but never end it, so a closing full stop stays outside.
+# Digits in groups, with single spaces or brackets between them: at least four digits. A group that goes on as another word isn't one.
+GROUP = r"[0-9]++(?:[/-][0-9]++)*+(?![._#/-]*+[\p{L}\p{N}_@])"
+GROUPED = (r"(?=\(?(?:[0-9][()\x20/-]{0,3}){3}[0-9])"
+           rf"(?:\([0-9]++\)|{GROUP})(?:[\x20/-]?\([0-9]++\)|\x20{GROUP}|(?<=\))[/-]?{GROUP})++")
+# Letters, digits and joining signs: at least four characters, one of the first a digit.
+JOINED = r"(?=[\p{L}._#/-]{0,20}[0-9])(?=[\p{L}\p{N}._#/-]{3}[._#/-]*+[\p{L}\p{N}])[\p{L}\p{N}]++(?:[._#/-]++[\p{L}\p{N}]++)*+"
+CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_])(?:{GROUPED}|{JOINED})"
 SPAN = "array<struct<start: int, end: int, value: string, context: string>>"
 CONTEXT_CHARS = 60
 

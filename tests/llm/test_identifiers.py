@@ -48,3 +48,19 @@ def test_contexts_reveal_unseen_forms(spark):
     assert rows[50].spans == "phone:18:28" and rows[50].n_phone == 0
     assert rows[51].spans == rows[52].spans == "" and rows[3].spans == "phone:18:33"
     assert find_identifiers(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_contexts_reveal_forms_at_sentence_ends_and_in_groups(spark):
+    docs = [(i, f"Please call me on +1 555 010 {1000 + i} today") for i in range(60)]
+    forms = ["555-0134", "AB12345", "555 010 77", "020 7946 0958", "(020) 7946 0958", "(020)7946-0958", "030/1234 567", "555 (010) 77"]
+    ends = [".", "-", "/", "...", ",", ")", "", " today", ". 12 of us wait"]
+    cases = {100 + i: (form, end) for i, (form, end) in enumerate((f, e) for f in forms[:4] for e in ends)}
+    cases |= {200 + i: (form, ".") for i, form in enumerate(forms[4:])}
+    # A neighbour that is an identifier itself, or another word, stays apart.
+    cases |= {300: ("5550134", " 12ab"), 301: ("5550135", " 10@example.org")}
+    docs += [(i, f"please call me on {form}{end}") for i, (form, end) in cases.items()]
+    docs += [(400, "please call me on 5550136 10.0.0.1"), (401, "please call me on 12."), (402, "the room is 555 010 78.")]
+    rows = {r.doc_id: r.spans for r in find_identifiers(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, (form, _) in cases.items():
+        assert rows[i].split(",")[0] == f"phone:18:{18 + len(form)}", docs[i - 100]
+    assert rows[400] == "phone:18:25,ip:26:34" and rows[401] == rows[402] == ""
