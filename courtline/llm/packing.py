@@ -45,10 +45,31 @@ def id_type(rank_file: str) -> np.dtype:
     return np.dtype("<u2" if load_encoding(rank_file).n_vocab <= 65536 else "<u4")
 
 
+def parts_of(text: str) -> Iterator[str]:
+    """Parts of at most ``PART_CHARS``, cut where ``SPLIT`` cuts too, so that they encode as the whole text does.
+
+    Only a run of one kind of character that fills a part by itself is cut inside.
+    """
+    start = 0
+    while len(text) - start > PART_CHARS:
+        end = start + PART_CHARS
+        while end > start + 1:
+            last, following = text[end - 1], text[end]
+            if (last.isalpha() and not following.isalpha() or last.isdecimal() and not following.isnumeric()
+                    or not last.isspace() and following in " \t\r\n"):
+                break
+            end -= 1
+        else:
+            end = start + PART_CHARS
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def encode(text: str, rank_file: str) -> np.ndarray:
     """Ids of the whole text; decoding them gives the text back."""
     encoding = load_encoding(rank_file)
-    parts = [encoding.encode_ordinary(text[i:i + PART_CHARS]) for i in range(0, len(text), PART_CHARS)]
+    parts = [encoding.encode_ordinary(part) for part in parts_of(text)]
     return np.array(parts[0] if len(parts) == 1 else [i for p in parts for i in p], id_type(rank_file))
 
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from courtline.llm.packing import best_fit, default_vocabulary, id_type, load_encoding, pack_documents, position_ids
+from courtline.llm.packing import best_fit, default_vocabulary, encode, id_type, load_encoding, pack_documents, position_ids
 
 
 def plain_best_fit(lengths, width):
@@ -44,3 +44,11 @@ def test_round_trip(spark):
     decode = load_encoding(default_vocabulary()).decode
     assert {d: decode([i for o in sorted(p) for i in p[o]]) for d, p in parts.items()} == {d: t for d, t in docs.items() if t}
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_vocabulary()).count() == 0
+
+
+def test_long_texts_encode_as_a_whole():
+    chance = random.Random(12)
+    bits = ["basketball", " conference", " 2024", "31-17", "  ", "\n\n", "'s", "...", " été", "字", "。", "½", "\x1c", "\t"]
+    for weights in ([1] * 14, [0, 20] + [0] * 12, [0] * 9 + [20, 1, 0, 0, 0]):
+        text = "".join(chance.choices(bits, weights, k=120_000))
+        assert encode(text, default_vocabulary()).tolist() == load_encoding(default_vocabulary()).encode_ordinary(text)
