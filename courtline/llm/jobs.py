@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import chat, decontaminate, identifiers, language, mixing, neighbours, packing, simhash, token_counts, toxicity
+from courtline.llm import (alignment, chat, decontaminate, identifiers, language, mixing, near_vectors, neighbours, packing, quantise,
+                           simhash, token_counts, toxicity)
 from courtline.sources.tables import read_table
 
 
@@ -60,3 +61,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations with a legal order of roles, rendered turn by turn."""
     return chat.repair_conversations(read_table(spark, folder, "conversations"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with the error this makes."""
+    return quantise.quantise(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of the embeddings whose cosine is at least 0.95."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"), alignment.default_files())

@@ -32,3 +32,21 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     source = [c for c in ("source",) if c in docs.columns]
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("row_id"),
                        F.xxhash64("text", *source).alias("row_hash"))
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, keys: list[str], copies: str) -> DataFrame:
+    """Join each row with its key's row in ``table`` without gathering a common key in one task.
+
+    ``table`` has one row per key, and ``copies`` says how many rows have that key. At most a
+    thousand keys can have over a thousandth of all rows each, so their part of the table is small
+    enough to send to every task; the other keys are shuffled. NULL keys match each other.
+    """
+    key = [F.struct(*keys).alias("key")]
+    left = rows.select(*key, F.struct("*").alias("row"))
+    right = store(table.select(*key, F.struct(*[c for c in table.columns if c not in (*keys, copies)]).alias("found"), F.col(copies).alias("copies")), "keys")
+    most = (right.agg(F.sum("copies")).head()[0] or 0) // 1000
+    common = right.where(F.col("copies") > most).select("key", F.lit(True).alias("is_common"), F.col("found").alias("common"))
+    marked = left.join(F.broadcast(common), "key", "left")
+    done = marked.where("is_common").select("row.*", "common.*")
+    rest = marked.where("is_common is null").join(right.where(F.col("copies") <= most), "key")
+    return done.unionByName(rest.select("row.*", "found.*"))
