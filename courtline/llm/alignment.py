@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -20,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,8 +30,9 @@ from pyspark.sql.types import StructType
 from courtline.llm.packing import PART_CHARS, SPLIT
 from courtline.llm.shared import store
 
+LONG_GAP = re.compile(r"\s{50000}")
 PIECE_ENDS = 1 << 16
-LOT_CHARS = 1 << 20
+LOT_CHARS = 1 << 18
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>"
 
 
@@ -57,9 +60,9 @@ class ByteTokens:
         self.quick = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if merged == sorted(merged) else None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text; very long ones go to the encoder whose memory doesn't depend on runs of white space."""
-        return [self.quick.encode_ordinary(t) if self.quick and len(t) <= PART_CHARS else self.tokenizer.encode(t, add_special_tokens=False).ids
-                for t in texts]
+        """Ids of each text; the quick encoder can't take endless white space."""
+        return [self.quick.encode_ordinary(t) if self.quick and not (len(t) > PART_CHARS and LONG_GAP.search(t))
+                else self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 class PieceTokens:
@@ -159,25 +162,24 @@ def default_files() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def lots(texts: list[str | None]) -> Iterator[slice]:
-    """Runs of texts with about ``LOT_CHARS`` characters; a longer text is a lot of its own."""
+def lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts have about ``LOT_CHARS`` characters together, or one longer text."""
     start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text or "")
+    for i, chars in enumerate(pc.utf8_length(batch["text"]).to_pylist()):
+        held += chars or 0
         if held >= LOT_CHARS:
-            yield slice(start, i + 1)
+            yield batch.slice(start, i + 1 - start)
             start, held = i + 1, 0
-    yield slice(start, len(texts))
+    if start < batch.num_rows:
+        yield batch.slice(start)
 
 
 def _align_batches(files: tuple[str, str], schema: pa.Schema):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch["doc_id"], batch["text"].to_pylist()
-            for lot in lots(texts):
-                if rows := load_aligner(*files).align(texts[lot]):
-                    columns = [ids[lot.start:lot.stop], *zip(*rows)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            for lot in lots(batch):
+                columns = [lot["doc_id"], *zip(*load_aligner(*files).align(lot["text"].to_pylist()))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return align
 
