@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import merge, quality
-from courtline.plans import columns, curate, extract, ingest, load, monitor, refresh, serve
+from courtline.plans import columns, curate, export, extract, games, history, ingest, load, monitor, players, refresh, serve
 from courtline.session import ensure_utc, scratch_path
 from courtline.sources import messages, storage
 from courtline.sources.tables import read_table, table_path
@@ -225,6 +225,54 @@ def player_detail(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER
                                _curated(fact_player_season_stats, spark, folder, published), gender, person_key)
 
 
+# --- seasons compared ------------------------------------------------------------------
+
+def team_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's finished games with opponent, score, running record and streak."""
+    return games.team_game_log(_t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"))
+
+
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's strength per season from scoring margins and opponents."""
+    return games.team_ratings(_t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"))
+
+
+def player_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected points per game for every player's following season, beside the outcome."""
+    return players.player_projection(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "season_calendar"))
+
+
+def returning_production(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of last season's roster, minutes and points each team has back."""
+    return players.returning_production(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "player_profile_msgs"),
+                                        _t(spark, folder, "season_calendar"))
+
+
+# --- the log and the serving tables over time --------------------------------------------
+
+def serving_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each refresh wrote to the serving team seasons and what it replaced."""
+    return history.serving_history(_t(spark, folder, "team_season_msgs"), _t(spark, folder, "loaded_team_seasons"))
+
+
+def log_compaction(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rewrite the landed log without repeats and small files; rows per topic and day before and after."""
+    return history.log_compaction(_msg_tables(spark, folder), root or scratch_path(spark, "compacted-log"))
+
+
+def scrape_fill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each message field is filled per scrape day."""
+    return history.scrape_fill_report(_msg_tables(spark, folder))
+
+
+def dashboard_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the curated tables and the data of every dashboard page built from them."""
+    messages_by_topic = _msg_tables(spark, folder)
+    tables = refresh.curated_tables(*[messages_by_topic[topic] for topic in ("team_season", "player_profile", "game")])
+    directories = {name: _t(spark, folder, name) for name in ("league_teams", "season_calendar")}
+    return export.dashboard_export(tables | directories, root or scratch_path(spark, "dashboard"))
+
+
 # --- page extraction ------------------------------------------------------------------
 
 ROSTER_LABELS = extract.ROSTER_HEADER

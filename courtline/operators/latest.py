@@ -20,19 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 
-def tiebreak_columns(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    """Deterministic tie-break: every remaining scalar or struct column, descending, NULLs last.
+def version_order(df: DataFrame, keys: Sequence[str], version: str = "scraped_at") -> list[str]:
+    """The columns that decide between versions of a key, most important first; the greatest wins, NULL is lowest.
 
-    Versions that tie on the version column are compared on their payload, so the
-    winner does not depend on input order. List columns are left out: two versions that
-    agree on every other column and the version time are treated as the same scrape.
+    Versions that tie on the version column are compared on every other scalar or struct
+    column, so the winner does not depend on input order. List columns are left out: two
+    versions that agree on everything else are treated as the same scrape.
     """
-    out = []
-    for f in df.schema.fields:
-        if f.name in exclude or isinstance(f.dataType, (ArrayType, MapType)):
-            continue
-        out.append(F.col(f.name).desc_nulls_last())
-    return out
+    return [version] + [f.name for f in df.schema.fields
+                        if f.name not in (*keys, version) and not isinstance(f.dataType, (ArrayType, MapType))]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = "scraped_at",
@@ -46,7 +42,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = "scraped_a
     if drop_null_keys:
         for k in keys:
             df = df.where(F.col(k).isNotNull())
-    order = [F.col(version).desc_nulls_last(), *tiebreak_columns(df, [*keys, version])]
+    order = [F.col(c).desc_nulls_last() for c in version_order(df, keys, version)]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
 
