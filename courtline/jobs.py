@@ -51,9 +51,9 @@ def player_stats_flat(spark: SparkSession, folder: str) -> DataFrame:
     return curate.player_stats_flat(_t(spark, folder, "player_profile_msgs"))
 
 
-def fact_game(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated games: the newest version of each identified game with its parsed date."""
-    return curate.fact_game(_t(spark, folder, "game_msgs"))
+def fact_game(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Curated games: the newest version of each identified game, from the snapshot written under ``root``."""
+    return load.snapshot_write(curate.fact_game(_t(spark, folder, "game_msgs")), root or scratch_path(spark, "curated-games"))
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +197,8 @@ def leaderboard_snapshot(spark: SparkSession, folder: str, n: int = 20, publishe
 def recent_games(spark: SparkSession, folder: str, gender: str = DEFAULT_GENDER, season: str = DEFAULT_SEASON,
                  n: int = 200, published: str | None = None) -> DataFrame:
     """The most recent games of one gender and season, undated games last."""
-    return serve.recent_games(_curated(fact_game, spark, folder, published), gender, season, n)
+    table = refresh.published_table(spark, published, "fact_game") if published else curate.fact_game(_t(spark, folder, "game_msgs"))
+    return serve.recent_games(table, gender, season, n)
 
 
 def standings_view(spark: SparkSession, folder: str, league: str = DEFAULT_LEAGUE, published: str | None = None) -> DataFrame:
@@ -372,10 +373,9 @@ def league_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_quarantine(spark: SparkSession, folder: str, quarantine_root: str | None = None) -> DataFrame:
     """Status of every stored page; pages set aside are written with their reason under ``quarantine_root``."""
-    status = extract.page_status(_t(spark, folder, "web_pages"))
-    quarantine_root = quarantine_root or scratch_path(spark, "page-quarantine")
-    storage.write_version(status.where(F.col("status") != "parsed"), quarantine_root)
-    return status
+    pages = _t(spark, folder, "web_pages")
+    storage.write_version(extract.pages_set_aside(pages), quarantine_root or scratch_path(spark, "page-quarantine"))
+    return extract.page_status(pages)
 
 
 # --- cell and column cleaning -----------------------------------------------------------

@@ -13,6 +13,7 @@ fail loudly.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,17 @@ def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: Data
     return report
 
 
+def check_season(team_seasons: list[DataFrame], season: str) -> None:
+    """Stop a run whose serving table would have no team in ``season``, before anything is published."""
+    rows = reduce(DataFrame.unionByName, [t.select("season") for t in team_seasons])
+    if not season_gate(rows, season).first()["passed"]:
+        raise QualityGateError(f"nothing was published: no team rows for season {season}")
+
+
 def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, team_msgs: DataFrame,
                   profile_msgs: DataFrame, game_msgs: DataFrame, league_teams: DataFrame,
                   season_calendar: DataFrame, serving_team_seasons: DataFrame, league_codes, out_root: str,
-                  run_ts: str, season: str = "2025-26", blocking_rules=monitor.AUDIT_RULES,
-                  fail_on_gate: bool = False) -> DataFrame:
+                  run_ts: str, season: str = "2025-26", blocking_rules=monitor.AUDIT_RULES) -> DataFrame:
     """The scheduled run: pages to messages, stream to landed log, curate, publish, season gate.
 
     ``pages`` are the pages to read in this run; giving earlier ones again changes nothing. Of the
@@ -146,12 +153,11 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, tea
     newest = {topic: storage.read_current(spark, f"{root}/newest/{topic}") for topic in tables}
     for topic, state in newest.items():
         report.add("newest_versions", topic, state.count(), "written", f"{root}/newest/{topic}")
+    served = storage.read_current(spark, root + "/serving/team_seasons")
+    check_season([served or serving_team_seasons, newest["team_season"]], season)
     curate_refresh(spark, newest["team_season"], newest["player_profile"], newest["game"], league_teams,
                    season_calendar, serving_team_seasons, root, run_ts, blocking_rules, report)
 
-    serving = storage.read_current(spark, root + "/serving/team_seasons") or serving_team_seasons
-    gate = season_gate(serving, season).first()
-    report.add("season_gate", season, gate["n"], "passed" if gate["passed"] else "failed")
-    if fail_on_gate and not gate["passed"]:
-        raise QualityGateError(f"no team rows for season {season}")
+    gate = season_gate(storage.read_current(spark, root + "/serving/team_seasons"), season).first()
+    report.add("season_gate", season, gate["n"], "passed")
     return report.frame(spark)

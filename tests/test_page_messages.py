@@ -76,3 +76,18 @@ def test_page_ingest_sets_bad_pages_apart(spark):
     assert sorted((r.topic, r.msg_key) for r in recs.collect()) == [("game", "7"), ("team_season", "MBB:Northfield:2025-26")]
     q = spark.read.parquet(os.path.join(root, "q"))
     assert sorted((r.page_id, r.status, r.error) for r in q.collect()) == [(2, "failed", "season"), (3, "empty", None)]
+
+
+def test_no_break_spaces_set_words_apart(spark):
+    team = "<p>Head&nbsp;Coach:&nbsp;Ann Smith, Other&nbsp;staff: Bo</p><p>League:&nbsp;MCC&nbsp;East</p>"
+    player = "<p>Pat Doe</p><p>from&nbsp;North Bay,&nbsp;ON,&nbsp;Guard&nbsp;6&nbsp;-&nbsp;4</p><p>Highschool:&nbsp;Hill HS&nbsp;Playing career: x</p>"
+    s = extract.read_structure(pages(spark, [(1, "team_season", "u", "MBB", "2025-26", "A", team, TS), (2, "player_profile", "u", "MBB", None, "p", player, TS)]))
+    assert tuple(extract.team_header(s.where("page_id = 1"), F.lit("MCC")).first()) == (1, "Ann Smith", "MCC", "East")
+    assert extract.player_name(s.where("page_id = 2")).first().full_name == "Pat Doe"
+    assert tuple(extract.player_bio(s.where("page_id = 2")).first()) == (2, "North Bay,\u00a0ON", "Guard", "6\u00a0-\u00a04", 76, "Hill HS")
+
+
+def test_pages_set_aside_keep_their_markup(spark):
+    stored = pages(spark, [(1, "team_season", "u", "MBB", None, "A", "<p>x</p>", TS), (2, "game", "u", "MBB", "2025-26", None, "", TS),
+                           (3, "game", "u", "MBB", "2025-26", None, "<p>y</p>", TS)])
+    assert sorted((r.page_id, r.html, r.status, r.error) for r in extract.pages_set_aside(stored).collect()) == [(1, "<p>x</p>", "failed", "season"), (2, "", "empty", None)]

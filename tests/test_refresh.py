@@ -75,6 +75,18 @@ def test_season_gate_fails_the_run(spark):
         jobs.season_quality_gate(spark, folder, season="1999-00")
 
 
+def test_daily_run_stops_before_publishing_a_season_without_teams(spark, sf0001):
+    *tables, teams, seasons, serving = _inputs(spark, sf0001)
+    with pytest.raises(QualityGateError, match="1999-00"):
+        refresh.check_season([serving, tables[0]], "1999-00")
+    refresh.check_season([serving.limit(0), tables[0]], "2025-26")
+    root = tempfile.mkdtemp(prefix="daily-")
+    with pytest.raises(QualityGateError, match="nothing was published: no team rows for season 1999-00"):
+        refresh.daily_refresh(spark, read_table(spark, sf0001, "web_pages").limit(0), table_path(sf0001, "topic_records"), *tables, teams, seasons,
+                              serving, jobs.league_codes(spark, sf0001), root, "2026-03-01 06:00:00", season="1999-00")
+    assert not os.path.exists(root + "/snapshots") and not os.path.exists(root + "/serving")
+
+
 def test_second_daily_run_reads_new_days_only_and_equals_a_full_rebuild(spark, sf0001):
     team, profiles, games, teams, seasons, serving = _inputs(spark, sf0001)
     pages, records = read_table(spark, sf0001, "web_pages"), table_path(sf0001, "topic_records")
