@@ -10,7 +10,9 @@ Everything here is a column expression or a DataFrame operation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.shared import store
@@ -34,15 +36,21 @@ JOINED = r"(?=[\p{L}._#/-]{0,20}[0-9])(?=[\p{L}\p{N}._#/-]{3}[._#/-]*+[\p{L}\p{N
 CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_])(?:{GROUPED}|{JOINED})"
 SPAN = "array<struct<start: int, end: int, value: string, context: string>>"
 CONTEXT_CHARS = 60
+BLOCK = 128
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def spans(text: Column, pattern: str) -> Column:
     """Array of the pattern's matches: start, end (exclusive), value, and the two words before it.
 
     The text between matches gives their places, so each pattern runs over the text twice at most.
+    Places are added up in blocks: a list grows by copying, so it is kept short until all are joined.
     """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def add(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.length(pair["gap"])
@@ -52,8 +60,21 @@ def spans(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), context.alias("context"))
         return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
 
-    matches = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.aggregate(matches, empty, add, lambda done: done["found"])
+    def begin(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(kind).alias("found"))
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["value"]))
+        return F.struct((so_far["at"] + size).alias("at"), F.concat(so_far["found"], F.array(so_far["at"])).alias("found"))
+
+    def place(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, begin(F.lit(0), "array<int>"), add_block, lambda done: done["found"])
+        return F.flatten(F.zip_with(blocks, starts, lambda block, at: F.aggregate(block, begin(at, SPAN), add, lambda done: done["found"])))
+
+    def cut(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(matches) / BLOCK).cast("int")), lambda i: F.slice(matches, i * BLOCK + 1, BLOCK))
+
+    return once(once(F.filter(pairs, lambda p: p["value"].isNotNull()), cut), place)
 
 
 def luhn(digits: Column) -> Column:
@@ -112,6 +133,19 @@ def learn_contexts(mentions: DataFrame, min_values: int = 3, min_score: float =
     return contexts
 
 
+def without_overlaps(mentions: DataFrame) -> DataFrame:
+    """The mentions without the candidates (kind NULL) that overlap a span of known kind in their row.
+
+    Rows are read in order of place, so the work grows with the mentions and not with their pairs.
+    """
+    known = F.col("kind").isNotNull()
+    forward = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backward = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.coalesce(F.max(F.when(known, F.col("end"))).over(forward) > F.col("start"), F.lit(False))
+    followed = F.coalesce(F.min(F.when(known, F.col("start"))).over(backward) < F.col("end"), F.lit(False))
+    return mentions.withColumn("reached", reached).withColumn("followed", followed).where(known | ~(F.col("reached") | F.col("followed"))).drop("reached", "followed")
+
+
 def find_identifiers(docs: DataFrame, min_values: int = 3, min_score: float = 0.6) -> DataFrame:
     """Personal identifiers of every document; one row per document.
 
@@ -126,13 +160,12 @@ def find_identifiers(docs: DataFrame, min_values: int = 3, min_score: float = 0.
         F.when(F.col("text").rlike("[0-9]"), spans(F.col("text"), CANDIDATE)).otherwise(F.array().cast(SPAN)).alias("candidate"))
     found = store(found, "spans")
 
-    known = F.concat(*[F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["context"].alias("context"), s["value"].alias("value"),
-                                                                       s["start"].alias("start"), s["end"].alias("end"))) for kind in KINDS])
-    every = F.concat(*KINDS)
-    free = F.filter("candidate", lambda c: ~F.exists(every, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    fresh = F.transform(free, lambda s: F.struct(F.lit(None).cast("string").alias("kind"), s["context"].alias("context"), s["value"].alias("value"),
-                                                 s["start"].alias("start"), s["end"].alias("end")))
-    mentions = found.select("row", F.explode(F.concat(known, fresh)).alias("m")).select("row", "m.*")
+    def mention(kind: str | None, column: str) -> Column:
+        return F.transform(column, lambda s: F.struct(F.lit(kind).cast("string").alias("kind"), s["context"].alias("context"), s["value"].alias("value"),
+                                                      s["start"].alias("start"), s["end"].alias("end")))
+
+    known = F.concat(*[mention(kind, kind) for kind in KINDS])
+    mentions = without_overlaps(found.select("row", F.explode(F.concat(known, mention(None, "candidate"))).alias("m")).select("row", "m.*"))
     contexts = learn_contexts(mentions, min_values, min_score)
     best = contexts.groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("new_kind"))
     learned = (mentions.where("kind is null").join(best, "context")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from courtline.llm.identifiers import find_identifiers
 
@@ -64,3 +65,12 @@ def test_contexts_reveal_forms_at_sentence_ends_and_in_groups(spark):
     for i, (form, _) in cases.items():
         assert rows[i].split(",")[0] == f"phone:18:{18 + len(form)}", docs[i - 100]
     assert rows[400] == "phone:18:25,ip:26:34" and rows[401] == rows[402] == ""
+
+
+def test_many_identifiers_in_one_text(spark):
+    """A server log of a megabyte takes seconds, since the work grows with its matches only."""
+    log = "".join(f"client {i % 250}.{i // 250 % 250}.7.9 port a{i}b. " for i in range(40_000))
+    started = time.monotonic()
+    row = find_identifiers(spark.createDataFrame([(1, log), (2, "client a7b.")], "doc_id long, text string")).where("doc_id = 1").first()
+    assert row.n_ip == 40_000 and row.base_sha256 == hashlib.sha256(base_places(log).encode()).hexdigest()
+    assert time.monotonic() - started < 120
