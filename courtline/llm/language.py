@@ -138,23 +138,26 @@ def learn_languages(docs: DataFrame, passages: int = 32, passage_chars: int = 80
 
 
 def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
-    """Struct of the predicted language and a score.
+    """Struct of the predicted language, a score and phrase_bytes.
 
     The score is the share of the runner-up's phrases in those of the best two: 0.5 is a toss-up,
     and near 1 the winner needs far fewer phrases. A tie goes to the language that sorts first.
     Texts that are NULL or have no letter get ``und`` with score 0; so does every text when no
-    language was learned.
+    language was learned. phrase_bytes is the average length of a phrase in the predicted language:
+    in a language that was not learned, all phrases are short.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, phrase_bytes double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        counts = phrases([plain(t or "") for t in texts], samples)
+        plainly = [plain(t or "") for t in texts]
+        counts = phrases(plainly, samples)
         best = counts.argmin(axis=1)
         two = np.sort(np.concatenate([counts, np.full((len(counts), 1), counts.max(initial=1) * 4)], axis=1), axis=1)
         score = two[:, 1] / np.maximum(two[:, 0] + two[:, 1], 1)
-        return pd.DataFrame({"lang_pred": [samples[i][0] for i in best], "score": score})
+        length = np.array([len(t) for t in plainly]) / np.maximum(two[:, 0], 1)
+        return pd.DataFrame({"lang_pred": [samples[i][0] for i in best], "score": score, "phrase_bytes": length})
 
-    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("phrase_bytes"))
     if not samples:
         return nothing
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), identify(text)).otherwise(nothing)

@@ -17,6 +17,17 @@ def test_stages_keep_the_columns_and_end_in_packed_rows(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
 
 
+def test_documents_in_unknown_languages_go(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents")
+    # Made up for the test: texts in languages that no document is labelled with, one without letters, and a short one.
+    texts = {-1: "Це звичайний текст українською мовою, якого тут ніхто ніколи не навчав.", -2: "これは日本語の文章です。" * 5, -3: "12 + 30 = 42", -4: "Yes.",
+             -5: "To jest zwykły polski tekst, którego nikt nie uczył maszyny przed tym dniem. " * 4}
+    more = spark.createDataFrame([(i, t, None, "web", len(t)) for i, t in texts.items()], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(more), sf0001).select("doc_id").collect()}
+    assert kept & texts.keys() == {-4}
+    assert len(kept) == 1 + docs.where(r"text rlike '\\p{L}'").count()
+
+
 def test_no_documents(spark, sf0001):
     docs = read_table(spark, sf0001, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES:
