@@ -14,11 +14,19 @@ from courtline.llm.shared import store
 from courtline.sources.tables import read_table
 
 
+# Bytes that the phrases of a text have on average, at least, if it is in a language the samples teach. Clean documents have
+# 5, other languages 1 to 2. Short texts may be mostly numbers, so only texts far from every language count there.
+LONG_CHARS, LEAST_IN_LONG, LEAST_IN_SHORT = 200, 2.1, 1.4
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: NULL, empty, or no letter at all."""
+    """Drop documents in no language that the labelled ones teach, and those without a letter."""
     samples = language.learn_languages(docs)
-    guess = language.language_of(F.col("text"), samples)["lang_pred"]
-    return docs.where(guess != language.UNKNOWN) if samples else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = language.language_of(F.col("text"), samples)
+    least = F.when(F.length("text") >= LONG_CHARS, LEAST_IN_LONG).otherwise(LEAST_IN_SHORT)
+    return docs.where((guess["lang_pred"] != language.UNKNOWN) & (guess["phrase_bytes"] >= least))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
