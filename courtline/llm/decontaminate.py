@@ -11,19 +11,27 @@ The longer a window, the less often its hash survives edits and a shifted start.
 therefore cut into pieces, and windows as long as a piece are searched. In a passage within the
 allowed distance at least one piece has no more than its share of the edits. Around each place that
 may hold a piece, the whole item is compared.
+
+A few words are too short for a hash and, with an edit, occur by chance. Short items are therefore
+looked up word by word in a tree of their beginnings and have to occur exactly.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = re.compile(r"[^\W_]+")
+from courtline.llm.shared import store
+
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 LEAKS = "array<struct<item_id: bigint, start_word: int, edits: int, similarity: double>>"
 # Walks per window, and steps of each walk that make up its hash.
 WALKS, SAMPLED = 16, 2
@@ -37,6 +45,7 @@ LOT_CHARS = 16_000_000
 
 
 def words_of(text: str | None) -> list[str]:
+    """Lower-case runs of letters and digits; in scripts without spaces each character is a word."""
     return WORDS.findall((text or "").lower())
 
 
@@ -74,13 +83,44 @@ def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+class ShortItems:
+    """Items of few words, as a tree of their beginnings that all places of a text walk down together."""
+
+    def __init__(self, items: list[tuple[int, list[int]]]):
+        self.width = 1 + max((w for _, words in items for w in words), default=0)
+        steps: dict[int, int] = {}  # node before and word, as one number, to the node after
+        self.ending: dict[int, list[int]] = {}
+        for item_id, words in items:
+            node = 0
+            for word in words:
+                node = steps.setdefault(node * self.width + word, len(steps) + 1)
+            self.ending.setdefault(node, []).append(item_id)
+        self.steps = np.array(sorted(steps), np.int64)
+        self.nodes = np.array([steps[s] for s in self.steps.tolist()], np.int64)
+
+    def places(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(start, item id) of every occurrence. Word 0 is in no item; the text has to end with it."""
+        starts, nodes, depth = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+        while len(starts) and len(self.steps):
+            words = text[starts + depth]
+            wanted = nodes * self.width + words
+            at = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+            goes_on = (self.steps[at] == wanted) & (words < self.width)
+            starts, nodes, depth = starts[goes_on], self.nodes[at[goes_on]], depth + 1
+            for k in np.flatnonzero(np.isin(nodes, list(self.ending))):
+                for item_id in self.ending[int(nodes[k])]:
+                    yield int(starts[k]), item_id
+
+
 class Benchmark:
     """The items of a benchmark, prepared for the search of many documents."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], similarity: float, min_words: int):
-        sequences = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= min_words]
+    def __init__(self, items: tuple[tuple[int, str], ...], similarity: float, exact_below: int):
+        sequences = [(i, words_of(t)) for i, t in items]
         self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for _, s in sequences for w in s), 1)}
-        self.items = [(i, np.array([self.vocabulary[w] for w in s])) for i, s in sequences]
+        numbered = [(i, [self.vocabulary[w] for w in s]) for i, s in sequences if s]
+        self.short = ShortItems([(i, s) for i, s in numbered if len(s) < exact_below])
+        self.items = [(i, np.array(s)) for i, s in numbered if len(s) >= exact_below]
         self.most_edits = [int(len(s) * (1 - similarity) + 1e-9) for _, s in self.items]
         # Per piece its item, its first word there, and its words.
         self.pieces = []
@@ -131,6 +171,7 @@ class Benchmark:
     def leaks(self, texts: list[str | None]) -> list[list[tuple[int, int, int, float]]]:
         """Per text the items it holds, each at its best place."""
         found: list[dict[int, tuple[int, int, int, float]]] = [{} for _ in texts]
+        exact: list[dict[int, tuple[int, int, int, float]]] = [{} for _ in texts]
         lookup = self.vocabulary.get
         flat, sizes, gap = [], [], [0] * self.pad
         for text in texts:
@@ -140,8 +181,17 @@ class Benchmark:
             sizes.append(len(words))
         flat, sizes = np.array(flat, np.int64), np.array(sizes)
         begins = np.cumsum(sizes + self.pad) - sizes - self.pad
-        if not self.items or len(flat) < 3:
-            return [[] for _ in texts]
+        for start, item_id in self.short.places(flat):
+            doc = int(np.searchsorted(begins, start, side="right")) - 1
+            place = start - int(begins[doc])
+            if item_id not in exact[doc] or place < exact[doc][item_id][1]:
+                exact[doc][item_id] = (item_id, place, 0, 1.0)
+        if self.items and len(flat) >= 3:
+            self._search_long(flat, sizes, begins, found)
+        return [[leak for _, leak in sorted(f.items())] + [leak for _, leak in sorted(e.items())] for f, e in zip(found, exact)]
+
+    def _search_long(self, flat: np.ndarray, sizes: np.ndarray, begins: np.ndarray, found: list[dict[int, tuple[int, int, int, float]]]) -> None:
+        """Add the items that are compared by edits to each text's ``found``."""
         keys = self.triple_keys(flat)
         times = self.triples[keys]
         shared = (times > 0) & (flat[:-2] > 0) & (flat[1:-1] > 0) & (flat[2:] > 0)
@@ -186,7 +236,6 @@ class Benchmark:
                     found[doc][k] = (item_id, first + place - int(begins[doc]), edits, 1 - edits / len(item))
                 if not edits:
                     break  # nothing is closer than an exact passage
-        return [[leak for _, leak in sorted(f.items())] for f in found]
 
     @staticmethod
     def _meet(starts: np.ndarray, hashes: np.ndarray, members: np.ndarray, table: np.ndarray):
@@ -197,16 +246,16 @@ class Benchmark:
                 yield starts[k], members[m]
 
 
-@lru_cache(maxsize=4)
-def load_benchmark(items: tuple[tuple[int, str], ...], similarity: float, min_words: int) -> Benchmark:
-    """The prepared items, built once in each Python process."""
-    return Benchmark(items, similarity, min_words)
+@lru_cache(maxsize=1)
+def load_benchmark(items: tuple[tuple[int, str], ...], similarity: float, exact_below: int) -> Benchmark:
+    """The prepared items of one lot, built once in each Python process."""
+    return Benchmark(items, similarity, exact_below)
 
 
-def _search(text: Column, items: tuple[tuple[int, str], ...], similarity: float, min_words: int) -> Column:
+def _search(text: Column, items: tuple[tuple[int, str], ...], similarity: float, exact_below: int) -> Column:
     @F.pandas_udf(LEAKS)
     def leaks(texts: pd.Series) -> pd.Series:
-        benchmark, out = load_benchmark(items, similarity, min_words), []
+        benchmark, out = load_benchmark(items, similarity, exact_below), []
         for lo in range(0, len(texts), LOT_DOCS):
             out += benchmark.leaks(texts.iloc[lo:lo + LOT_DOCS].tolist())
         return pd.Series([[dict(zip(("item_id", "start_word", "edits", "similarity"), leak)) for leak in found] for found in out], dtype=object)
@@ -214,27 +263,34 @@ def _search(text: Column, items: tuple[tuple[int, str], ...], similarity: float,
     return leaks(text)
 
 
-def leaked_items(text: Column, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 8) -> Column:
-    """Array of the ``benchmark`` items (item_id, text) that a text holds; empty if none.
-
-    A text holds an item when some passage of it turns into the item with at most
-    ``1 - similarity`` edits per word of the item. Case and punctuation don't count. Items of fewer
-    than ``min_words`` words occur in clean text by chance and are never reported; neither are NULL
-    and empty items. NULL and empty texts hold nothing.
-    """
-    chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    lots = 1 + chars // LOT_CHARS
-    lot = F.pmod(F.xxhash64("text"), F.lit(lots))
+def benchmark_lots(benchmark: DataFrame, lot_chars: int = LOT_CHARS) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The items (item_id, text) in lots of about ``lot_chars`` characters, each collected when it is asked for."""
     known = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
-    found = [_search(text, tuple(sorted(((r.item_id, r.text) for r in known.where(lot == n).collect()), key=repr)), similarity, min_words)
-             for n in range(lots)]
-    return F.concat(*found)
+    lots = 1 + (known.agg(F.sum(F.length("text"))).first()[0] or 0) // lot_chars
+    for n in range(lots):
+        lot = known.where(F.pmod(F.xxhash64("text"), F.lit(lots)) == n)
+        yield tuple(sorted(((r.item_id, r.text) for r in lot.collect()), key=repr))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, exact_below: int = 8, lot_chars: int = LOT_CHARS) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, start_word, edits, similarity.
 
-    start_word counts the document's words from 0. Repeated documents each give their rows.
+    A text holds an item when some passage of it turns into the item with at most
+    ``1 - similarity`` edits per word of the item. Items of fewer than ``exact_below`` words have to
+    occur word for word. Case and punctuation don't count. NULL and empty texts hold nothing, and
+    NULL, empty and wordless items are in no text. Whole texts are searched, however long; a text has
+    to fit in one task. start_word counts the document's words from 0. Repeated documents each give
+    their rows. The benchmark is searched lot by lot, so its size is not limited by memory.
     """
-    leaks = leaked_items(F.col("text"), benchmark, similarity, min_words)
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    found = [store(docs.select("doc_id", F.explode(_search(F.col("text"), items, similarity, exact_below)).alias("leak")).select("doc_id", "leak.*"), "leaks")
+             for items in benchmark_lots(benchmark, lot_chars)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, exact_below: int = 8, lot_chars: int = LOT_CHARS) -> DataFrame:
+    """The documents that hold no benchmark item (see ``find_leaks``), with all their columns."""
+    kept = docs
+    for n, items in enumerate(benchmark_lots(benchmark, lot_chars)):
+        kept = store(kept, "kept") if n else kept
+        kept = kept.where(F.size(_search(F.col("text"), items, similarity, exact_below)) == 0)
+    return kept

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from courtline.llm.decontaminate import best_passage, find_leaks
+from courtline.llm.decontaminate import best_passage, find_leaks, without_leaks, words_of
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "so") for b in ("la", "ne", "ri", "po", "du", "ga", "ve")]
 
@@ -69,3 +69,26 @@ def test_long_items_are_found_exact_and_edited(spark):
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f g h i")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(docs, items).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "今天的天气非常好我们一起去公园散步吧"
+    items = [(1, "Yes"), (2, "two words"), (3, "one two three four five six seven"), (4, chinese), (5, "好吧"), (6, "two words"), (7, "!?")]
+    docs = [(1, "oh yes, yes"), (2, "Two, words two words"), (3, "a one two three four five six seven"), (4, "one two three four five six eight"),
+            (5, "他说" + chinese.replace("公", "花") + "然后"), (6, "真的好吧"), (7, "yesterday two wordsmiths"), (8, None), (2, "Two, words two words"), (9, "")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    expected = sorted([(1, 1, 1, 0), (2, 2, 0, 0), (2, 6, 0, 0), (2, 2, 0, 0), (2, 6, 0, 0), (3, 3, 1, 0), (5, 4, 2, 1), (6, 5, 2, 0)])
+    for lot_chars in (10, 1000):  # many lots, one lot
+        leaks = find_leaks(docs, items, lot_chars=lot_chars)
+        assert sorted((r.doc_id, r.item_id, r.start_word, r.edits) for r in leaks.collect()) == expected
+        assert sorted(r.doc_id for r in without_leaks(docs, items, lot_chars=lot_chars).collect()) == [4, 7, 8, 9]
+
+
+def test_short_items_match_a_plain_search(spark):
+    chance = random.Random(2)
+    some = lambda n: " ".join(chance.choice("abc") for _ in range(n))
+    items, docs = [(i, some(chance.randint(1, 7))) for i in range(40)], [(d, some(chance.randint(0, 30))) for d in range(60)]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    plain = {(d, i, f" {text} ".index(f" {item} ") // 2) for d, text in docs for i, item in items if f" {item} " in f" {text} "}
+    assert {(r.doc_id, r.item_id, r.start_word) for r in leaks.collect()} == plain and leaks.count() == len(plain)
+    assert words_of("Ab-c 漢字x") == ["ab", "c", "漢", "字", "x"]
