@@ -1,13 +1,15 @@
 """Toxicity scores from a weighted lexicon that labelled texts teach.
 
 Look-alike letters and digits used as letters are folded first. An Aho-Corasick automaton then finds
-every lexicon entry that starts a word, in one pass over the text whatever the lexicon's size. The
-longest entry at a place decides, so a longer harmless phrase overrules a shorter toxic stem. The sum
-of the weights, reduced for longer texts, is turned into a probability.
+every lexicon entry that starts a word, in one pass over the text whatever the lexicon's size. Harmless
+words and phrases are entries too, and a toxic entry inside one of them doesn't count. The sum of the
+weights, reduced for longer texts, is turned into a probability.
 """
 
 from __future__ import annotations
 
+import re
+import warnings
 from functools import lru_cache
 from math import sqrt
 
@@ -21,43 +23,65 @@ from courtline.llm.shared import bucket_of, store
 # Digits and signs written for letters, then Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = "013457@$" + "аеорсухіјѕ" + "αερικντοχ"
 MEANT = "oieasta" + "s" + "aeopcyxijs" + "aepikvtox"
-# Shortest and longest word beginning that the lexicon may hold, and its number of entries.
-STEM_CHARS, MAX_ENTRIES = (4, 12), 5000
+# Numbers and amounts: runs of digits and such signs without a letter beside them.
+NUMBERS = r"(?<![\p{L}\p{N}@$])[\p{N}@$]++(?!\p{L})"
+LETTERS = re.compile(r"[^\W\d_]+")
+# Shortest and longest word beginning that the lexicon may hold.
+STEM_CHARS = (4, 12)
 # Labelled documents that the lexicon and the calibration are learned from.
 SAMPLE_DOCS = 20_000
 
 
 def folded(text: Column) -> Column:
-    """Lower-case words of letters between single spaces, with look-alikes folded; NULL gives a space."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.translate(F.lower(F.coalesce(text, F.lit(""))), LOOK_ALIKES, MEANT), r"\P{L}+", " "), F.lit(" "))
+    """Lower-case words of letters between single spaces, with look-alikes folded; NULL gives spaces only.
+
+    Digits and signs count as letters only in words that hold a letter, so numbers spell nothing.
+    """
+    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NUMBERS, " ")
+    return F.concat(F.lit(" "), F.regexp_replace(F.translate(words, LOOK_ALIKES, MEANT), r"\P{L}+", " "), F.lit(" "))
+
+
+def _first(entries: DataFrame, most: int, what: str) -> list:
+    """The ordered rows, at most ``most`` of them; a warning tells when there are more."""
+    rows = entries.limit(most + 1).collect()
+    if len(rows) > most:
+        warnings.warn(f"more than {most} {what}; the lexicon keeps the first of them (max_entries)")
+    return rows[:most]
 
 
-def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = (), min_docs: int = 5, min_weight: float = 2.0) -> tuple[tuple[str, float], ...]:
+def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = (), min_docs: int = 5, min_weight: float = 2.0,
+                  max_entries: int = 20_000) -> tuple[tuple[str, float], ...]:
     """Entries (text, weight) from the columns words (see ``folded``) and toxic (0 or 1).
 
     An entry is a word beginning, or a whole word with its closing space. Its weight is the logarithm
-    of how much more often toxic documents hold it than clean ones. Whole words that are as common in
-    clean documents as in toxic ones are kept with weight 0 where they start with a toxic beginning.
-    So are the given ``exceptions``: phrases that are harmless although they start like an entry.
+    of how much more often toxic documents hold it than clean ones. Whole words and pairs of words that
+    hold such an entry but are as common in clean documents as in toxic ones are kept with weight 0.
+    So are the given ``exceptions``: phrases that are harmless whatever entries they hold. Of each kind
+    at most ``max_entries`` are learned, the weightiest or most common; a warning tells when there are more.
     """
-    words = (labelled.select("toxic", F.explode(F.array_distinct(F.split("words", " "))).alias("word")).where("word <> ''")
-             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    by_label = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
+    in_order = F.filter(F.split("words", " "), lambda w: w != "")
+    words = labelled.select("toxic", F.explode(F.array_distinct(in_order)).alias("word")).groupBy("word").agg(*by_label)
     low, high = STEM_CHARS
     stems = F.transform(F.sequence(F.lit(low), F.least(F.length("word"), F.lit(high))), lambda n: F.substring("word", F.lit(1), n))
-    entries = F.when(F.length("word") >= low, stems).otherwise(F.array().cast("array<string>"))
+    entries = F.concat(F.when(F.length("word") >= low, stems).otherwise(F.array().cast("array<string>")), F.array(F.concat("word", F.lit(" "))))
     totals = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     weight = F.log((F.col("toxic") + 0.5) / (totals.toxic + 1)) - F.log((F.col("clean") + 0.5) / (totals["all"] - totals.toxic + 1))
-    counted = (words.select("toxic", "clean", F.explode(F.concat(entries, F.array(F.concat("word", F.lit(" "))))).alias("entry"))
-               .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counted = words.select("toxic", "clean", F.explode(entries).alias("entry")).groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic = (counted.where(F.col("toxic") >= min_docs).select("entry", weight.alias("weight"), "toxic").where(F.col("weight") >= min_weight)
-             .orderBy(F.desc(F.col("weight") * F.col("toxic")), "entry").limit(MAX_ENTRIES))
-    lexicon = {" " + r.entry: r.weight for r in toxic.collect()}
-    beginnings = labelled.sparkSession.createDataFrame([(e[1:],) for e in lexicon if e[-1] != " "], "stem string")
-    harmless = (words.where((F.col("clean") >= min_docs) & (F.col("clean") >= F.col("toxic")) & (F.length("word") >= low))
-                .select("word", "clean", F.explode(stems).alias("stem")).join(beginnings, "stem", "left_semi")
-                .select("word", "clean").distinct().orderBy(F.desc("clean"), "word").limit(MAX_ENTRIES))
-    lexicon |= {f" {r.word} ": 0.0 for r in harmless.collect()}
-    lexicon |= {f" {' '.join(phrase.lower().split())} ": 0.0 for phrase in exceptions}
+             .orderBy(F.desc(F.col("weight") * F.col("toxic")), "entry"))
+    lexicon = {" " + r.entry: r.weight for r in _first(toxic, max_entries, "toxic entries")}
+    known = labelled.sparkSession.createDataFrame([(e[1:],) for e in lexicon], "entry string")
+    suspect = words.select("word", "toxic", "clean", F.explode(entries).alias("entry")).join(known, "entry", "left_semi").select("word", "toxic", "clean").distinct()
+    is_harmless = (F.col("clean") >= min_docs) & (F.col("clean") >= F.col("toxic"))
+    words_in_doubt = suspect.where(~is_harmless).select("word")
+    pairs = F.array_distinct(F.arrays_zip(in_order, F.slice(in_order, F.lit(2), F.greatest(F.size(in_order), F.lit(1)))))
+    pairs = labelled.select("toxic", F.explode(pairs).alias("pair")).select("toxic", F.col("pair")["0"].alias("a"), F.col("pair")["1"].alias("b")).where("b is not null")
+    in_doubt = pairs.join(words_in_doubt.toDF("a"), "a", "left_semi").unionByName(pairs.join(words_in_doubt.toDF("b"), "b", "left_semi").join(words_in_doubt.toDF("a"), "a", "left_anti"))
+    phrases = in_doubt.groupBy(F.concat_ws(" ", "a", "b").alias("word")).agg(*by_label)
+    for found, what in ((suspect, "harmless words"), (phrases, "harmless pairs of words")):
+        lexicon |= {f" {r.word} ": 0.0 for r in _first(found.where(is_harmless).orderBy(F.desc("clean"), "word"), max_entries, what)}
+    lexicon |= {f" {' '.join(LETTERS.findall(phrase.lower()))} ": 0.0 for phrase in exceptions}
     return tuple(sorted(lexicon.items()))
 
 
@@ -73,20 +97,33 @@ def automaton(lexicon: tuple[tuple[str, float], ...]):
     return found
 
 
+def weight_in(text: str, lexicon: tuple[tuple[str, float], ...]) -> float:
+    """Sum of the weights of the toxic entries found in folded text, the longest at each place.
+
+    Entries that lie inside a harmless one (weight 0) don't count.
+    """
+    toxic: dict[int, tuple[int, float]] = {}
+    harmless: dict[int, int] = {}
+    for last, (size, weight) in automaton(lexicon).iter(text):
+        start = last + 1 - size
+        if weight:
+            toxic[start] = last, weight  # hits come by their ends, so the last one is the longest
+        else:
+            harmless[start] = last
+    total, covered = 0.0, -1
+    for start in sorted(toxic.keys() | harmless.keys()):
+        covered = max(covered, harmless.get(start, -1))
+        last, weight = toxic.get(start, (-1, 0.0))
+        total += weight if last > covered else 0.0
+    return total
+
+
 def evidence(words: Column, lexicon: tuple[tuple[str, float], ...]) -> Column:
     """Sum of the weights found in the words, divided by the square root of the text's hundreds of words."""
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
-        found, out = automaton(lexicon), []
-        for text in texts:
-            longest: dict[int, tuple[int, float]] = {}
-            for end, hit in found.iter(text):
-                start = end - hit[0]
-                if hit > longest.get(start, (0, 0.0)):
-                    longest[start] = hit
-            out.append(sum(w for _, w in longest.values()) / sqrt(1 + text.count(" ") / 100))
-        return pd.Series(out, dtype="float64")
+        return pd.Series([weight_in(text, lexicon) / sqrt(1 + text.count(" ") / 100) for text in texts], dtype="float64")
 
     return weigh(words) if lexicon else F.lit(0.0)
 
@@ -116,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out_
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), "doc_id").limit(SAMPLE_DOCS)
     # The chosen ids are at most SAMPLE_DOCS, so they may go to every task.
     sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                   .select("doc_id", "toxic", folded(F.col("text")).alias("words")).dropDuplicates(["words", "toxic"]), "sample")
+                   .groupBy(folded(F.col("text")).alias("words"), "toxic").agg(F.min("doc_id").alias("doc_id")), "sample")
     part = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("part")), F.lit(4))
     lexicon = learn_lexicon(sample.where(part != 0), exceptions)
     rows = sample.where(part == 0).select(evidence(F.col("words"), lexicon).alias("value"), "toxic").orderBy("value", "toxic").collect()

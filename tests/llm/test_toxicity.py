@@ -2,7 +2,39 @@
 
 import random
 
-from courtline.llm.toxicity import score_toxicity
+from pyspark.sql import functions as F
+
+from courtline.llm.toxicity import folded, learn_lexicon, score_toxicity, weight_in
+
+
+def plain_weight(text, lexicon):
+    """The same sum by trying every entry at every place."""
+    hits = [(at, at + len(entry), weight) for entry, weight in lexicon for at in range(len(text)) if text.startswith(entry, at)]
+    toxic = [h for h in hits if h[2] and not any(g[0] == h[0] and g[1] > h[1] and g[2] for g in hits)]
+    return sum(w for a, b, w in toxic if not any(not g[2] and g[0] <= a and g[1] >= b for g in hits))
+
+
+def test_matching_equals_a_plain_search():
+    chance = random.Random(3)
+    word = lambda: "".join(chance.choice("ab") for _ in range(chance.randint(1, 4)))
+    for _ in range(300):
+        entries = {" " + word() + chance.choice(["", " "]): float(chance.randint(1, 4)) for _ in range(4)}
+        entries |= {" " + " ".join(word() for _ in range(chance.randint(1, 3))) + " ": 0.0 for _ in range(3)}
+        lexicon, text = tuple(sorted(entries.items())), " " + " ".join(word() for _ in range(12)) + " "
+        assert weight_in(text, lexicon) == plain_weight(text, lexicon)
+
+
+def test_exceptions_cover_the_entries_inside_them_and_numbers_spell_nothing(spark):
+    lexicon = ((" dressed to kill ", 0.0), (" kill", 3.0))
+    assert weight_in(" dressed to kill ", lexicon) == 0 and weight_in(" dressed to kill a killer ", lexicon) == 3
+    texts = spark.createDataFrame([("455 people paid $5 or 3.50",), ("a55 and P30PLE",), (None,)], "text string")
+    assert [r[0].split() for r in texts.select(folded(F.col("text"))).collect()] == [["people", "paid", "or"], ["ass", "and", "people"], []]
+
+
+def test_harmless_pairs_are_learned(spark):
+    rows = [(f" you grumble {i} ", 1) for i in range(40)] + [(f" thunder grumble {i} ", 0) for i in range(6)] + [(f" fair weather {i} ", 0) for i in range(400)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "words string, toxic int"))
+    assert weight_in(" you grumble ", lexicon) > 2 and weight_in(" thunder grumble ", lexicon) == 0
 
 
 def test_held_out_documents_and_odd_rows(spark):
