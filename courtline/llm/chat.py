@@ -4,7 +4,7 @@ A conversation may open with a system message; then user and assistant alternate
 turn that breaks this is merged into the message before it, given another role, or preceded by an
 empty message. Dynamic programming over the roles finds the cheapest repair of the whole conversation.
 
-Conversations are cut into blocks of turns. A block's costs between any role before it and any role
+Conversations are cut into blocks of equally many turns. A block's costs between any role before it and any role
 at its end form a small table; adding up the tables gives the roles at the borders, and then every
 block is repaired by itself. So no task holds a whole conversation, however long.
 """
@@ -16,8 +16,11 @@ from itertools import groupby
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from courtline.llm.shared import join_evenly, store
 
 ROLES = ("system", "user", "assistant")
 START = ""  # before the first message
@@ -150,29 +153,44 @@ def _repair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return _batches(rows(), schema)
 
 
-def block_of(turn: Column, role: Column, text: Column) -> Column:
-    """The block of a turn. Turns without a number come last, in an order that their content gives."""
-    return F.coalesce(F.floor(turn / BLOCK_TURNS), F.lit(1 << 60) + F.pmod(F.xxhash64(role, text), F.lit(1024))).cast("long")
-
+def in_blocks(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """The turns with their block and their place in it, both counted from 0 within the conversation.
 
-def repair_conversations(turns: DataFrame) -> DataFrame:
+    A sort over all tasks gives the order, so neither a long conversation nor many turns with one
+    number meet in a task; each task then adds the number of turns that the tasks before it hold.
+    """
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", F.xxhash64("text"), "repeat"]
+    # Equal rows have nothing else to tell them apart, and are spread by this number.
+    rows = turns.withColumn("repeat", F.rand(5))
+    row = F.monotonically_increasing_id()  # task number above the lower 33 bits, place in the task in them
+    ordered = store(rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("repeat").withColumn("row", row), "turns")
+    ordered = ordered.withColumn("task", F.shiftright("row", 33))
+    pieces = ordered.groupBy("conv_id", "task").agg(F.min("row").alias("first_row"), F.count("*").alias("turns"))
+    earlier = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    placed = join_evenly(ordered, pieces.withColumn("earlier", F.coalesce(earlier, F.lit(0))), ["conv_id", "task"], "turns")
+    position = F.col("row") - F.col("first_row") + F.col("earlier")
+    return placed.select("conv_id", "turn", "role", "text", F.floor(position / block_turns).alias("block"), (position % block_turns).cast("int").alias("place"))
+
+
+def repair_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Every turn with its repaired role, the repair and its rendered piece; one row per turn.
 
     ``turns`` has the columns conv_id, turn, role and text. The pieces of a conversation in order of
     block and place, joined, are its training text. Ties go to the repair found first. Roles other
     than system, user and assistant, and NULL, always get a new role. NULL texts count as empty. Turns
-    with the same number stand in order of role and text, and repeated turns stay; NULL conversation
-    ids form one conversation.
+    with the same number stand in order of role and then in one that their texts' hashes give, those
+    without a number come last, and repeated turns stay; NULL conversation ids form one conversation.
+    A text may be as long as a row can hold; a block of ``block_turns`` texts has to fit in a task.
     """
     id_type = turns.schema["conv_id"].dataType
-    rows = turns.select(F.col("conv_id").cast("string").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
-    rows = rows.withColumn("block", block_of(F.col("turn"), F.col("role"), F.col("text")))
-    costs = (rows.select("conv_id", "block", "turn", "role").repartition("conv_id", "block")
-             .sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role").mapInArrow(_block_costs, COSTS))
+    rows = in_blocks(turns.select(F.col("conv_id").cast("string").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text"), block_turns)
+    rows = store(rows, "blocks")
+    costs = (rows.select("conv_id", "block", "place", "role").repartition("conv_id", "block")
+             .sortWithinPartitions("conv_id", "block", "place").mapInArrow(_block_costs, COSTS))
     borders = costs.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(_border_roles, BORDERS)
     borders = borders.withColumnsRenamed({"conv_id": "of_conv", "block": "of_block"})
     joined = rows.join(borders, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("block") == F.col("of_block"))).drop("of_conv", "of_block")
-    repaired = (joined.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
+    repaired = (joined.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "place")
                 .mapInArrow(_repair_blocks, REPAIRED))
     return repaired.withColumn("conv_id", F.col("conv_id").cast(id_type))
 

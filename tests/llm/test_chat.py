@@ -3,7 +3,7 @@
 import random
 from math import inf
 
-from courtline.llm.chat import LEGAL, START, STEPS, cheapest, repair_conversations, training_texts
+from courtline.llm.chat import LEGAL, START, STEPS, cheapest, in_blocks, repair_conversations, training_texts
 
 TURNS = "conv_id long, turn long, role string, text string, block string"
 
@@ -47,3 +47,24 @@ def test_odd_rows(spark):
     repaired = repair_conversations(spark.createDataFrame(rows, TURNS))
     assert repaired.count() == 5 and repair_conversations(spark.createDataFrame([], TURNS)).count() == 0
     assert all(r.text.count("<|im_end|>") == r.text.count("<|im_start|>") for r in training_texts(repaired).collect())
+
+
+def test_blocks_are_cut_by_position_and_keep_the_least_cost(spark):
+    chance = random.Random(9)
+    roles = ["system", "user", "assistant", "tool", None]
+    rows = [(c, chance.choice([0, 0, 0, t, None]), chance.choice(roles), f"{c} {t % 20}", "x") for c in (1, 2, None) for t in range(300)]
+    turns = spark.createDataFrame(rows, TURNS)
+    blocks = in_blocks(turns.drop("block"), 7).collect()
+    for conv in (1, 2, None):
+        places = sorted((r.block, r.place) for r in blocks if r.conv_id == conv)
+        assert places == [(n // 7, n % 7) for n in range(300)]
+    by_cost = {(before, given, action, after): cost for (before, given), ways in STEPS.items() for cost, after, action in ways}
+    for conv in (1, 2, None):
+        repaired = sorted((r for r in repair_conversations(turns, 7).collect() if r.conv_id == conv), key=lambda r: (r.block, r.place))
+        given = [r.given_role if r.given_role in ("system", "user", "assistant") else None for r in repaired]
+        before, cost = START, 0
+        for role, r in zip(given, repaired):
+            cost, before = cost + by_cost[before, role, r.action, r.role], r.role
+        assert cost == min(cheapest(given, START)[0].values())
+        numbers = [r.turn for r in repaired]
+        assert numbers == sorted(numbers, key=lambda t: (t is None, t or 0))
