@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from courtline import jobs
 from courtline.operators import quality
-from courtline.plans import columns, curate, extract, games, history, ingest, load, monitor, players, serve
+from courtline.plans import columns, curate, extract, games, history, ingest, load, monitor, players, scrapes, serve
 from courtline.sources import messages
 from courtline.streaming import topics
 
@@ -47,6 +47,8 @@ def expected_sql() -> dict[str, str]:
         "player_career_flat": curate.PLAYER_CAREER_FLAT_SQL,
         "stale_roster_entries": naive_utc(curate.STALE_ROSTER_ENTRIES_SQL, "last_seen"),
         "team_game_log": games.TEAM_GAME_LOG_SQL,
+        "game_changes": scrapes.GAME_CHANGES_SQL,
+        "games_without_id": scrapes.GAMES_WITHOUT_ID_SQL,
         "returning_production": players.RETURNING_PRODUCTION_SQL,
         "scrape_fill_report": history.SCRAPE_FILL_REPORT_SQL,
         "log_compaction": history.LOG_COMPACTION_SQL,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import merge, quality
-from courtline.plans import columns, curate, export, extract, games, history, ingest, load, monitor, players, refresh, serve
+from courtline.plans import columns, curate, export, extract, games, history, ingest, load, monitor, players, refresh, scrapes, serve
 from courtline.session import ensure_utc, scratch_path
 from courtline.sources import messages, storage
 from courtline.sources.tables import read_table, table_path
@@ -238,6 +238,24 @@ def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return games.team_ratings(_t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"))
 
 
+def game_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change to a game between two scrapes, with the old and the new value."""
+    return scrapes.game_changes(_t(spark, folder, "game_msgs"))
+
+
+def games_without_id(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Games that arrive without an id; those that have none anywhere join the curated games written under ``root``."""
+    game_msgs = _t(spark, folder, "game_msgs")
+    found = scrapes.games_without_id(game_msgs, _t(spark, folder, "league_teams"))
+    load.snapshot_write(scrapes.with_games_without_id(curate.fact_game(game_msgs), found), root or scratch_path(spark, "curated-games"))
+    return found
+
+
+def game_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The home team's chance to win each game, from earlier results only, beside the outcome."""
+    return scrapes.game_forecast(_t(spark, folder, "game_msgs"), _t(spark, folder, "league_teams"))
+
+
 def player_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Projected points per game for every player's following season, beside the outcome."""
     return players.player_projection(_t(spark, folder, "player_profile_msgs"), _t(spark, folder, "season_calendar"))

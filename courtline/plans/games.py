@@ -16,8 +16,8 @@ from courtline.operators.latest import first_per_key
 from courtline.plans.curate import GAME_DATE_SQL_EXPR
 
 
-def finished_games(game_msgs: DataFrame) -> DataFrame:
-    """The newest version of each identified game, where its two scores differ.
+def newest_games(game_msgs: DataFrame) -> DataFrame:
+    """The newest version of each identified game.
 
     Versions that tie are told apart by scores, date and names, so input order plays no part.
     """
@@ -25,7 +25,7 @@ def finished_games(game_msgs: DataFrame) -> DataFrame:
         "game_id", "gender", "season", game_date("date_raw").alias("game_date"), "winner_display", "loser_display",
         "winner_score", "loser_score", "scraped_at")
     order = ["scraped_at", "winner_score", "loser_score", "game_date", "winner_display", "loser_display", "gender", "season"]
-    return first_per_key(named, ["game_id"], [F.col(c).desc_nulls_last() for c in order]).where("winner_score <> loser_score")
+    return first_per_key(named, ["game_id"], [F.col(c).desc_nulls_last() for c in order])
 
 
 def team_names(league_teams: DataFrame) -> DataFrame:
@@ -35,12 +35,17 @@ def team_names(league_teams: DataFrame) -> DataFrame:
             .agg(F.min("team_key").alias("key"), F.max("team_key").alias("last")).where("key = last").drop("last"))
 
 
-def linked_games(game_msgs: DataFrame, league_teams: DataFrame) -> DataFrame:
-    """Finished games with winner_key and loser_key, NULL where a name means no team; never a team against itself."""
-    names, games = team_names(league_teams), finished_games(game_msgs)
+def link_teams(games: DataFrame, names: DataFrame) -> DataFrame:
+    """The games with winner_key and loser_key: the teams that the displayed names mean, NULL for none."""
     for side in ("winner", "loser"):
         meant = names.select("gender", F.col("name").alias(f"{side}_display"), F.col("key").alias(f"{side}_key"))
         games = games.join(meant, ["gender", f"{side}_display"], "left")
+    return games
+
+
+def linked_games(game_msgs: DataFrame, league_teams: DataFrame) -> DataFrame:
+    """Finished games with winner_key and loser_key, NULL where a name means no team; never a team against itself."""
+    games = link_teams(newest_games(game_msgs).where("winner_score <> loser_score"), team_names(league_teams))
     return games.where(~F.coalesce(F.col("winner_key") == F.col("loser_key"), F.lit(False)))
 
 
