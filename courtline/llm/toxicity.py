@@ -61,7 +61,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = (), min_doc
     """
     by_label = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     in_order = F.filter(F.split("words", " "), lambda w: w != "")
-    words = labelled.select("toxic", F.explode(F.array_distinct(in_order)).alias("word")).groupBy("word").agg(*by_label)
+    words = store(labelled.select("toxic", F.explode(F.array_distinct(in_order)).alias("word")).groupBy("word").agg(*by_label), "words")
     low, high = STEM_CHARS
     stems = F.transform(F.sequence(F.lit(low), F.least(F.length("word"), F.lit(high))), lambda n: F.substring("word", F.lit(1), n))
     entries = F.concat(F.when(F.length("word") >= low, stems).otherwise(F.array().cast("array<string>")), F.array(F.concat("word", F.lit(" "))))
@@ -72,13 +72,16 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = (), min_doc
              .orderBy(F.desc(F.col("weight") * F.col("toxic")), "entry"))
     lexicon = {" " + r.entry: r.weight for r in _first(toxic, max_entries, "toxic entries")}
     known = labelled.sparkSession.createDataFrame([(e[1:],) for e in lexicon], "entry string")
-    suspect = words.select("word", "toxic", "clean", F.explode(entries).alias("entry")).join(known, "entry", "left_semi").select("word", "toxic", "clean").distinct()
+    suspect = store(words.select("word", "toxic", "clean", F.explode(entries).alias("entry")).join(known, "entry", "left_semi")
+                    .select("word", "toxic", "clean").distinct(), "suspect")
     is_harmless = (F.col("clean") >= min_docs) & (F.col("clean") >= F.col("toxic"))
-    words_in_doubt = suspect.where(~is_harmless).select("word")
-    pairs = F.array_distinct(F.arrays_zip(in_order, F.slice(in_order, F.lit(2), F.greatest(F.size(in_order), F.lit(1)))))
-    pairs = labelled.select("toxic", F.explode(pairs).alias("pair")).select("toxic", F.col("pair")["0"].alias("a"), F.col("pair")["1"].alias("b")).where("b is not null")
-    in_doubt = pairs.join(words_in_doubt.toDF("a"), "a", "left_semi").unionByName(pairs.join(words_in_doubt.toDF("b"), "b", "left_semi").join(words_in_doubt.toDF("a"), "a", "left_anti"))
-    phrases = in_doubt.groupBy(F.concat_ws(" ", "a", "b").alias("word")).agg(*by_label)
+    in_doubt = suspect.where(~is_harmless).select("word")
+    # Pairs are made distinct as text: comparing structs would take time with the square of a text's length.
+    pairs = F.zip_with(in_order, F.slice(in_order, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    phrases = (labelled.select("toxic", F.explode(F.array_distinct(pairs)).alias("word"))
+               .join(in_doubt.toDF("first"), F.substring_index("word", " ", 1) == F.col("first"), "left")
+               .join(in_doubt.toDF("second"), F.substring_index("word", " ", -1) == F.col("second"), "left")
+               .where("first is not null or second is not null").groupBy("word").agg(*by_label))
     for found, what in ((suspect, "harmless words"), (phrases, "harmless pairs of words")):
         lexicon |= {f" {r.word} ": 0.0 for r in _first(found.where(is_harmless).orderBy(F.desc("clean"), "word"), max_entries, what)}
     lexicon |= {f" {' '.join(LETTERS.findall(phrase.lower()))} ": 0.0 for phrase in exceptions}
