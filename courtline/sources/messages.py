@@ -105,24 +105,22 @@ def is_json_object(value: Column) -> Column:
     return json_object(value).isNotNull()
 
 
-# Put after the value to see where it ends.
-_END = "end of value"
-
-
 def json_object(value: Column) -> Column:
     """The value as a VARIANT when it is exactly one JSON object, else NULL.
 
     The JSON parser ignores what follows the first value. So the text is parsed as the
     first of two array elements: anything after the object breaks the array or moves the
-    second element.
+    second element. That element is a hash of the value, which the value can't hold itself.
     """
+    end = F.xxhash64(value).cast("string")
+
     def first_of_two(pair: Column) -> Column:
         second = F.call_function("try_variant_get", pair, F.lit("$[1]"), F.lit("string"))
         third = F.call_function("try_variant_get", pair, F.lit("$[2]"), F.lit("string"))
-        return F.when((second == _END) & third.isNull(),
+        return F.when((second == end) & third.isNull(),
                       F.call_function("try_variant_get", pair, F.lit("$[0]"), F.lit("variant")))
 
-    pair = F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(',"'), end, F.lit('"]')))
     return F.when(value.rlike(r"^\s*\{"), F.get(F.transform(F.array(pair), first_of_two), 0))
 
 
@@ -182,18 +180,34 @@ def decode_frame(df: DataFrame, value: str, ddl: str, keep: tuple = ()) -> DataF
     return with_parsed(df, value).select(*keep, *decode_parsed(ddl))
 
 
+def right_schema(dtype) -> str:
+    """Pattern of the schema texts (see ``schema_of_variant``) of JSON values that fit ``dtype`` throughout.
+
+    Objects list their fields by name. A value with unknown fields doesn't match though it may fit.
+    """
+    if isinstance(dtype, StructType):
+        fields = "".join(rf"(?:{f.name}: {right_schema(f.dataType)}(?:, |(?=>)))?" for f in sorted(dtype.fields, key=lambda f: f.name))
+        return f"(?:VOID|OBJECT<{fields}>)"
+    if isinstance(dtype, ArrayType):
+        return f"(?:VOID|ARRAY<{right_schema(dtype.elementType)}>)"
+    whole = "|".join(_INT_JSON)
+    if isinstance(dtype, DoubleType):
+        return rf"(?:VOID|{whole}|DOUBLE|FLOAT|DECIMAL\([0-9,]+\))"
+    return f"(?:VOID|{whole})" if isinstance(dtype, (IntegerType, LongType)) else "(?:VOID|STRING)"
+
+
 def _wrong_inside(v: Column, dtype) -> Column:
-    """Whether a non-null JSON value, or any value within it, has another JSON type than ``dtype``."""
+    """Whether a JSON value, or any value within it, has another JSON type than ``dtype``; null fits every type."""
     kind = _json_type(v)
     if isinstance(dtype, StructType):
         inside = F.lit(False)
         for f in dtype.fields:
             inside = inside | F.coalesce(_wrong_inside(_field_variant(v, f.name), f.dataType), F.lit(False))
-        return ~kind.startswith("OBJECT") | inside
+        return (kind != "VOID") & (~kind.startswith("OBJECT") | inside)
     if isinstance(dtype, ArrayType):
         items = F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>"))
-        return ~kind.startswith("ARRAY") | F.coalesce(
-            F.exists(items, lambda e: F.coalesce(_wrong_inside(e, dtype.elementType), F.lit(False))), F.lit(False))
+        return (kind != "VOID") & (~kind.startswith("ARRAY") | F.coalesce(
+            F.exists(items, lambda e: F.coalesce(_wrong_inside(e, dtype.elementType), F.lit(False))), F.lit(False)))
     if isinstance(dtype, DoubleType):
         right = kind.isin(*_INT_JSON, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     else:
@@ -202,7 +216,10 @@ def _wrong_inside(v: Column, dtype) -> Column:
 
 
 def wrong_type_fields(v: Column, ddl: str) -> Column:
-    """Names of fields of parsed value ``v`` present with a non-null value of the wrong JSON type."""
+    """Names of fields of parsed value ``v`` present with a non-null value of the wrong JSON type.
+
+    One look at a nested field's schema settles nearly all messages; only the others are searched value by value.
+    """
     checks = []
     for f in struct_type(ddl).fields:
         fv = _field_variant(v, f.name)
@@ -212,7 +229,7 @@ def wrong_type_fields(v: Column, ddl: str) -> Column:
             typed = F.when(_json_type(fv) == "STRING", F.lit(True))
         wrong = typed.isNull()
         if isinstance(f.dataType, (StructType, ArrayType)):
-            wrong = _wrong_inside(fv, f.dataType)
+            wrong = F.when(_json_type(fv).rlike(f"^{right_schema(f.dataType)}$"), F.lit(False)).otherwise(_wrong_inside(fv, f.dataType))
         checks.append(F.when(present & wrong, F.lit(f.name)))
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 

@@ -60,7 +60,7 @@ def test_validation_rules_in_order(spark):
 
 def test_only_a_single_json_object_is_accepted(spark):
     whole = ['{"a":1}', ' {"a":1} ', '{"a":1,"a":2}', "{}"]
-    broken = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"end of value"', "[1]", "", None, '{"a":', "7"]
+    broken = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"end of value"', '{"a":1},"end of value"]', "[1]", "", None, '{"a":', "7"]
     from courtline.session import ensure_utc
     ensure_utc(spark)
     rows = spark.createDataFrame([(v,) for v in whole + broken], "v string").select(messages.is_json_object(F.col("v"))).collect()
@@ -69,7 +69,8 @@ def test_only_a_single_json_object_is_accepted(spark):
 
 def test_wrong_types_inside_nested_fields_are_found(spark):
     ddl = "record struct<wins int, pct double>, roster array<struct<name string, height int>>"
-    values = ['{"record":{"wins":5,"pct":1},"roster":[{"name":"a","height":null}]}', '{"record":{"wins":"5"}}', '{"roster":[{"height":"tall"}]}', '{"record":null,"roster":[]}', '{"roster":{}}']
+    values = ['{"record":{"wins":5,"pct":1},"roster":[{"name":"a","height":null}]}', '{"record":{"wins":"5"}}', '{"roster":[{"height":"tall"}]}', '{"record":null,"roster":[]}', '{"roster":{}}',
+              '{"record":{"other":"x","wins":"5"}}', '{"record":{"other":"x","wins":5}}', '{"roster":[null,{"name":"a"}]}', '{"roster":[{"name":"a"},{"name":1}]}']
     parsed = messages.with_parsed(spark.createDataFrame([(v,) for v in values], "v string"), "v")
     rows = parsed.select(messages.wrong_type_fields(F.col(messages.PARSED), ddl)).collect()
-    assert [r[0] for r in rows] == [[], ["record"], ["roster"], [], ["roster"]]
+    assert [r[0] for r in rows] == [[], ["record"], ["roster"], [], ["roster"], ["record"], [], [], ["roster"]]
