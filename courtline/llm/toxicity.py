@@ -23,8 +23,9 @@ from courtline.llm.shared import bucket_of, store
 # Digits and signs written for letters, then Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = "013457@$" + "аеорсухіјѕ" + "αερικντοχ"
 MEANT = "oieasta" + "s" + "aeopcyxijs" + "aepikvtox"
-# Numbers and amounts: runs of digits and such signs without a letter beside them.
-NUMBERS = r"(?<![\p{L}\p{N}@$])[\p{N}@$]++(?!\p{L})"
+# Numbers and amounts: runs of digits and such signs without a letter beside them. Looking for the first digit
+# before looking back keeps other characters cheap.
+NUMBERS = r"(?=[\p{N}@$])(?<![\p{L}\p{N}@$])[\p{N}@$]++(?!\p{L})"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Shortest and longest word beginning that the lexicon may hold.
 STEM_CHARS = (4, 12)
