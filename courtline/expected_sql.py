@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from courtline import jobs
 from courtline.operators import quality
-from courtline.plans import columns, curate, extract, games, history, ingest, load, monitor, players, scrapes, serve
+from courtline.plans import columns, coverage, curate, extract, games, history, ingest, load, monitor, players, scrapes, serve
 from courtline.sources import messages
 from courtline.streaming import topics
 
@@ -71,6 +71,8 @@ def expected_sql() -> dict[str, str]:
         "game_date_column": columns.GAME_DATE_COLUMN_SQL,
         "page_quarantine": extract.PAGE_QUARANTINE_SQL,
         "page_targets": serve.bind_sql(ingest.PAGE_TARGETS_SQL, base=jobs.DEFAULT_BASE_URL, season=_S, league=_L),
+        "crawl_coverage": serve.bind_sql(coverage.CRAWL_COVERAGE_SQL, base=jobs.DEFAULT_BASE_URL),
+        "roster_links": coverage.ROSTER_LINKS_SQL,
         "profile_targets": serve.bind_sql(ingest.PROFILE_TARGETS_SQL, base=jobs.DEFAULT_BASE_URL),
         "ingest_counts": monitor.INGEST_COUNTS_SQL,
         "schedule_record_check": monitor.SCHEDULE_RECORD_CHECK_SQL,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import merge, quality
-from courtline.plans import columns, curate, export, extract, games, history, ingest, load, monitor, players, refresh, scrapes, serve
+from courtline.plans import columns, coverage, curate, export, extract, games, history, ingest, load, monitor, players, refresh, scrapes, serve
 from courtline.session import ensure_utc, scratch_path
 from courtline.sources import messages, storage
 from courtline.sources.tables import read_table, table_path
@@ -41,6 +41,15 @@ def fact_roster(spark: SparkSession, folder: str) -> DataFrame:
     return curate.fact_roster(_t(spark, folder, "team_season_msgs"))
 
 
+def roster_links(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Who the roster entries without a link are; the curated rosters with the players found are written under ``root``."""
+    team_msgs = _t(spark, folder, "team_season_msgs")
+    found = coverage.roster_links(team_msgs, _t(spark, folder, "player_profile_msgs"))
+    links = spark.read.parquet(storage.write_version(found, scratch_path(spark, "roster-links")))
+    storage.write_version(coverage.with_found_players(team_msgs, links), root or scratch_path(spark, "curated-rosters"))
+    return links
+
+
 def dim_player(spark: SparkSession, folder: str) -> DataFrame:
     """Curated players: each player's newest profile with name and bio."""
     return curate.dim_player(_t(spark, folder, "player_profile_msgs"))
@@ -591,6 +600,12 @@ def profile_targets(spark: SparkSession, folder: str, base: str = DEFAULT_BASE_U
     return ingest.profile_targets(_t(spark, folder, "team_season_msgs"), base)
 
 
+def crawl_coverage(spark: SparkSession, folder: str, base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Every page that should be held: when it was last fetched well and how often it has failed since."""
+    return coverage.crawl_coverage(_t(spark, folder, "web_pages"), _t(spark, folder, "league_teams"),
+                                   _t(spark, folder, "season_calendar"), _t(spark, folder, "team_season_msgs"), base)
+
+
 def _parsed_structure(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Page structure of the pages of one kind whose status is parsed."""
     pages = extract.with_page_status(_pages(spark, folder, kind))

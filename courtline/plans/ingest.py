@@ -33,6 +33,17 @@ def page_targets(league_teams: DataFrame, base: str, season: str, league: str) -
     return games.unionByName(team_pages)
 
 
+def season_targets(league_teams: DataFrame, season_calendar: DataFrame, base: str) -> DataFrame:
+    """The addresses of ``page_targets`` for every league of the directory and every season of the calendar."""
+    seasons = F.explode(season_calendar.agg(F.collect_set("season")).scalar()).alias("season")
+    leagues = league_teams.select("league").distinct().select("league", F.explode(F.array(*[F.lit(g) for g in GENDERS])).alias("gender"))
+    games = leagues.select("gender", "league", seasons).select(F.lit("game").alias("kind"), F.concat(
+        F.lit(f"{base}/seasongames.php?Gender="), "gender", F.lit("&Season="), "season", F.lit("&League="), "league").alias("url"))
+    teams = league_teams.where(F.col("gender").isin(*GENDERS) & F.col("league").isNotNull()).select("gender", "team_key", seasons)
+    return games.unionByName(teams.select(F.lit("team_season").alias("kind"), F.concat(
+        F.lit(f"{base}/teamseason.php?Gender="), "gender", F.lit("&Season="), "season", F.lit("&Team="), "team_key").alias("url")))
+
+
 def profile_targets(team_msgs: DataFrame, base: str) -> DataFrame:
     """Each distinct player listed in any roster (all versions), with the profile page to collect."""
     listed = team_msgs.select("gender", F.explode("roster.person_key").alias("person_key"))
