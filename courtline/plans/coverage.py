@@ -108,7 +108,7 @@ WITH wanted AS (
   UNION
   SELECT 'player_profile', @base@ || '/person.php?Gender=' || gender || '&Person=' || u.k
   FROM team_season_msgs, (SELECT unnest(team_season_msgs.roster).person_key AS k) u WHERE u.k <> ''),
-good AS (SELECT source_url, max(scraped_at) AS last_good FROM web_pages WHERE html <> '' GROUP BY source_url)
+good AS (SELECT source_url, max(scraped_at) AS last_good FROM web_pages WHERE html IS DISTINCT FROM '' GROUP BY source_url)
 SELECT url, kind, timezone('UTC', last_good) AS last_good,
   (SELECT count(*) FROM web_pages p WHERE p.source_url = url AND p.html = '' AND (last_good IS NULL OR p.scraped_at > last_good)) AS failed_since
 FROM wanted LEFT JOIN good ON source_url = url WHERE url IS NOT NULL
