@@ -55,15 +55,16 @@ def superseded_flags(df: DataFrame, keys: tuple[str, ...], salt_buckets: int = S
 
     Rows meet a per-(key, day) table of the newest scrape landed before that day. A
     live-polled game can put a large share of all rows into one (key, day) group, so every
-    row gets one of ``salt_buckets`` buckets from its own content, and the small per-day
-    table is repeated per bucket.
+    row gets one of ``salt_buckets`` buckets from its own content, and the per-day table is
+    repeated per bucket. That table grows with keys and days, so both sides are sorted and
+    merged; it is never gathered on the driver to be sent to every task.
     """
     per_day = df.groupBy(*keys, "dt").agg(F.max("scraped_at").alias("_day_newest"))
     w = Window.partitionBy(*keys).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
     prior = (per_day.select(*keys, "dt", F.max("_day_newest").over(w).alias("_newest_before"))
              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)).cast("int"))
-    joined = salted.join(prior, [*keys, "dt", "_salt"], "left").drop("_salt")
+    joined = salted.join(prior.hint("merge"), [*keys, "dt", "_salt"], "left").drop("_salt")
     return joined.withColumn("superseded", F.coalesce(F.col("_newest_before") > F.col("scraped_at"), F.lit(False)))
 
 

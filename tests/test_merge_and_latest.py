@@ -79,6 +79,14 @@ def test_superseded_flags_with_salted_hot_group(spark):
         assert flagged == list(range(30)) + [30]
 
 
+def test_late_arrivals_never_gather_the_per_day_table(spark):
+    from courtline.plans.monitor import superseded_flags
+    df = spark.createDataFrame([("g", datetime.datetime(2026, 1, 1), datetime.date(2026, 1, 1))], "k string, scraped_at timestamp, dt date")
+    flags = superseded_flags(df, ("k",))
+    assert [r.superseded for r in flags.collect()] == [False]
+    assert "Broadcast" not in flags._jdf.queryExecution().executedPlan().toString()
+
+
 def test_key_cardinality_sketch_accuracy(spark):
     from courtline.plans.monitor import ingest_key_cardinality
     # made-up records: one large group (20,000 keys, each sent 3 times) and one small group (37 keys)
