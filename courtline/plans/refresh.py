@@ -1,8 +1,8 @@
 """Refresh runs: the scheduled pipeline that rebuilds, audits and publishes.
 
 ``curate_refresh`` rebuilds the curated tables from the whole landed log, audits them,
-and only when every blocking rule passes writes their snapshots and merges team
-seasons into the serving table. ``daily_refresh`` first ingests stored pages and drains
+and only when every blocking rule passes writes their snapshots and merges them into the
+serving tables. Rows that break another rule are kept out and written apart. ``daily_refresh`` first ingests stored pages and drains
 the topic stream into the landed log, folds what is new into the stored newest version of
 every record, runs ``curate_refresh`` over those, then applies the season quality gate. So
 its work follows the new messages and the number of records, not the length of the history.
@@ -49,13 +49,23 @@ CURATED = {
 }
 
 
-def curated_tables(team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: DataFrame) -> dict[str, DataFrame]:
+# What the audit rules of each curated table begin with.
+RULES_OF = {"fact_player_season_stats": "fact_stats"} | {name: name for name in ("fact_team_season", "dim_player", "fact_game")}
+
+
+def curated_tables(team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: DataFrame,
+                   offenders: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The curated tables by name, without the rows that ``offenders`` of an audit names."""
+    def sound(name: str, rows: DataFrame) -> DataFrame:
+        return rows if offenders is None else monitor.without_offenders(rows, offenders, RULES_OF[name] + "_", CURATED[name][1])
+
     return {
-        "fact_team_season": curate.fact_team_season(team_msgs),
+        # Filtered before its rates are made decimals: a rate that breaks a rule doesn't fit.
+        "fact_team_season": curate.flatten_team_seasons(sound("fact_team_season", curate.latest_team_seasons(team_msgs))),
         "fact_roster": curate.fact_roster(team_msgs),
-        "dim_player": curate.dim_player(profile_msgs),
-        "fact_player_season_stats": curate.fact_player_season_stats(profile_msgs, team_msgs),
-        "fact_game": curate.fact_game(game_msgs),
+        "dim_player": sound("dim_player", curate.dim_player(profile_msgs)),
+        "fact_player_season_stats": sound("fact_player_season_stats", curate.fact_player_season_stats(profile_msgs, team_msgs)),
+        "fact_game": sound("fact_game", curate.fact_game(game_msgs)),
     }
 
 
@@ -71,12 +81,13 @@ def published_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 
 def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: DataFrame, game_msgs: DataFrame,
                    league_teams: DataFrame, season_calendar: DataFrame, serving_team_seasons: DataFrame,
-                   out_root: str, run_ts: str, blocking_rules=monitor.AUDIT_RULES,
+                   out_root: str, run_ts: str, blocking_rules=monitor.BLOCKING_RULES,
                    report: Report | None = None) -> Report:
     """Rebuild and audit the curated tables, then publish their snapshots and merge all into serving.
 
-    A failed rule raises ``QualityGateError`` before anything is published; the offending
-    rows stay under ``audit_findings``.
+    A failed blocking rule raises ``QualityGateError`` before anything is published. Rows that
+    break another rule are kept out and all others published. Either way the offending rows stay
+    under ``audit_findings`` with the rule they break.
     """
     report = report or Report()
     offenders = monitor.audit_offenders(team_msgs, profile_msgs, game_msgs, league_teams, season_calendar)
@@ -86,12 +97,12 @@ def curate_refresh(spark: SparkSession, team_msgs: DataFrame, profile_msgs: Data
     audit = monitor.constraint_audit(offenders, spark).collect()
     blocking = [r for r in audit if not r["passed"] and r["rule"] in blocking_rules]
     for r in audit:
-        report.add("audit", r["rule"], r["violations"], "passed" if r["passed"] else "failed",
+        report.add("audit", r["rule"], r["violations"], "passed" if r["passed"] else "failed" if r in blocking else "kept out",
                    None if r["passed"] else f"offending rows under {findings_root}")
     if blocking:
         failed = ", ".join(f"{r['rule']} ({r['violations']})" for r in blocking)
         raise QualityGateError(f"nothing was published, failed rules: {failed}; offending rows under {findings_root}")
-    tables = curated_tables(team_msgs, profile_msgs, game_msgs)
+    tables = curated_tables(team_msgs, profile_msgs, game_msgs, offenders)
     for name in CURATED:
         part = ("season", "gender") if name != "dim_player" else ()
         path = storage.write_version(tables[name], out_root.rstrip("/") + "/snapshots/" + name, partition_by=part)
@@ -114,7 +125,7 @@ def check_season(team_seasons: list[DataFrame], season: str) -> None:
 def daily_refresh(spark: SparkSession, pages: DataFrame, record_source: str, team_msgs: DataFrame,
                   profile_msgs: DataFrame, game_msgs: DataFrame, league_teams: DataFrame,
                   season_calendar: DataFrame, serving_team_seasons: DataFrame, league_codes, out_root: str,
-                  run_ts: str, season: str = "2025-26", blocking_rules=monitor.AUDIT_RULES) -> DataFrame:
+                  run_ts: str, season: str = "2025-26", blocking_rules=monitor.BLOCKING_RULES) -> DataFrame:
     """The scheduled run: pages to messages, stream to landed log, curate, publish, season gate.
 
     ``pages`` are the pages to read in this run; giving earlier ones again changes nothing. Of the

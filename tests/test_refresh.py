@@ -60,14 +60,37 @@ def test_curate_refresh_blocks_before_publishing(spark):
     nameless = frame(spark, "player_profile", [profile("made-up-player", "MBB", "2099-01-01T00:00:00+00:00",
                                                        name=None)]).select(*profiles.columns)
     root = tempfile.mkdtemp(prefix="refresh-")
-    with pytest.raises(QualityGateError, match="dim_player_name"):
-        refresh.curate_refresh(spark, team, profiles.unionByName(nameless), games, teams, seasons, serving,
+    with pytest.raises(QualityGateError, match="dim_team_key"):
+        refresh.curate_refresh(spark, team, profiles.unionByName(nameless), games, teams.unionByName(teams.limit(1)), seasons, serving,
                                root, "2026-03-01 06:00:00")
     assert not os.path.exists(root + "/snapshots") and not os.path.exists(root + "/serving")
     findings = storage.read_current(spark, root + "/audit_findings").where("rule = 'dim_player_name'")
     assert [r.row_key for r in findings.collect()] == ['{"person_key":"made-up-player","gender":"MBB"}']
 
 
+def test_rows_that_break_a_rule_are_kept_out_and_all_others_published(spark):
+    team, profiles, games, teams, seasons, serving = _inputs(spark, os.path.join(data_root(), "odd"))
+    # a made-up profile without a name, a game without a gender, and a team season whose rate doesn't fit its column
+    nameless = frame(spark, "player_profile", [profile("made-up-player", "MBB", "2099-01-01T00:00:00+00:00", name=None)]).select(*profiles.columns)
+    game = games.where("game_id is not null").limit(1).withColumn("game_id", F.lit("made-up-game")).withColumn("gender", F.lit(None).cast("string"))
+    record = F.col("record").withField("overall", F.col("record.overall").withField("pct", F.lit(5000.0)))
+    known = teams.select("team_key", "gender").join(seasons.select("season").limit(1))
+    rate = (team.where("record.overall is not null").limit(1).drop("team_key", "gender", "season").join(known.limit(1))
+            .withColumn("record", record).withColumn("scraped_at", F.lit("2099-01-01").cast("timestamp")).select(*team.columns))
+    off = storage.read_current(spark, os.path.dirname(storage.write_version(rate, tempfile.mkdtemp(prefix="rate-"))))
+    bad, root = off.first(), tempfile.mkdtemp(prefix="refresh-")
+    report = refresh.curate_refresh(spark, team.unionByName(off), profiles.unionByName(nameless), games.unionByName(game), teams, seasons,
+                                    serving, root, "2026-03-01 06:00:00")
+    kept_out = {target: rows for step, target, rows, status, _ in report.rows if status == "kept out"}
+    assert kept_out == {"dim_player_name": 1, "fact_game_gender": 1, "fact_game_required": 1, "fact_team_season_pct": 1}
+    want = refresh.curated_tables(team.where(~((F.col("team_key") == bad.team_key) & (F.col("gender") == bad.gender) & (F.col("season") == bad.season))),
+                                  profiles, games)
+    for name in ("fact_team_season", "dim_player", "fact_game"):
+        assert spark_rows(refresh.published_table(spark, root, name)) == spark_rows(want[name]), name
+    findings = storage.read_current(spark, root + "/audit_findings").where("rule = 'fact_team_season_pct'").first()
+    assert '"pct":5000.0' in findings.row_values
+
+
 def test_season_gate_fails_the_run(spark):
     folder = os.path.join(data_root(), "sf0.01")
     assert jobs.season_quality_gate(spark, folder).first().passed
