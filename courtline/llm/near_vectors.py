@@ -2,8 +2,8 @@
 
 All vectors are projected onto many random directions, and each projection is sorted. Around a
 query's own value a window is opened in every sorted projection; vectors that fall into enough of
-the windows are compared exactly. How many are enough is calibrated, on pairs made to lie exactly at
-the threshold, so that the wanted share of such pairs passes.
+the windows are compared exactly. How many are enough is calibrated: every vector gets a partner made
+to lie exactly at the threshold, and the wanted share of these pairs has to pass.
 
 A few further projections cut the space into cells, halving the vectors each time, so that a query
 is only compared with its own cell and those close by. How close is calibrated in the same way.
@@ -13,7 +13,7 @@ of the links to hold together what they connect, never all pairs of a dense grou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,8 @@ from courtline.llm.vectors import common_length, is_finite
 
 PROJECTIONS, STEPS = 32, 2048  # projected values are kept in steps of 1/2048
 CELL_ROWS, SHARD_ROWS = 2048, 32768
-SAMPLE_ROWS, RECALL = 4096, 0.99
+PARTNERS, RECALL = 4096, 0.99  # fewer vectors than this get several partners each
+BORDER_STEPS, REACH_STEP = 512, 1 << 14  # values are counted in steps, so the counts stay few however many vectors there are
 ROUTED = "cell bigint, is_query boolean, own_cell bigint, node bigint, copies bigint, vector {}, marks binary, margins binary"
 FOUND = "a bigint, b bigint, links bigint"
 
@@ -63,27 +64,57 @@ class Projector(NamedTuple):
         return row, near
 
 
-def calibrated(sample: np.ndarray, rows: int, cosine: float, recall: float) -> Projector:
+def _how_often(rows: DataFrame, measures: Callable[[pa.RecordBatch], list[np.ndarray]]) -> dict[int, np.ndarray]:
+    """For each of the measures, its values over all ``rows`` in ascending order, each with its number of rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            for i, values in enumerate(measures(part)):
+                value, times = np.unique(values, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(value), i), pa.int32()), pa.array(value, pa.int64()), pa.array(times, pa.int64())],
+                                                 names=["measure", "value", "times"])
+
+    counts = rows.mapInArrow(count, "measure int, value bigint, times bigint").groupBy("measure", "value").agg(F.sum("times").alias("times"))
+    table = np.array(sorted(map(tuple, counts.collect())), np.int64).reshape(-1, 3)
+    return {int(i): table[table[:, 0] == i, 1:] for i in np.unique(table[:, 0])}
+
+
+def _quantile(counts: np.ndarray, share: float) -> int:
+    """The smallest value that at least ``share`` of the rows don't exceed."""
+    upto = np.cumsum(counts[:, 1])
+    return int(counts[np.searchsorted(upto, share * upto[-1]), 0])
+
+
+def calibrated(classes: DataFrame, length: int, cosine: float, recall: float) -> Projector:
     """A projector under which a pair at exactly ``cosine`` is found with about the probability ``recall``.
 
-    ``sample`` holds unit vectors. Each gets made-up partners at that cosine in random directions.
+    Borders halve all vectors of ``classes``. Each vector then gets made-up partners at that cosine in random directions.
     """
-    draw, length = np.random.default_rng(7), sample.shape[1]
+    draw, rows = np.random.default_rng(7), classes.count()
     bits = min(length, max(0, int(np.ceil(np.log2(max(1, rows) / CELL_ROWS)))))
     axes = np.linalg.qr(draw.normal(size=(length, length)))[0][:, :bits]
     window = int(0.8 * np.sqrt(2 - 2 * cosine) * STEPS)
-    projector = Projector(draw.normal(size=(length, PROJECTIONS)), axes, np.median(sample @ axes, axis=0), cosine, window)
-    one = np.resize(sample, (max(SAMPLE_ROWS, len(sample)), length))
-    aside = draw.normal(size=one.shape)
-    aside -= (aside * one).sum(axis=1, keepdims=True) * one
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
-    other = cosine * one + np.sqrt(1 - cosine * cosine) * aside
-    hits = (np.abs(projector.marks(one).astype(int) - projector.marks(other)) <= window).sum(axis=1)
-    (cell, margins), (other_cell, other_margins) = projector.sides(one), projector.sides(other)
-    crossed = (cell ^ other_cell)[:, None] >> np.arange(bits) & 1
-    apart = np.minimum((margins * crossed).sum(axis=1), (other_margins * crossed).sum(axis=1))
-    return projector._replace(least=int(np.quantile(hits, 1 - recall, method="lower")),
-                              reach=int(np.quantile(apart, recall, method="higher")))
+    borders = np.zeros(bits)
+    if bits:
+        along = _how_often(classes, lambda part: list(np.rint(_unit(part["vector"]) @ axes * BORDER_STEPS).T))
+        borders = np.array([_quantile(along[i], 0.5) for i in range(bits)]) / BORDER_STEPS
+    projector = Projector(draw.normal(size=(length, PROJECTIONS)), axes, borders, cosine, window)
+    directions = draw.normal(size=(PARTNERS, length))
+
+    def hits_and_distance(part: pa.RecordBatch) -> list[np.ndarray]:
+        one, aside = _unit(part["vector"]), directions[part["direction"].to_numpy()]
+        aside = aside - (aside * one).sum(axis=1, keepdims=True) * one
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        other = cosine * one + np.sqrt(1 - cosine * cosine) * aside
+        hits = (np.abs(projector.marks(one).astype(int) - projector.marks(other)) <= window).sum(axis=1)
+        (cell, margins), (other_cell, other_margins) = projector.sides(one), projector.sides(other)
+        crossed = (cell ^ other_cell)[:, None] >> np.arange(bits) & 1
+        apart = np.minimum((margins * crossed).sum(axis=1), (other_margins * crossed).sum(axis=1))
+        return [hits, -(-apart // REACH_STEP)]
+
+    several = classes.select("vector", F.explode(F.sequence(F.lit(0), F.lit((PARTNERS - 1) // max(1, rows)))).alias("turn"))
+    hits, apart = _how_often(several.select("vector", F.pmod(F.xxhash64("vector", "turn"), F.lit(PARTNERS)).alias("direction")), hits_and_distance).values()
+    return projector._replace(least=_quantile(hits, 1 - recall), reach=_quantile(apart, recall) * REACH_STEP)
 
 
 class Shard:
@@ -138,23 +169,31 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(float).reshape(len(column), -1)
 
 
+def _unit(column: pa.Array) -> np.ndarray:
+    vectors = _vectors(column)
+    return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts that are small enough to work on at once."""
+    return (batch.slice(i, 2048) for batch in batches for i in range(0, batch.num_rows, 2048))
+
+
 def _route(projector: Projector):
     """Places each vector in its cell, and as a query in every cell it reaches."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
-                vectors = _vectors(part["vector"])
-                unit = vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
-                cell, margins = projector.sides(unit)
-                row, near = projector.cells_near(cell, margins)
-                held = part.append_column("marks", pa.array([m.tobytes() for m in projector.marks(unit)], pa.binary()))
-                held = held.append_column("margins", pa.array([m.tobytes() for m in margins], pa.binary()))
-                held = held.append_column("own_cell", pa.array(cell, pa.int64()))
-                for is_query, rows, cells in ((False, np.arange(len(cell)), cell), (True, row, near)):
-                    out = held.take(pa.array(rows))
-                    out = out.append_column("cell", pa.array(cells, pa.int64())).append_column("is_query", pa.array([is_query] * len(rows)))
-                    yield out.select(["cell", "is_query", "own_cell", "node", "copies", "vector", "marks", "margins"])
+        for part in _parts(batches):
+            unit = _unit(part["vector"])
+            cell, margins = projector.sides(unit)
+            row, near = projector.cells_near(cell, margins)
+            held = part.append_column("marks", pa.array([m.tobytes() for m in projector.marks(unit)], pa.binary()))
+            held = held.append_column("margins", pa.array([m.tobytes() for m in margins], pa.binary()))
+            held = held.append_column("own_cell", pa.array(cell, pa.int64()))
+            for is_query, rows, cells in ((False, np.arange(len(cell)), cell), (True, row, near)):
+                out = held.take(pa.array(rows))
+                out = out.append_column("cell", pa.array(cells, pa.int64())).append_column("is_query", pa.array([is_query] * len(rows)))
+                yield out.select(["cell", "is_query", "own_cell", "node", "copies", "vector", "marks", "margins"])
 
     return route
 
@@ -201,9 +240,7 @@ def find_links(classes: DataFrame, length: int, cosine: float, recall: float = R
     Rows without b add ``links`` to the number of a's links, copies counted; the rows with b are
     links that suffice to connect what all links connect.
     """
-    sample = classes.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").collect()
-    vectors = np.array([r["vector"] for r in sample], float).reshape(len(sample), length)
-    projector = calibrated(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), classes.count(), cosine, recall)
+    projector = calibrated(classes, length, cosine, recall)
     routed = store(classes.mapInArrow(_route(projector), ROUTED.format(classes.schema["vector"].dataType.simpleString())), "cells")
     sizes = store(routed.where("not is_query").groupBy("cell").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards")), "cell-sizes")
     dealt = F.when(F.col("is_query"), F.sequence(F.lit(0), F.col("shards") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), "shards").cast("int")))

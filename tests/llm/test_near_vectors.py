@@ -46,6 +46,17 @@ def test_links_match_all_pairs(spark, monkeypatch, cell_rows, shard_rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_borders_halve_all_vectors(spark, monkeypatch):
+    monkeypatch.setattr(module, "CELL_ROWS", 2500)
+    rows = np.random.default_rng(5).normal(size=(20000, 8)) + np.linspace(0, 1, 8)
+    classes = spark.createDataFrame([(v.tolist(),) for v in rows], "vector array<double>").repartition(5)
+    projector = module.calibrated(classes, 8, 0.95, 0.99)
+    beyond = rows / np.linalg.norm(rows, axis=1, keepdims=True) @ projector.axes > projector.borders
+    assert beyond.shape == (20000, 3) and np.abs(beyond.mean(axis=0) - 0.5).max() < 0.003
+    again = module.calibrated(classes.repartition(2), 8, 0.95, 0.99)
+    assert (again.least, again.reach, again.borders.tolist()) == (projector.least, projector.reach, projector.borders.tolist())
+
+
 def test_odd_rows(spark):
     nan = float("nan")
     rows = [(5, [1.0, 0.0]), (3, [2.0, 0.0]), (9, [1.0, 0.0]), (4, [0.0, 1.0]), (4, [0.0, 1.0]), (None, [0.0, -1.0]),
