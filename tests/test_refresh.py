@@ -110,6 +110,19 @@ def test_daily_run_stops_before_publishing_a_season_without_teams(spark, sf0001)
     assert not os.path.exists(root + "/snapshots") and not os.path.exists(root + "/serving")
 
 
+def test_daily_run_publishes_all_but_a_profile_without_a_name(spark, sf0001):
+    team, profiles, games, teams, seasons, serving = _inputs(spark, sf0001)
+    # a made-up profile whose newest version has no name
+    nameless = frame(spark, "player_profile", [profile("made-up-player", "MBB", "2099-01-01T00:00:00+00:00", name=None)]).select(*profiles.columns)
+    root = tempfile.mkdtemp(prefix="daily-")
+    report = refresh.daily_refresh(spark, read_table(spark, sf0001, "web_pages").limit(0), table_path(sf0001, "topic_records"), team,
+                                   profiles.unionByName(nameless), games, teams, seasons, serving, jobs.league_codes(spark, sf0001), root,
+                                   "2026-03-01 06:00:00").collect()
+    assert [r.status for r in report if r.target == "dim_player_name"] == ["kept out"] and report[-1].step == "season_gate"
+    served = storage.read_current(spark, root + "/serving/players")
+    assert served.count() > 0 and served.where("full_name is null or person_key = 'made-up-player'").isEmpty()
+
+
 def test_second_daily_run_reads_new_days_only_and_equals_a_full_rebuild(spark, sf0001):
     team, profiles, games, teams, seasons, serving = _inputs(spark, sf0001)
     pages, records = read_table(spark, sf0001, "web_pages"), table_path(sf0001, "topic_records")
