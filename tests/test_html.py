@@ -189,8 +189,7 @@ def test_a_long_page_takes_a_few_times_its_markup():
 
 
 def test_a_long_page_is_let_go_before_the_next_one_is_read():
-    row = "<tr><td>Mon Jan 5, 2026</td><td><a href='game?id=1'>Box</a></td><td>North</td><td>70</td><td>South</td><td>68</td></tr>"
-    page = "<table>" + row * 10_000 + "</table>"
+    page = "<table>" + f"<tr><td>{'North 70 South 68 ' * 60}</td></tr>" * 1_000 + "</table>"
     batch = pa.RecordBatch.from_pydict({"page_id": [1, 2, 3], "html": [page] * 3})
     tracemalloc.start()
     try:
